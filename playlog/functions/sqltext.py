@@ -25,3 +25,18 @@ GOLD_LISTEN = f"""(SELECT p.duration, p.ts, p.auth, p.level, p.city, p.state, p.
         c.tempo, c.artist_name, c.song_id, c.title, p.date_id
    FROM {SILVER_LISTEN} p JOIN songs c ON p.artist = c.artist_name AND p.song = c.title
   WHERE p.date_id IS NOT NULL)"""
+
+
+def silver_sql(table: str, columns: list[str]) -> str:
+    """Silver rows of an event table: the given columns, region name and event day."""
+    cols = ", ".join(f"e.{c}" for c in columns if c not in ("stateName", "date_id"))
+    day = DATE_ID.replace("ts", "e.ts")
+    return (f"SELECT {cols}, s.stateName, {day} AS date_id "
+            f"FROM {table} e LEFT JOIN {STATE_LOOKUP} s ON e.state = s.code")
+
+
+def rollup_sql(source: str, dims: list[str], casts: dict) -> str:
+    """Flat hourly count rollup of `source` over `dims`, with dimension casts."""
+    sel = ", ".join(f"CAST({d} AS {casts[d]}) AS {d}" if d in casts else d for d in dims)
+    return (f"SELECT {HOUR} AS hour, {sel}, count(*) AS count FROM {source} "
+            f"WHERE ts IS NOT NULL GROUP BY ALL")

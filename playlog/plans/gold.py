@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playlog.functions.sqltext import GOLD_LISTEN
 from playlog.operators.enrich import join_songs
 from playlog.plans.silver import read_silver, run_silver, silver_from_warehouse
 from playlog.session import new_work_dir
@@ -66,3 +67,6 @@ def gold_listen(spark: SparkSession, root: str) -> DataFrame:
     run_silver(spark, "listen", bronze, tables.state_codes(spark, root), silver_root)
     run_gold(spark, silver_root, tables.songs(spark, root), gold_root, mode=APPEND)
     return read_gold(spark, gold_root)
+
+
+GOLD_LISTEN_SQL = "SELECT * FROM " + GOLD_LISTEN

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playlog.functions.sqltext import GOLD_LISTEN, rollup_sql, silver_sql
 from playlog.operators.rollup import hourly_rollup, merge_rollup, slice_rollup, with_storage_day
 from playlog.plans.gold import gold_from_warehouse
 from playlog.plans.silver import silver_frame, silver_from_warehouse
@@ -140,3 +141,28 @@ def merge_stored_rollup(spark: SparkSession, root: str, kind: str) -> None:
 def rollup_totals(rollup: DataFrame) -> DataFrame:
     """Rows and summed count of a rollup, for reconciliation."""
     return rollup.agg(F.count(F.lit(1)).alias("rows"), F.sum("count").alias("count"))
+
+
+def _rollup_reference(kind: str, source: str) -> str:
+    spec = spec_for(kind)
+    casts = {d: {"string": "VARCHAR", "float": "FLOAT"}[t] for d, t in spec.rollup_casts}
+    return rollup_sql(source, list(spec.rollup_dimensions), casts)
+
+
+ROLLUP_AUTH_HOURLY_SQL = _rollup_reference("auth", "(" + silver_sql("auth_events", list(SPECS["auth"].silver_columns)) + ")")
+ROLLUP_LISTEN_HOURLY_SQL = _rollup_reference("listen", GOLD_LISTEN)
+ROLLUP_PAGE_VIEW_HOURLY_SQL = _rollup_reference(
+    "page_view", "(" + silver_sql("page_view_events", list(SPECS["page_view"].silver_columns)) + ")")
+ROLLUP_STATUS_HOURLY_SQL = _rollup_reference(
+    "status", "(" + silver_sql("status_change_events", list(SPECS["status"].silver_columns)) + ")")
+ROLLUP_MERGE_KEYS_SQL = ROLLUP_AUTH_HOURLY_SQL
+
+ROLLUP_SLICE_SQL = f"""
+SELECT (ts - ts % 86400000) AS day_start, level, count(*) AS plays
+FROM {GOLD_LISTEN} WHERE ts IS NOT NULL GROUP BY ALL"""
+
+PLAYS_BY_STATE_LEVEL_SQL = f"""
+SELECT stateName, level, count(*) AS plays FROM {GOLD_LISTEN} WHERE ts IS NOT NULL GROUP BY ALL"""
+
+HOURLY_PLAYS_SQL = f"""
+SELECT (ts - ts % 3600000) AS hour, count(*) AS plays FROM {GOLD_LISTEN} WHERE ts IS NOT NULL GROUP BY ALL"""

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playlog.functions.sqltext import silver_sql
 from playlog.operators.enrich import add_date_id, add_state_name, drop_columns
 from playlog.session import new_work_dir
 from playlog.sinks.lake import APPEND, REPLACE, read_partitioned, write_partitioned
@@ -97,3 +98,9 @@ def silver_page_view(spark: SparkSession, root: str) -> DataFrame:
 def silver_status(spark: SparkSession, root: str) -> DataFrame:
     """Silver subscription changes of every landing day, written and read back."""
     return _silver_query(spark, root, "status")
+
+
+SILVER_AUTH_SQL = silver_sql("auth_events", list(spec_for("auth").silver_columns))
+SILVER_LISTEN_SQL = silver_sql("listen_events", list(spec_for("listen").silver_columns))
+SILVER_PAGE_VIEW_SQL = silver_sql("page_view_events", list(spec_for("page_view").silver_columns))
+SILVER_STATUS_SQL = silver_sql("status_change_events", list(spec_for("status").silver_columns))
