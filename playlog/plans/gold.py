@@ -13,9 +13,9 @@ from pyspark.sql import types as T
 
 from playlog.functions.sqltext import GOLD_LISTEN
 from playlog.operators.enrich import join_songs
-from playlog.plans.silver import read_silver, run_silver, silver_from_warehouse
+from playlog.plans.silver import read_silver, read_silver_days, run_silver, silver_from_warehouse
 from playlog.session import new_work_dir
-from playlog.sinks.lake import APPEND, REPLACE, read_partitioned, write_partitioned
+from playlog.sinks.lake import APPEND, REPLACE, read_partitioned, read_partitions, write_partitioned
 from playlog.sources import tables
 from playlog.sources.bronze import bronze_from_table
 from playlog.specs import CATALOG_SCHEMA, GOLD_COLUMNS, LISTEN
@@ -44,14 +44,18 @@ def run_gold(spark: SparkSession, silver_root: str, catalog: DataFrame, gold_roo
     folders are read.  In ``replace`` mode each written day replaces the stored
     one; a day whose plays all vanish in the join writes nothing.
     """
-    silver = read_silver(spark, silver_root, "listen")
-    if date_ids is not None:
-        silver = silver.where(F.col("date_id").isin(list(date_ids)))
+    if date_ids is None:
+        silver = read_silver(spark, silver_root, "listen")
+    else:
+        silver = read_silver_days(spark, silver_root, "listen", date_ids)
     return write_partitioned(gold_frame(silver, catalog), gold_root, ["date_id"], mode=mode)
 
 
-def read_gold(spark: SparkSession, root: str) -> DataFrame:
-    return read_partitioned(spark, root, gold_schema()).select(*GOLD_COLUMNS)
+def read_gold(spark: SparkSession, root: str, date_ids=None) -> DataFrame:
+    """The stored gold table, or only some of its event days."""
+    if date_ids is None:
+        return read_partitioned(spark, root, gold_schema()).select(*GOLD_COLUMNS)
+    return read_partitions(spark, root, gold_schema(), "date_id", date_ids).select(*GOLD_COLUMNS)
 
 
 def gold_from_warehouse(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from playlog.functions.sqltext import silver_sql
 from playlog.operators.enrich import add_date_id, add_state_name, drop_columns
 from playlog.session import new_work_dir
-from playlog.sinks.lake import APPEND, REPLACE, read_partitioned, write_partitioned
+from playlog.sinks.lake import APPEND, REPLACE, read_partitioned, read_partitions, write_partitioned
 from playlog.sources import tables
 from playlog.sources.bronze import bronze_from_table
 from playlog.specs import KIND_TO_TABLE, spec_for
@@ -46,12 +46,12 @@ def silver_schema(kind: str, with_landing_date: bool = True) -> T.StructType:
     return T.StructType(fields)
 
 
-def write_silver(df: DataFrame, root: str, mode: str = REPLACE) -> bool:
+def write_silver(df: DataFrame, root: str, mode: str = REPLACE, skip_empty: bool = True) -> bool:
     """Store silver rows; see the module notes for the two modes."""
     if mode == REPLACE:
         df = df.withColumn("landing_date", F.col("landing_date").cast("string"))
-        return write_partitioned(df, root, ["date_id", "landing_date"], mode=REPLACE)
-    return write_partitioned(df.drop("landing_date"), root, ["date_id"], mode=APPEND)
+        return write_partitioned(df, root, ["date_id", "landing_date"], mode=REPLACE, skip_empty=skip_empty)
+    return write_partitioned(df.drop("landing_date"), root, ["date_id"], mode=APPEND, skip_empty=skip_empty)
 
 
 def read_silver(spark: SparkSession, root: str, kind: str) -> DataFrame:
@@ -59,12 +59,21 @@ def read_silver(spark: SparkSession, root: str, kind: str) -> DataFrame:
     return read_partitioned(spark, root, silver_schema(kind))
 
 
+def read_silver_days(spark: SparkSession, root: str, kind: str, date_ids) -> DataFrame:
+    """Stored silver rows of some event days only (only those folders are listed)."""
+    return read_partitions(spark, root, silver_schema(kind), "date_id", date_ids)
+
+
 def run_silver(spark: SparkSession, kind: str, bronze: DataFrame, codes: DataFrame, root: str,
-               landing_dates=None, mode: str = REPLACE) -> bool:
-    """Run the silver job for the given landing days (all of them when None)."""
+               landing_dates=None, mode: str = REPLACE, skip_empty: bool = True) -> bool:
+    """Run the silver job for the given landing days (all of them when None).
+
+    An empty landing day writes nothing; a caller that already knows the batch
+    has rows can pass ``skip_empty=False`` to save the check.
+    """
     if landing_dates is not None:
         bronze = bronze.where(F.col("landing_date").isin([str(d) for d in landing_dates]))
-    return write_silver(silver_frame(bronze, codes, kind), root, mode=mode)
+    return write_silver(silver_frame(bronze, codes, kind), root, mode=mode, skip_empty=skip_empty)
 
 
 def silver_from_warehouse(spark: SparkSession, root: str, kind: str) -> DataFrame:

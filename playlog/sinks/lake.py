@@ -56,6 +56,20 @@ def read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(root)
 
 
+def read_partitions(spark: SparkSession, root: str, schema: T.StructType, col: str, values) -> DataFrame:
+    """Read only the folders of the given partition values of a table.
+
+    Listing just those folders keeps a daily rebuild's cost independent of the
+    table's history; ``basePath`` keeps the partition column in the rows.
+    Values without a folder are skipped.
+    """
+    paths = [f"{root}/{partition_dir(col, v)}" for v in values]
+    paths = [p for p in paths if path_exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

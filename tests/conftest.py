@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import sys
@@ -64,8 +65,12 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 6)
-    if hasattr(v, "isoformat"):
-        return v.isoformat()[:10] if type(v).__name__ == "date" else v.isoformat()
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, datetime.date):
+        return v.isoformat()
     return v
 
 
