@@ -81,3 +81,58 @@ def song_transition_rank(spark: SparkSession, root: str) -> DataFrame:
     nodes = cut_lineage(nodes)
     ranks = pagerank(nodes, cut_lineage(edges))
     return nodes.join(ranks, "id").select("artist", "song", "rank")
+
+
+COMMUNITY_ROUNDS = 10
+
+
+def listening_graph(plays: DataFrame) -> DataFrame:
+    """Weighted user-song edges: log plays times the song's inverse listener frequency.
+
+    Down-weighting songs everyone plays keeps one hit from pulling every
+    listener into a single community.
+    """
+    p = plays.where(F.col("userId").isNotNull() & F.col("artist").isNotNull() & F.col("song").isNotNull())
+    us = p.groupBy("userId", F.xxhash64("artist", "song").alias("song_key")).agg(F.count(F.lit(1)).alias("n"))
+    users = us.select("userId").distinct().count()
+    listeners = us.groupBy("song_key").agg(F.count(F.lit(1)).alias("_l"))
+    idf = F.log(F.lit(float(users) + 1.0) / F.col("_l"))
+    return us.join(listeners, "song_key").select("userId", "song_key", (F.log1p("n") * idf).alias("w")) \
+        .where(F.col("w") > 0)
+
+
+def label_propagation(edges: DataFrame, rounds: int = COMMUNITY_ROUNDS) -> DataFrame:
+    """Communities by label propagation over the user-song bipartite graph.
+
+    Each round, every song takes the label with the largest total vote among
+    its listeners, where a user's votes are their edge weights normalized to
+    sum to one (so an account that plays everything has one vote, spread
+    thin), then every user takes the label with the largest total weight
+    among their songs (ties go to the smallest label).  Rounds
+    are grouped aggregations keyed by (song, label) and (user, label), so a
+    song with millions of listeners is combined before the shuffle; user
+    pairs are never formed.  Stops when no user changes label.
+    """
+    totals = edges.groupBy("userId").agg(F.sum("w").alias("_t"))
+    edges = cut_lineage(edges.join(totals, "userId").withColumn("v", F.col("w") / F.col("_t")).drop("_t"))
+    labels = cut_lineage(edges.select("userId").distinct().withColumn("label", F.col("userId")))
+    for _ in range(rounds):
+        song_votes = (edges.join(labels, "userId").groupBy("song_key", "label").agg(F.sum("v").alias("s")))
+        song_label = song_votes.groupBy("song_key").agg(
+            F.max_by("label", F.struct("s", -F.col("label"))).alias("label"))
+        user_votes = (edges.join(song_label, "song_key").groupBy("userId", "label").agg(F.sum("w").alias("s")))
+        new = cut_lineage(user_votes.groupBy("userId").agg(
+            F.max_by("label", F.struct("s", -F.col("label"))).alias("label")))
+        changed = new.join(labels.withColumnRenamed("label", "_old"), "userId") \
+            .where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = new
+        if changed == 0:
+            break
+    return labels
+
+
+def listener_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Communities of listeners with similar taste, with each community's size."""
+    labels = label_propagation(listening_graph(tables.listen_events(spark, root)))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_size"))
+    return labels.join(sizes, "label").select("userId", F.col("label").alias("community"), "community_size")

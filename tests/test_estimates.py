@@ -161,3 +161,24 @@ def test_segments_assign_every_listener(spark, sf01):
         .select("userId").distinct().count()
     assert seg.count() == users
     assert seg.select("segment").distinct().count() > 1
+
+
+def test_label_propagation_separates_disjoint_tastes(spark):
+    # Made-up listeners: users 1-3 share songs a, b; users 4-6 share c, d; user 9 plays everything.
+    rows = [(u, s, 3.0) for u in (1, 2, 3) for s in (101, 102)] + [(u, s, 3.0) for u in (4, 5, 6) for s in (103, 104)]
+    rows += [(9, s, 1.0) for s in (101, 102, 103, 104)]
+    edges = spark.createDataFrame(rows, "userId long, song_key long, w double")
+    labels = {r.userId: r.label for r in graph.label_propagation(edges).collect()}
+    assert labels[1] == labels[2] == labels[3]
+    assert labels[4] == labels[5] == labels[6]
+    assert labels[1] != labels[4]
+
+
+def test_recommendations_are_ten_unplayed_songs(spark, sf01):
+    recs = models.song_recommendations(spark, sf01).cache()
+    feedback = models.implicit_feedback(spark, sf01)
+    assert recs.join(feedback, ["userId", "song_id"]).count() == 0
+    per_user = recs.groupBy("userId").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("song_id").alias("d"),
+                                          F.min("rank").alias("lo"), F.max("rank").alias("hi"))
+    assert per_user.where("n != 10 OR d != 10 OR lo != 1 OR hi != 10").count() == 0
+    assert per_user.count() == feedback.select("userId").distinct().count()
