@@ -9,7 +9,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playlog.functions.time import date_id, date_id_in_zone
 from playlog.session import DEFAULT_BROADCAST_MAX_ROWS, maybe_broadcast

@@ -11,12 +11,19 @@ MEDIAN_SKETCH_ACCURACY = 100_000
 MEDIAN_BRACKET = 10.0 / MEDIAN_SKETCH_ACCURACY
 
 
+def scalar(df: DataFrame):
+    """The single value of a one-row, one-column aggregate (runs one small job)."""
+    return df.first()[0]
+
+
 def share_of_total(groups: DataFrame, measure: str, share_col: str, within=()) -> DataFrame:
     """Add `share_col` = measure / total measure (within the `within` groups).
 
-    The total is an aggregate of the already aggregated groups, attached by a
-    broadcast join on the `within` keys (a single row when there are none), so
-    no raw row is read twice and no window collects all groups in one task.
+    Within keys, the totals are an aggregate of the already aggregated groups,
+    attached by an equi-join on those keys.  Without keys the grand total is
+    a single number, computed by one small job over the groups and attached as
+    a literal, so no window collects all groups in one task and no row is
+    paired with a broadcast row.
     """
     keys = list(within)
     if keys:
@@ -25,8 +32,8 @@ def share_of_total(groups: DataFrame, measure: str, share_col: str, within=()) -
         joined = groups.join(totals, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
         joined = joined.drop(*[f"_k{i}" for i in range(len(keys))])
     else:
-        totals = groups.agg(F.sum(measure).alias("_total")).withColumn("_one", F.lit(1))
-        joined = groups.withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one").drop("_one")
+        total = scalar(groups.agg(F.sum(measure)))
+        joined = groups.withColumn("_total", F.lit(total).cast("double"))
     return joined.withColumn(share_col, F.col(measure) / F.col("_total")).drop("_total")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlog.functions.time import date_id
+from playlog.operators.stats import scalar
 from playlog.plans.sessions import session_table
 from playlog.sources import tables
 
@@ -102,9 +103,8 @@ def heavy_hitters(pairs: DataFrame, k: int = HEAVY_HITTER_COUNTERS) -> DataFrame
     partial = pairs.mapInPandas(_misra_gries_batches(k), "artist string, song string, count long")
     summed = partial.groupBy("artist", "song").agg(F.sum("count").alias("count"))
     kth = summed.orderBy(F.col("count").desc()).limit(k + 1)
-    cut = kth.agg(F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0)).alias("_cut"))
-    pruned = summed.withColumn("_one", F.lit(1)).join(F.broadcast(cut.withColumn("_one", F.lit(1))), "_one")
-    return pruned.select("artist", "song", (F.col("count") - F.col("_cut")).alias("est")).where(F.col("est") > 0)
+    cut = scalar(kth.agg(F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0))))
+    return summed.select("artist", "song", (F.col("count") - F.lit(cut)).alias("est")).where(F.col("est") > 0)
 
 
 def approx_top_songs(spark: SparkSession, root: str, top: int = 20) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playlog.operators.stats import scalar
 from playlog.session import cut_lineage, maybe_broadcast
 from playlog.sources import tables
 
@@ -60,11 +61,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, toler
     for _ in range(max_rounds):
         r = maybe_broadcast(ranks).withColumnRenamed("id", "src")
         flow = norm.join(r, "src").groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("_in"))
-        dangling = ranks.join(has_out, "id", "left_anti").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("_d"))
+        dangling = scalar(ranks.join(has_out, "id", "left_anti").agg(F.coalesce(F.sum("rank"), F.lit(0.0))))
         new = (ids.join(flow.withColumnRenamed("dst", "id"), "id", "left")
-               .withColumn("_one", F.lit(1)).join(F.broadcast(dangling.withColumn("_one", F.lit(1))), "_one")
                .select("id", (F.lit((1 - damping) / n)
-                              + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.col("_d") / F.lit(n))).alias("rank")))
+                              + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n))).alias("rank")))
         new = cut_lineage(new)
         delta = new.join(ranks.withColumnRenamed("rank", "_old"), "id").agg(
             F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, duck_for
 from playlog.operators.enrich import add_state_name, join_songs
 from playlog.operators.rollup import hourly_rollup, slice_rollup
-from playlog.plans import catalog, profiles, quality, refresh, rollups, silver
+from playlog.plans import catalog, profiles, refresh, rollups, silver
 from playlog.plans.compaction import compact_partitions
-from playlog.sinks.lake import APPEND, REPLACE, count_files, path_exists
+from playlog.sinks.lake import APPEND, count_files, path_exists
 from playlog.specs import CATALOG_SCHEMA, SPECS
 
 UTC = dt.timezone.utc
