@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlog.operators.stats import scalar
 from playlog.session import cut_lineage, maybe_broadcast
 from playlog.sources import tables
 
@@ -52,26 +51,28 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, toler
     below `tolerance`.  Edge weights are normalized by out-weight once; each
     round joins the rank table (broadcast after a size check) to the edges.
     """
-    ids = cut_lineage(nodes.select("id").distinct())
-    n = ids.count()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     norm = cut_lineage(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")))
-    has_out = cut_lineage(out_w.select(F.col("src").alias("id")))
+    # Each node carries whether it has out-edges, so one aggregation per round
+    # gives both the dangling mass and the change between rounds.
+    ids = cut_lineage(nodes.select("id").distinct().join(out_w.select(F.col("src").alias("id"), F.lit(False).alias("_d")),
+                                                         "id", "left").select("id", F.coalesce("_d", F.lit(True)).alias("dangling")))
+    n, dangling = ids.agg(F.count(F.lit(1)), F.sum(F.col("dangling").cast("int"))).first()
+    dangling = dangling / n
     ranks = cut_lineage(ids.withColumn("rank", F.lit(1.0 / n)))
     for _ in range(max_rounds):
-        r = maybe_broadcast(ranks).withColumnRenamed("id", "src")
-        flow = norm.join(r, "src").groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("_in"))
-        dangling = scalar(ranks.join(has_out, "id", "left_anti").agg(F.coalesce(F.sum("rank"), F.lit(0.0))))
-        new = (ids.join(flow.withColumnRenamed("dst", "id"), "id", "left")
-               .select("id", (F.lit((1 - damping) / n)
-                              + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n))).alias("rank")))
-        new = cut_lineage(new)
-        delta = new.join(ranks.withColumnRenamed("rank", "_old"), "id").agg(
-            F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-        ranks = new
+        r = maybe_broadcast(ranks.select(F.col("id").alias("src"), "rank"))
+        flow = norm.join(r, "src").groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("p") * F.col("rank")).alias("_in"))
+        new = cut_lineage(ranks.join(flow, "id", "left").select(
+            "id", "dangling", F.col("rank").alias("_old"),
+            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n)))
+            .alias("rank")))
+        delta, dangling = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))),
+                                  F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).first()
+        ranks = new.drop("_old")
         if delta < tolerance:
             break
-    return ranks
+    return ranks.select("id", "rank")
 
 
 def song_transition_rank(spark: SparkSession, root: str) -> DataFrame:

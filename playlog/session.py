@@ -59,13 +59,24 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+# A side whose planned size is below this many bytes is broadcast without counting it.
+PLANNED_SMALL_BYTES = 1 << 20
+
+
+def planned_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of the plan (from file sizes; no job runs)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint for a dimension side, only after its size is checked.
 
     Lookup tables (region codes, the song catalog) do not grow with event
-    volume, but a catalog can still be large; when it exceeds `max_rows` the
-    join is left to a shuffle join, where adaptive execution splits skewed keys.
+    volume, but a catalog can still be large.  A side whose planned size is
+    tiny is broadcast at once; otherwise its rows are counted (reading at
+    most `max_rows` + 1), and above `max_rows` the join is left to a shuffle
+    join, where adaptive execution splits skewed keys.
     """
-    if has_at_most(df, max_rows):
+    if planned_bytes(df) <= PLANNED_SMALL_BYTES or has_at_most(df, max_rows):
         return F.broadcast(df)
     return df
