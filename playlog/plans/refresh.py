@@ -12,6 +12,7 @@ is then one silver job per kind and one rebuild per table, not one per day.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,24 +79,36 @@ def refresh(spark: SparkSession, lake: Lake, bronze_by_kind: dict, codes: DataFr
     days = [str(d) for d in landing_dates]
     batches = {k: bronze_by_kind[k].where(F.col("landing_date").isin(days)) for k in KINDS}
     present = touched_days(batches)
-    for kind in present:
-        run_silver(spark, kind, batches[kind], codes, lake.silver(kind), mode=REPLACE, skip_empty=False)
     rebuilt = {k: present.get(k, []) for k in KINDS}
-    if rebuilt["listen"]:
-        run_gold(spark, lake.silver("listen"), catalog, lake.gold(), date_ids=rebuilt["listen"], mode=REPLACE)
-    for kind in KINDS:
-        if not rebuilt[kind]:
-            continue
+
+    def silver_step(kind):
+        run_silver(spark, kind, batches[kind], codes, lake.silver(kind), mode=REPLACE, skip_empty=False)
+
+    def rollup_step(kind):
         if kind == "listen":
+            run_gold(spark, lake.silver("listen"), catalog, lake.gold(), date_ids=rebuilt[kind], mode=REPLACE)
             source = read_gold(spark, lake.gold(), rebuilt[kind])
         else:
             source = read_silver_days(spark, lake.silver(kind), kind, rebuilt[kind])
         # Silver days that were just written are never empty; gold days can be.
         write_rollup(hourly_rollup(source, SPECS[kind]), lake.rollup(kind), mode=REPLACE,
                      skip_empty=(kind == "listen"))
+
+    # The four kinds are independent branches: their jobs run side by side.
+    run_concurrently(silver_step, list(present))
+    run_concurrently(rollup_step, [k for k in KINDS if rebuilt[k]])
     return rebuilt
 
 
+def run_concurrently(step, items) -> None:
+    """Run `step(item)` for every item in its own thread; Spark schedules the jobs side by side."""
+    if not items:
+        return
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        for f in [pool.submit(step, i) for i in items]:
+            f.result()
+
+
 def landing_days(bronze_by_kind: dict) -> list[str]:
     """All landing days of the bronze inputs, in order."""
     out = None
