@@ -4,6 +4,8 @@ All partitions are rewritten by one Spark job into a hidden staging folder of
 the table (readers skip folders starting with ``_``).  Each partition is then
 swapped in whole, so a reader always sees either the old or the new files of
 a day, never a mix and never half a day.  Rows are unchanged as a multiset.
+The replaced small files are kept in hidden ``_replaced-*`` folders; only the
+staging folder this run created is removed.
 """
 
 from __future__ import annotations

@@ -226,7 +226,7 @@ def silver_row_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     out = out.select("kind", "landing_date",
                      F.coalesce("bronze_rows", F.lit(0)).alias("bronze_rows"),
                      F.coalesce("silver_rows", F.lit(0)).alias("silver_rows"))
-    out = out.withColumn("ok", F.col("bronze_rows") == F.col("silver_rows")).cache()
+    out = out.withColumn("ok", F.col("bronze_rows") == F.col("silver_rows"))
     bad = out.where(~F.col("ok")).limit(5).collect()
     if bad:
         raise RuntimeError(f"silver rows differ from bronze rows: {bad}")

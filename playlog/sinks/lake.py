@@ -108,22 +108,24 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def swap_partition(spark: SparkSession, root: str, part_dir: str, staged_dir: str) -> None:
+def swap_partition(spark: SparkSession, root: str, part_dir: str, staged_dir: str) -> str | None:
     """Replace ``root/part_dir`` by a fully written ``staged_dir``.
 
-    The old folder is first renamed to a hidden name, then the staged folder is
-    renamed into place, then the hidden copy is removed.  Readers never see a
-    half-written folder; on stores where folder renames are atomic (HDFS) the
-    only gap is between the two renames.
+    The old folder is renamed to a hidden name (readers skip folders starting
+    with ``_``), then the staged folder is renamed into place.  Readers never
+    see a half-written folder; on stores where folder renames are atomic
+    (HDFS) the only gap is between the two renames.  The replaced files are
+    kept in the hidden folder, whose path is returned, for recovery or for the
+    table's owner to remove.
     """
     target = f"{root}/{part_dir}"
-    hidden = f"{root}/_replaced-{uuid.uuid4().hex[:8]}-{part_dir}"
+    # Spark skips folders starting with "_" only when their name holds no "=".
+    hidden = f"{root}/_replaced-{uuid.uuid4().hex[:8]}-{part_dir.replace('=', '-')}"
     had_old = path_exists(spark, target)
     if had_old:
         rename(spark, target, hidden)
     rename(spark, staged_dir, target)
-    if had_old:
-        delete_own(spark, hidden)
+    return hidden if had_old else None
 
 
 def partition_dir(col: str, value) -> str:
@@ -134,15 +136,17 @@ def partition_dir(col: str, value) -> str:
 
 
 def count_files(spark: SparkSession, path: str) -> int:
-    """Number of Parquet data files below `path`."""
+    """Number of Parquet data files readers see below `path` (hidden folders skipped)."""
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
         return 0
+    base = p.toUri().getPath().rstrip("/")
     it = fs.listFiles(p, True)
     n = 0
     while it.hasNext():
-        name = it.next().getPath().getName()
-        if name.endswith(".parquet"):
+        full = it.next().getPath().toUri().getPath()
+        parts = full[len(base):].strip("/").split("/")
+        if parts[-1].endswith(".parquet") and not any(x.startswith(("_", ".")) for x in parts):
             n += 1
     return n
 
