@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playlog.functions.jsonlines import (
     file_name, has_integer_ts, is_json_non_object, is_json_object, kind_of_file, object_keys, trimmed,
@@ -13,7 +14,7 @@ from playlog.functions.sqltext import DATE_ID, STATE_LOOKUP
 from playlog.functions.time import date_id, landing_date, utc_date
 from playlog.plans.silver import read_silver, run_silver
 from playlog.session import maybe_broadcast, new_work_dir
-from playlog.sinks.lake import write_partitioned
+from playlog.sinks.lake import REPLACE, read_partitioned, write_partitioned
 from playlog.sources import tables
 from playlog.sources.bronze import bronze_from_table
 from playlog.sources.lookups import state_lookup, strip_ws
@@ -69,18 +70,36 @@ SELECT file, CAST(arrived_at AT TIME ZONE 'UTC' AS DATE) AS landing_date, count(
 FROM c GROUP BY ALL"""
 
 
-def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Raw lines that cannot become events, each with the first reason it fails."""
-    lines = classify_lines(tables.event_lines(spark, root, ["line_id", "path", "line"]))
-    return lines.where(F.col("reason").isNotNull()).select("line_id", "path", "reason")
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()), T.StructField("path", T.StringType()),
+    T.StructField("arrived_at", T.TimestampType()), T.StructField("line", T.StringType()),
+    T.StructField("reason", T.StringType()), T.StructField("landing_date", T.StringType()),
+])
+
+
+def run_quarantine(spark: SparkSession, lines: DataFrame, quarantine_root: str, bronze_root: str) -> None:
+    """Route raw lines: failing ones to the quarantine table, the rest to bronze envelopes.
+
+    One classification feeds both writes (it is persisted for the two of
+    them).  Both tables are partitioned by landing day, and bronze also by
+    kind, and both replace the landing days they write, so a rerun changes
+    nothing.
+    """
+    c = classify_lines(lines).withColumn("landing_date", landing_date("arrived_at").cast("string")).persist()
+    bad = c.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
+    write_partitioned(bad, quarantine_root, ["landing_date"], mode=REPLACE)
+    good = c.where(F.col("reason").isNull()).select("line_id", "arrived_at", "line", "kind", "landing_date")
+    good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "kind", "landing_date").json(bronze_root)
+    c.unpersist()
 
 
-def split_quarantine(lines: DataFrame):
-    """(good, bad): lines passed on to bronze, and failing lines with their reason."""
-    c = classify_lines(lines)
-    good = c.where(F.col("reason").isNull()).drop("file", "text", "is_object", "reason")
-    bad = c.where(F.col("reason").isNotNull()).drop("text", "is_object")
-    return good, bad
+def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Route raw lines to quarantine or bronze; return the quarantined lines with their first failing reason."""
+    work = new_work_dir(spark, "quarantine")
+    run_quarantine(spark, tables.event_lines(spark, root, ["line_id", "path", "arrived_at", "line"]),
+                   f"{work}/quarantine", f"{work}/bronze")
+    return read_partitioned(spark, f"{work}/quarantine", QUARANTINE_SCHEMA).select("line_id", "path", "reason")
 
 
 QUARANTINE_BAD_LINES_SQL = f"""

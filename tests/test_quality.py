@@ -49,3 +49,15 @@ def test_line_classification_edge_cases(spark):
 def test_file_name_is_last_path_segment(spark):
     df = spark.createDataFrame([("/var/spool/x/host-01/listen_events",)], "p string")
     assert df.select(file_name("p")).first()[0] == "listen_events"
+
+
+def test_quarantine_routes_every_line_once(spark, sf01):
+    import tempfile
+    from playlog.sources.bronze import read_bronze_envelopes
+    work = tempfile.mkdtemp(prefix="playlog-quarantine-")
+    lines = spark.read.parquet(f"{sf01}/event_lines.parquet")
+    quality.run_quarantine(spark, lines, f"{work}/q", f"{work}/b")
+    quality.run_quarantine(spark, lines, f"{work}/q", f"{work}/b")
+    bad = spark.read.parquet(f"{work}/q").count()
+    good = sum(read_bronze_envelopes(spark, f"{work}/b", k).count() for k in ("auth", "listen", "page_view", "status"))
+    assert bad + good == lines.count()
