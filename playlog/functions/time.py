@@ -69,7 +69,3 @@ def landing_date(arrived_at="arrived_at") -> Column:
     """Landing day: the UTC day a row reached the collector, as a DATE."""
     return timestamp_utc_date(arrived_at)
 
-
-def date_to_epoch_ms(d) -> Column:
-    """Epoch ms of 00:00 UTC of a DATE column."""
-    return F.unix_date(_col(d)).cast("long") * F.lit(DAY_MS)

@@ -8,7 +8,6 @@ appended to; readers sum ``count``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlog.functions.sqltext import GOLD_LISTEN, rollup_sql, silver_sql
@@ -138,10 +137,6 @@ def merge_stored_rollup(spark: SparkSession, root: str, kind: str) -> None:
     write_partitioned(merged, root, ["day"], mode=REPLACE)
 
 
-def rollup_totals(rollup: DataFrame) -> DataFrame:
-    """Rows and summed count of a rollup, for reconciliation."""
-    return rollup.agg(F.count(F.lit(1)).alias("rows"), F.sum("count").alias("count"))
-
 
 def _rollup_reference(kind: str, source: str) -> str:
     spec = spec_for(kind)

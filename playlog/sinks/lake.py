@@ -15,7 +15,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 APPEND = "append"
@@ -150,8 +149,3 @@ def count_files(spark: SparkSession, path: str) -> int:
             n += 1
     return n
 
-
-def with_literal(df: DataFrame, **values) -> DataFrame:
-    for k, v in values.items():
-        df = df.withColumn(k, F.lit(v))
-    return df

@@ -22,8 +22,6 @@ from playlog.functions.time import landing_date
 from playlog.sources.bronze import ENVELOPE_SCHEMA
 from playlog.streaming.runner import MAX_FILE_AGE, start
 
-BRONZE_SCHEMA_COLUMNS = ("line_id", "arrived_at", "line", "kind", "landing_date")
-
 
 def frame_line(line_id, arrived_at, line) -> F.Column:
     """The framed text of one collected line."""
