@@ -173,3 +173,39 @@ SELECT artist, song, CAST(DATE '1970-01-01' + day AS VARCHAR) AS date_id, plays,
        sum(plays) OVER (PARTITION BY artist, song ORDER BY day RANGE BETWEEN 6 PRECEDING AND CURRENT ROW) / 7.0 AS avg_7d
 FROM d"""
 
+
+
+def catalog_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each event day's silver plays the catalog matches exactly, and after loose spelling.
+
+    Watching this per day shows spelling drift in the event artist names
+    before it shows up as missing gold plays.
+    """
+    plays = silver_from_warehouse(spark, root, "listen").where(F.col("date_id").isNotNull())
+    songs = tables.songs(spark, root, ["artist_name", "title"])
+    exact = maybe_broadcast(songs.where(F.col("artist_name").isNotNull() & F.col("title").isNotNull())
+                            .distinct().withColumn("_exact", F.lit(1)))
+    loose = maybe_broadcast(songs.select(_loose("artist_name").alias("_a"), _loose("title").alias("_t"))
+                            .where(F.col("_a").isNotNull() & F.col("_t").isNotNull()).distinct()
+                            .withColumn("_loose", F.lit(1)))
+    j = plays.join(exact, (plays["artist"] == exact["artist_name"]) & (plays["song"] == exact["title"]), "left")
+    j = j.join(loose, (_loose("artist") == loose["_a"]) & (_loose("song") == loose["_t"]), "left")
+    g = j.groupBy("date_id").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count("_exact").alias("matched"),
+        F.count("_loose").alias("loose_matched"))
+    return g.withColumn("coverage", F.col("matched") / F.col("plays"))
+
+
+CATALOG_COVERAGE_DAILY_SQL = f"""
+WITH e AS (SELECT DISTINCT artist_name, title FROM songs WHERE artist_name IS NOT NULL AND title IS NOT NULL),
+l AS (SELECT DISTINCT lower(regexp_replace(artist_name, '^\\s+|\\s+$', '', 'g')) AS a,
+                      lower(regexp_replace(title, '^\\s+|\\s+$', '', 'g')) AS t FROM songs
+      WHERE artist_name IS NOT NULL AND title IS NOT NULL)
+SELECT p.date_id, count(*) AS plays, count(e.title) AS matched, count(l.t) AS loose_matched,
+       count(e.title) / count(*) AS coverage
+FROM {SILVER_LISTEN} p
+LEFT JOIN e ON p.artist = e.artist_name AND p.song = e.title
+LEFT JOIN l ON lower(regexp_replace(p.artist, '^\\s+|\\s+$', '', 'g')) = l.a
+           AND lower(regexp_replace(p.song, '^\\s+|\\s+$', '', 'g')) = l.t
+WHERE p.date_id IS NOT NULL GROUP BY 1"""

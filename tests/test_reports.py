@@ -49,6 +49,9 @@ CASES = [
      ["date_id", "page", "requests", "errors", "error_rate"]),
     (sessions.auth_success_rate_hourly, sessions.AUTH_SUCCESS_RATE_HOURLY_SQL,
      ["hour", "attempts", "successes", "success_rate"]),
+    (sessions.session_starts_hourly, sessions.SESSION_STARTS_HOURLY_SQL, ["hour", "level", "sessions", "avg_minutes"]),
+    (charts.catalog_coverage_daily, charts.CATALOG_COVERAGE_DAILY_SQL,
+     ["date_id", "plays", "matched", "loose_matched", "coverage"]),
 ]
 
 
