@@ -215,3 +215,40 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, artist) AS INTEGER) AS ra
        count(*) AS plays, count(DISTINCT userId) AS listeners
 FROM listen_events WHERE artist IS NOT NULL GROUP BY artist
 ORDER BY plays DESC, artist LIMIT 20"""
+
+
+def listener_retention_by_level(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly retention split by the level of each listener's first play.
+
+    The cohort is the Monday-based week of the first play and that play's
+    level (among plays at the same first time, the smallest non-NULL level);
+    active_users counts cohort members with a play in each later week.
+    """
+    plays = tables.listen_events(spark, root, ["userId", "ts", "level"]).where(
+        F.col("userId").isNotNull() & F.col("ts").isNotNull())
+    first = F.min(F.struct(F.col("ts"), F.col("level").isNull(), F.col("level")))
+    users = plays.groupBy("userId").agg(first.alias("_f")).select(
+        "userId", _week_start(F.col("_f.ts")).alias("cohort_week"), F.col("_f.level").alias("level"))
+    user_weeks = plays.select("userId", _week_start("ts").alias("week")).distinct()
+    active = (user_weeks.join(users, "userId")
+              .select("cohort_week", "level", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
+              .groupBy("cohort_week", "level", "week_offset").agg(F.count(F.lit(1)).alias("active_users")))
+    sizes = users.groupBy("cohort_week", "level").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return active.join(sizes, ["cohort_week", "level"]).select(
+        "cohort_week", "level", "week_offset", "cohort_size", "active_users")
+
+
+LISTENER_RETENTION_BY_LEVEL_SQL = """
+WITH p AS (SELECT userId, ts, level FROM listen_events WHERE userId IS NOT NULL AND ts IS NOT NULL),
+f AS (SELECT userId, min(ts) AS t FROM p GROUP BY 1),
+c AS (SELECT f.userId,
+             DATE '1970-01-01' + CAST(floor((floor(f.t / 86400000) - 4) / 7) * 7 + 4 AS INTEGER) AS cohort_week,
+             min(p.level) AS level
+      FROM f JOIN p ON p.userId = f.userId AND p.ts = f.t GROUP BY 1, 2),
+w AS (SELECT DISTINCT userId,
+             DATE '1970-01-01' + CAST(floor((floor(ts / 86400000) - 4) / 7) * 7 + 4 AS INTEGER) AS week FROM p),
+s AS (SELECT cohort_week, level, count(*) AS cohort_size FROM c GROUP BY ALL)
+SELECT c.cohort_week, c.level, CAST((w.week - c.cohort_week) / 7 AS INTEGER) AS week_offset, s.cohort_size,
+       count(*) AS active_users
+FROM w JOIN c USING (userId) JOIN s ON s.cohort_week = c.cohort_week AND s.level IS NOT DISTINCT FROM c.level
+GROUP BY ALL"""

@@ -22,6 +22,8 @@ CASES = [
     (audience.weekly_retention_cohorts, audience.WEEKLY_RETENTION_COHORTS_SQL,
      ["cohort_week", "week_offset", "cohort_size", "active_users"]),
     (audience.top_artists, audience.TOP_ARTISTS_SQL, ["rank", "artist", "plays", "listeners"]),
+    (audience.listener_retention_by_level, audience.LISTENER_RETENTION_BY_LEVEL_SQL,
+     ["cohort_week", "level", "week_offset", "cohort_size", "active_users"]),
     (charts.catalog_match_profile, charts.CATALOG_MATCH_PROFILE_SQL, ["date_id", "matches", "plays"]),
     (charts.unmatched_plays, charts.UNMATCHED_PLAYS_SQL, ["artist", "song", "plays", "loose_match"]),
     (charts.catalog_duplicate_keys, charts.CATALOG_DUPLICATE_KEYS_SQL,
