@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlog.functions.sqltext import GOLD_LISTEN, SILVER_LISTEN
-from playlog.functions.time import epoch_day
+from playlog.functions.time import date_id, epoch_day
 from playlog.operators.stats import share_of_total
 from playlog.plans.gold import gold_from_warehouse
 from playlog.plans.silver import silver_from_warehouse
@@ -209,3 +209,34 @@ LEFT JOIN e ON p.artist = e.artist_name AND p.song = e.title
 LEFT JOIN l ON lower(regexp_replace(p.artist, '^\\s+|\\s+$', '', 'g')) = l.a
            AND lower(regexp_replace(p.song, '^\\s+|\\s+$', '', 'g')) = l.t
 WHERE p.date_id IS NOT NULL GROUP BY 1"""
+
+
+def song_skip_rate_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per song and event day: distinct plays and the share skipped.
+
+    A play is skipped when the next play of the same session starts before
+    the song's duration has elapsed.  The window is keyed by session, a group
+    bounded by one sitting.
+    """
+    plays = tables.listen_events(spark, root).where(
+        F.col("artist").isNotNull() & F.col("song").isNotNull() & F.col("ts").isNotNull()).dropDuplicates()
+    w = Window.partitionBy("sessionId").orderBy(
+        *[F.col(c).asc_nulls_last() for c in ("ts", "itemInSession", "artist", "song", "duration")])
+    nxt = F.lead("ts").over(w)
+    marked = plays.select("artist", "song", "ts", "duration",
+                          F.when(F.col("sessionId").isNotNull(), nxt).alias("_next"))
+    skipped = F.coalesce((F.col("_next") - F.col("ts")) < F.col("duration") * 1000, F.lit(False))
+    g = marked.groupBy("artist", "song", date_id("ts").alias("date_id")).agg(
+        F.count(F.lit(1)).alias("plays"), F.sum(skipped.cast("int")).cast("long").alias("skips"))
+    return g.withColumn("skip_rate", F.col("skips") / F.col("plays"))
+
+
+SONG_SKIP_RATE_DAILY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM listen_events WHERE artist IS NOT NULL AND song IS NOT NULL AND ts IS NOT NULL),
+n AS (SELECT artist, song, ts, duration,
+             CASE WHEN sessionId IS NOT NULL THEN lead(ts) OVER (PARTITION BY sessionId ORDER BY ts, itemInSession, artist, song, duration) END AS nx
+      FROM d)
+SELECT artist, song, CAST(DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER) AS VARCHAR) AS date_id,
+       count(*) AS plays, sum(CASE WHEN coalesce(nx - ts < duration * 1000, false) THEN 1 ELSE 0 END) AS skips,
+       sum(CASE WHEN coalesce(nx - ts < duration * 1000, false) THEN 1 ELSE 0 END) / count(*) AS skip_rate
+FROM n GROUP BY ALL"""

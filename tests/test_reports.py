@@ -54,6 +54,8 @@ CASES = [
     (sessions.session_starts_hourly, sessions.SESSION_STARTS_HOURLY_SQL, ["hour", "level", "sessions", "avg_minutes"]),
     (charts.catalog_coverage_daily, charts.CATALOG_COVERAGE_DAILY_SQL,
      ["date_id", "plays", "matched", "loose_matched", "coverage"]),
+    (charts.song_skip_rate_daily, charts.SONG_SKIP_RATE_DAILY_SQL,
+     ["artist", "song", "date_id", "plays", "skips", "skip_rate"]),
 ]
 
 
