@@ -233,9 +233,10 @@ def listener_retention_by_level(spark: SparkSession, root: str) -> DataFrame:
     active = (user_weeks.join(users, "userId")
               .select("cohort_week", "level", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
               .groupBy("cohort_week", "level", "week_offset").agg(F.count(F.lit(1)).alias("active_users")))
-    sizes = users.groupBy("cohort_week", "level").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return active.join(sizes, ["cohort_week", "level"]).select(
-        "cohort_week", "level", "week_offset", "cohort_size", "active_users")
+    sizes = users.groupBy(F.col("cohort_week").alias("_w"), F.col("level").alias("_l")).agg(
+        F.count(F.lit(1)).alias("cohort_size"))
+    cond = (F.col("cohort_week") == F.col("_w")) & F.col("level").eqNullSafe(F.col("_l"))
+    return active.join(sizes, cond).select("cohort_week", "level", "week_offset", "cohort_size", "active_users")
 
 
 LISTENER_RETENTION_BY_LEVEL_SQL = """
