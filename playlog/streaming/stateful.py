@@ -151,17 +151,20 @@ SESSION_SCHEMA = T.StructType([
 ])
 
 
-def merge_intervals(intervals: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Merge per-user intervals (start, end, plays) that are less than `gap_ms` apart.
+def merge_intervals(intervals: DataFrame, gap_ms: int = SESSION_GAP_MS, keys=("userId",)) -> DataFrame:
+    """Merge intervals (start, end, plays) of the same `keys` that are less than `gap_ms` apart.
 
     Classic gaps and islands: ordered by start, an interval opens a new
     session when it starts `gap_ms` or more after the largest end so far.
+    Merging is associative, so intervals can first be merged in smaller
+    groups (per user and day) and the results merged again per user.
     """
-    w = Window.partitionBy("userId").orderBy("session_start", "session_end")
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy("session_start", "session_end")
     prev_end = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     opened = intervals.withColumn("_new", (prev_end.isNull() | (F.col("session_start") - prev_end >= gap_ms)).cast("int"))
     grouped = opened.withColumn("_g", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return grouped.groupBy("userId", "_g").agg(
+    return grouped.groupBy(*keys, "_g").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
         F.sum("plays").cast("long").alias("plays")).drop("_g")
 
@@ -213,9 +216,11 @@ def start_session_windows(plays: DataFrame, root: str, checkpoint: str,
                          & (stored["session_start"] < span["_hi"] + SESSION_GAP_MS))
             near = stored.join(span, near_cond, "left_semi")
             far = stored.join(span, near_cond, "left_anti")
-            points = new.select("userId", F.col("ts").alias("session_start"), F.col("ts").alias("session_end"),
-                                F.lit(1).cast("long").alias("plays"))
-            merged = merge_intervals(near.drop("bucket").unionByName(points))
+            points = new.select("userId", "date_id", F.col("ts").alias("session_start"),
+                                F.col("ts").alias("session_end"), F.lit(1).cast("long").alias("plays"))
+            # A very active user's plays are first merged per day, so no task holds all of them.
+            daily = merge_intervals(points, keys=("userId", "date_id")).drop("date_id")
+            merged = merge_intervals(near.drop("bucket").unionByName(daily))
             out = far.drop("bucket").unionByName(merged).withColumn("bucket", _session_bucket())
             out = cut_lineage(out.withColumn("version", F.lit(int(batch_id)).cast("long")))
             write_partitioned(out, sessions_root, ["bucket", "version"], mode=REPLACE, skip_empty=False)
