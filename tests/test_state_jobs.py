@@ -224,3 +224,21 @@ def test_daily_refresh_matches_reference_sql(spark):
     small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     assert_same_rows(refresh.daily_refresh(spark, small), duck_for(small), refresh.DAILY_REFRESH_SQL,
                      ["kind", "date_id", "silver_rows", "rollup_rows", "rollup_count"])
+
+
+def test_rollup_slice_filters_and_grains(spark):
+    # Made-up rollup rows: three hours over two weeks, two levels, one NULL level.
+    week = 7 * DAY
+    rows = [(T0, "free", "CA", 2), (T0 + 3_600_000, "paid", "CA", 3), (T0 + week + 5 * 3_600_000, "free", None, 4),
+            (T0 + week + 5 * 3_600_000, None, "CA", 1)]
+    r = spark.createDataFrame(rows, "hour long, level string, state string, count long")
+    by_week = sorted(map(tuple, slice_rollup(r, group_by=["level"], grain="week").collect()), key=str)
+    assert (T0, "free", 2) in by_week and (T0 + week, "free", 4) in by_week and (T0 + week, None, 1) in by_week
+    month = slice_rollup(r, grain="month").collect()
+    assert [(x.hour, x["count"]) for x in month] == [(1772323200000, 10)]  # 2026-03-01 00:00 UTC
+    ranged = slice_rollup(r, grain="all", start_ms=T0 + 1, end_ms=T0 + week + 5 * 3_600_000).collect()
+    assert ranged[0]["count"] == 3
+    only_null = slice_rollup(r, grain="all", where={"level": None}).collect()
+    assert only_null[0]["count"] == 1
+    some = slice_rollup(r, group_by=["state"], grain="all", where={"level": ["free", "paid"]}).collect()
+    assert sorted(((x.state, x["count"]) for x in some), key=str) == [("CA", 5), (None, 4)]

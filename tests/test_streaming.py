@@ -176,3 +176,19 @@ def test_ingest_restart_keeps_objects_of_event_logs_only(spark):
                  for r in ingest.read_bronze_lines(spark, os.path.join(root, "bronze")).collect())
     assert got == [(1, "listen", "2026-03-02", '{"ts": 1}'), (3, "listen", "2026-03-03", ' {"a": "b\tc"} '),
                    (5, "status", "2026-03-02", '{"ts": 5}')]
+
+
+def test_gold_stream_restart_joins_every_play_once(spark):
+    feed = Feed(spark, PLAY_SCHEMA)
+    catalog = spark.createDataFrame(
+        [("S1", "x", "A", "AR", "R", 2000, 1.0, 1, 0.5, -3.0, 1, 100.0, 0.1, 0.2),
+         ("S2", "x", "A", "AR", "R", 2000, 1.0, 1, 0.5, -3.0, 1, 100.0, 0.1, 0.2)],
+        "song_id string, title string, artist_name string, artist_id string, release string, year int, "
+        "duration double, key int, key_confidence double, loudness double, mode int, tempo double, "
+        "song_hotttnesss double, artist_hotttnesss double")
+    feed.add([play(T0 + 1), play(T0 + 2, song="unknown"), play(None)])
+    drain(continuous.start_gold_stream(feed.stream(), codes(spark), catalog, feed.path("g"), feed.path("cp")))
+    feed.add([play(T0 + 3)])
+    drain(continuous.start_gold_stream(feed.stream(), codes(spark), catalog, feed.path("g"), feed.path("cp")))
+    got = sorted((r.ts, r.song_id) for r in continuous.read_gold_sink(spark, feed.path("g")).collect())
+    assert got == [(T0 + 1, "S1"), (T0 + 1, "S2"), (T0 + 3, "S1"), (T0 + 3, "S2")]
