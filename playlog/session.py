@@ -75,8 +75,9 @@ def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -
     volume, but a catalog can still be large.  A side whose planned size is
     tiny is broadcast at once; otherwise its rows are counted (reading at
     most `max_rows` + 1), and above `max_rows` the join is left to a shuffle
-    join, where adaptive execution splits skewed keys.
+    join, where adaptive execution splits skewed keys.  ``max_rows=0`` never
+    adds the hint.
     """
-    if planned_bytes(df) <= PLANNED_SMALL_BYTES or has_at_most(df, max_rows):
+    if max_rows > 0 and (planned_bytes(df) <= PLANNED_SMALL_BYTES or has_at_most(df, max_rows)):
         return F.broadcast(df)
     return df

@@ -32,3 +32,21 @@ def test_day_filter_prunes_silver_partitions(spark, sf01):
     plan = plan_of(df)
     assert "PartitionFilters: [isnotnull(date_id" in plan and "2026-03-05" in plan
     assert df.count() == silver.silver_from_warehouse(spark, sf01, "listen").where("date_id = '2026-03-05'").count()
+
+
+def test_catalog_join_without_broadcast_gives_the_same_rows(spark, sf01):
+    from playlog.operators.enrich import join_songs
+    from playlog.sources import tables
+
+    plays = silver.silver_from_warehouse(spark, sf01, "listen").drop("landing_date")
+    songs = tables.songs(spark, sf01)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = join_songs(plays, songs, broadcast_max_rows=0)
+        plan = plan_of(shuffled)
+        a = sorted(map(tuple, shuffled.collect()), key=str)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+    b = sorted(map(tuple, join_songs(plays, songs).collect()), key=str)
+    assert a == b
