@@ -60,14 +60,16 @@ _SPANS = T.ArrayType(
 
 
 @functools.cache
-def _compiled(rules: tuple[Rule, ...]) -> tuple[Automaton, list[Automaton]]:
+def _compiled(rules: tuple[Rule, ...]) -> tuple[Automaton, list[tuple[Automaton, Automaton]]]:
+    """The automaton of all rules, and for each rule its own one and the reversed one."""
     expressions = [(rule.pattern, rule.any_case) for rule in rules]
-    return Automaton(expressions, anywhere=True), [Automaton([e], anywhere=False, backwards=True) for e in expressions]
+    own = [(Automaton([e], anywhere=True), Automaton([e], anywhere=False, backwards=True)) for e in expressions]
+    return Automaton(expressions, anywhere=True), own
 
 
 def scan(data: bytes, rules: tuple[Rule, ...] = RULES) -> Iterator[tuple[int, int, int]]:
     """Rule number, start and end in bytes of all secrets: per rule leftmost, longest and without overlap."""
-    forward, reverse = _compiled(rules)
+    forward, single = _compiled(rules)
     rows, quiet, state = forward.rows, forward.quiet, forward.start
     hits = []
     for at, byte in enumerate(data):
@@ -88,7 +90,11 @@ def scan(data: bytes, rules: tuple[Rule, ...] = RULES) -> Iterator[tuple[int, in
     for number, rule in enumerate(rules):
         done = 0
         for first, last in runs[number]:
-            start = _begin(data, reverse[number], first, done)
+            again, reverse = single[number]
+            start = _begin(data, reverse, first, done)
+            if start is None:  # it began inside the match before; another one may begin behind that
+                first = _first_end(data, again, done, last)
+                start = None if first is None else _begin(data, reverse, first, done)
             if start is None:
                 continue
             done = last + 1
@@ -97,6 +103,16 @@ def scan(data: bytes, rules: tuple[Rule, ...] = RULES) -> Iterator[tuple[int, in
                 yield number, start, done
 
 
+def _first_end(data: bytes, forward: Automaton, start: int, last: int) -> int | None:
+    """Where the first match within data[start : last + 1] has its first possible last byte."""
+    state = forward.start
+    for at in range(start, last + 1):
+        state = forward.rows[state][data[at]]
+        if state >= forward.quiet:
+            return at
+    return None
+
+
 def _begin(data: bytes, reverse: Automaton, last: int, stop: int) -> int | None:
     """The leftmost start from `stop` on of a match whose last byte is `last`."""
     state, start = reverse.start, None
