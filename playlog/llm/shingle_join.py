@@ -7,7 +7,7 @@ prefix join:
 1. Each document keeps only the lowest-hashed part of its set, at least one
    shingle more than it may have alone in any link.  A document whose part holds
    too many shingles that no other document has cannot link and leaves here.
-2. The shingles of the rest are ordered rarest first.  Linked documents share a
+2. All shingles of the rest are ordered rarest first.  Linked documents share a
    shingle among the first tenth of that order, their prefixes.
 3. Documents with the same set are one from the start.  Those with the same size
    and prefix form a group, and groups are compared instead of documents.
@@ -22,8 +22,6 @@ hash choices affect the cost but not the result.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +35,10 @@ from playlog.llm.text_arrays import WORDS, list_array, mix, span_hashes, text_ch
 
 SHINGLE_WORDS = 3
 
-# Hash bounds of the levels that order shingles before their frequency does.
+# Size and two checksums of a set's hashes: equal sets have equal keys.
+SET_KEY = ["n_shingles", "sum_a", "sum_b"]
+
+# Hash bounds up to which a document keeps its shingles: the first that leaves enough of them.
 LEVELS = tuple(int(share * 2**63) for share in (0.18, 0.36, 0.7, 1.0))
 
 _SKETCH = (
@@ -95,6 +96,13 @@ def _sketch(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, names=["n_shingles", "sum_a", "sum_b", "lowest"])
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _whole_set(texts: pa.Array) -> pa.Array:
+    sets = [own for _, bounds, data in text_chunks(texts) for own in _word_sets(data, bounds)]
+    flat = np.concatenate(sets).view(np.int64) if sets else np.empty(0, np.int64)
+    return list_array(pa.array(flat), np.array([len(own) for own in sets], np.int64))
+
+
 @F.arrow_udf(T.BooleanType())
 def _linked(left: pa.Array, right: pa.Array) -> pa.Array:
     """Whether the whole sets of two texts reach a Jaccard similarity of 0.9."""
@@ -119,16 +127,15 @@ def shingle_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     sketches = stored(
         docs.select(F.col(doc_id).alias("id"), _sketch(F.col(text)).alias("s")).select("id", "s.*"), "shingle-sketches"
     )
-    set_key = ["n_shingles", "sum_a", "sum_b"]
     classes = (
-        sketches.where("n_shingles > 0 AND id IS NOT NULL").groupBy(*set_key).agg(F.min("id").alias("first_id"))
+        sketches.where("n_shingles > 0 AND id IS NOT NULL").groupBy(*SET_KEY).agg(F.min("id").alias("first_id"))
     )
     links = _links(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), sketches, classes)
     components = connected_components(links)
     named = classes.join(components.withColumnRenamed("node", "first_id"), "first_id", "left").select(
-        *set_key, F.coalesce("component", "first_id").alias("component")
+        *SET_KEY, F.coalesce("component", "first_id").alias("component")
     )
-    return sketches.join(named, set_key, "left").select(
+    return sketches.join(named, SET_KEY, "left").select(
         F.col("id").alias("doc_id"),
         "n_shingles",
         F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"),
@@ -208,26 +215,27 @@ def _prefixes(docs: DataFrame, sketches: DataFrame, classes: DataFrame) -> tuple
     possible = (
         sizes.join(shared, "id")
         .where("kept - shared <= n_shingles DIV 10")
-        .join(classes.groupBy("first_id").agg(F.min_by(F.struct("n_shingles", "sum_a", "sum_b"), "sum_a").alias("s")).select("s.*", F.col("first_id").alias("id")), ["id", "n_shingles", "sum_a", "sum_b"], "left_semi")
+        .join(classes.withColumnRenamed("first_id", "id"), ["id", *SET_KEY], "left_semi")
         .select("id")
         .distinct()
     )
     possible = stored(possible, "link-candidates")
-    lists = stored(
-        keep_ids(kept, possible, "id").groupBy("id").agg(F.min_by(F.struct("n_shingles", "lowest"), "sum_a").alias("s")).select("id", "s.*"),
-        "candidate-shingles",
+    texts = stored(
+        keep_ids(docs, possible, "id").groupBy("id").agg(F.min("text").alias("text")), "candidate-texts"
+    )
+    # The few that are left are ordered by all their shingles, which tells them apart best.
+    rows = texts.select("id", _whole_set("text").alias("own")).select(
+        "id", F.size("own").cast("bigint").alias("n_shingles"), F.explode("own").alias("shingle")
     )
-    rows = lists.select("id", "n_shingles", F.explode("lowest").alias("shingle"))
+    rows = stored(rows, "candidate-shingles")
     rows = rows.join(rows.groupBy("shingle").agg(F.count("*").alias("frequency")), "shingle")
-    level = reduce(lambda rest, k: F.when(F.col("shingle") < LEVELS[k], k).otherwise(rest), (2, 1, 0), F.lit(3))
-    rarest_first = Window.partitionBy("id").orderBy(level, "frequency", "shingle")
+    rarest_first = Window.partitionBy("id").orderBy("frequency", "shingle")
     prefixes = (
         rows.withColumn("place", F.row_number().over(rarest_first) - 1)
         .where("place <= n_shingles DIV 10 AND frequency > 1")
         .select("id", "n_shingles", "shingle", "place")
     )
-    texts = keep_ids(docs, possible, "id").groupBy("id").agg(F.min("text").alias("text"))
-    return stored(prefixes, "shingle-prefixes"), stored(texts, "candidate-texts")
+    return stored(prefixes, "shingle-prefixes"), texts
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
