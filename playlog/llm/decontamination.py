@@ -22,6 +22,10 @@ SPAN = max(len(mask) for mask in MASKS)
 MIN_EQUAL_WORDS = 13
 MISMATCH_COST = 4
 
+# Items are seeded at every place and documents at every third one.  The shortest overlap
+# that counts still holds such a place.
+DOCUMENT_STEP = MIN_EQUAL_WORDS - SPAN
+
 # Seeds of the benchmark are sent to every executor up to this many: 60 bytes each with their words' share.
 BROADCAST_SEEDS = 500_000
 BROADCAST_BYTES = 32 << 20
@@ -34,8 +38,8 @@ def _words(text: Column) -> Column:
     )
 
 
-def _seeds(words: Column) -> Column:
-    """For each place the hashes under all masks; the last places, which no mask fits in, have none."""
+def _seeds(words: Column, step: int) -> Column:
+    """The hashes under all masks at every `step`-th place; places where some mask doesn't fit have none."""
 
     def at_place(start: Column) -> Column:
         return F.array(
@@ -45,14 +49,14 @@ def _seeds(words: Column) -> Column:
             )
         )
 
-    places = F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN))
-    return F.transform(places, at_place)
+    places = F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN, F.lit(step)))
+    return F.transform(places, lambda start: F.struct(start.alias("place"), at_place(start).alias("hashes")))
 
 
-def _exploded(df: DataFrame, place: str) -> DataFrame:
+def _exploded(df: DataFrame, place: str, step: int = 1) -> DataFrame:
     keep = [F.col(c) for c in df.columns]
-    return df.select(*keep, F.posexplode(_seeds(F.col("words"))).alias(place, "seeds")).select(
-        *keep, place, F.explode("seeds").alias("seed")
+    return df.select(*keep, F.explode(_seeds(F.col("words"), step)).alias("at")).select(
+        *keep, F.col("at.place").alias(place), F.explode("at.hashes").alias("seed")
     )
 
 
@@ -124,7 +128,7 @@ def benchmark_overlaps(
     n, size = item_seeds.agg(F.count("*"), F.coalesce(F.sum(F.size("item_words") * 4 + 40), F.lit(0))).first()
     if n <= BROADCAST_SEEDS and size <= BROADCAST_BYTES:
         item_seeds = F.broadcast(item_seeds)
-    places = _exploded(docs.select(F.col(doc_id).alias("doc_id"), _words(F.col(text)).alias("words")), "place")
+    places = _exploded(docs.select(F.col(doc_id).alias("doc_id"), _words(F.col(text)).alias("words")), "place", DOCUMENT_STEP)
     hits = places.join(item_seeds, "seed")
     best = F.max(F.struct("o.equal_words", "o.words", (-F.col("o.first_word")).alias("place"))).alias("o")
     return (
