@@ -33,8 +33,8 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 # One character for each byte: U+0100 on, where no character is white space or combines with others.
 _CHARS = "".join(chr(0x100 + b) for b in range(256))
 
-# Encoded parts that a Python worker remembers; beyond that it starts anew.
-_REMEMBERED = 300_000
+# Encoded parts that a Python worker remembers: the first ones, among which are the frequent ones.
+_REMEMBERED = 400_000
 
 
 def _varint(n: int) -> bytes:
@@ -87,7 +87,7 @@ class _Parts(dict):
         ids = self.whole.get(raw)  # a part that is a token needs no merges
         if ids is None:
             ids = np.array(self.encoder.encode(codecs.charmap_decode(raw, "strict", _CHARS)[0]), np.int32).tobytes()
-        if len(part) <= 40:
+        if len(part) <= 40 and len(self) < _REMEMBERED:
             self[part] = ids
         return ids
 
@@ -106,8 +106,6 @@ def encode(text: Column, vocabulary: list[bytes]) -> Column:
         parts, split = _parts(_unpacked(packed)), regex.compile(SPLIT).findall
         found = []
         for text in texts:
-            if len(parts) > _REMEMBERED:
-                parts.clear()
             found.append(b"".join(map(parts.__getitem__, split(text.as_py() or ""))))
         flat = np.frombuffer(b"".join(found), np.int32)
         return list_array(pa.array(flat), np.array([len(x) // 4 for x in found], np.int64))
