@@ -1,5 +1,3 @@
-import datetime
-import math
 import os
 import sys
 import tempfile
@@ -9,10 +7,10 @@ import pytest
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
+# Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
-
-def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+from row_checks import data_dir, duck_for
 
 
 @pytest.fixture(scope="session")
@@ -44,61 +42,3 @@ def sf01():
 @pytest.fixture(scope="session")
 def duck(sf01):
     return duck_for(sf01)
-
-
-def duck_for(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for f in sorted(os.listdir(folder)):
-        if f.endswith(".parquet"):
-            name = f[: -len(".parquet")]
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, datetime.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
-    if isinstance(v, datetime.date):
-        return v.isoformat()
-    return v
-
-
-def _key(row):
-    return tuple((x is None, "" if x is None else str(x)) for x in row)
-
-
-def rows_of_spark(df):
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
-
-
-def rows_of_duck(con, sql):
-    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
-
-
-def assert_same_rows(df, con, sql, columns=None):
-    """The Spark result and the DuckDB statement give the same multiset of rows."""
-    if columns is not None:
-        assert df.columns == list(columns), df.columns
-    got = rows_of_spark(df)
-    want = rows_of_duck(con, sql)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert len(g) == len(w)
-        for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, (float, int)):
-                assert abs(a - b) <= 1e-6 * max(1.0, abs(b)), (g, w)
-            elif isinstance(b, float) and isinstance(a, int):
-                assert abs(a - b) <= 1e-6 * max(1.0, abs(b)), (g, w)
-            else:
-                assert a == b, (g, w)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from playlog.plans import gold, rollups, silver
 from playlog.specs import GOLD_COLUMNS, SPECS
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from playlog.functions.jsonlines import file_name, has_integer_ts, is_json_non_object, is_json_object, trimmed
 from playlog.plans import quality
 

@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck_for
+from row_checks import assert_same_rows, duck_for
 from playlog.operators.enrich import add_state_name, join_songs
 from playlog.operators.rollup import hourly_rollup, slice_rollup
 from playlog.plans import catalog, profiles, refresh, rollups, silver

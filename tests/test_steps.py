@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from playlog.functions.time import date_id, date_id_in_zone
 from playlog.operators.rollup import typed_dimensions
 from playlog.plans import steps
