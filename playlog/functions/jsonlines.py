@@ -38,6 +38,17 @@ def kind_of_file(name) -> Column:
     return expr
 
 
+# A string literal as JSON defines it: no raw control characters, and known escapes only.
+_STRING = r'"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+
+
+def _strictly_written(text: Column) -> Column:
+    """False for text that Spark's lenient parser takes though it is no JSON: other quotes, or several values."""
+    outside_strings = F.regexp_replace(text, _STRING, '""')
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return outside_strings.rlike(r"""^(?:[^"']|"")*+$""") & one_value
+
+
 def object_keys(text) -> Column:
     """Top-level field names when `text` is one JSON object, else NULL.
 
@@ -45,7 +56,7 @@ def object_keys(text) -> Column:
     makes the line invalid.
     """
     text = _col(text)
-    return F.when(text.endswith("}"), F.json_object_keys(text))
+    return F.when(text.endswith("}") & _strictly_written(text), F.json_object_keys(text))
 
 
 def is_json_object(text) -> Column:

@@ -73,7 +73,10 @@ def sample_plays_by_level(spark: SparkSession, root: str, seed: int = 42, fracti
     Every row is kept independently, so each level (NULL included) is sampled
     at the same rate; the same seed over the same files gives the same sample.
     """
-    return tables.listen_events(spark, root).sample(withReplacement=False, fraction=fraction, seed=seed)
+    plays = tables.listen_events(spark, root)
+    # A row's place in its file doesn't depend on how the scan is split into tasks.
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return plays.where(F.pmod(place, F.lit(1 << 30)) < fraction * (1 << 30))
 
 
 def _misra_gries_batches(k: int):

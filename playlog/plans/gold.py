@@ -69,7 +69,10 @@ def gold_listen(spark: SparkSession, root: str) -> DataFrame:
     gold_root = new_work_dir(spark, "gold-listen")
     bronze = bronze_from_table(tables.listen_events(spark, root), "listen")
     run_silver(spark, "listen", bronze, tables.state_codes(spark, root), silver_root)
-    run_gold(spark, silver_root, tables.songs(spark, root), gold_root, mode=APPEND)
+    catalog = tables.songs(spark, root)
+    days = [r["date_id"] for r in read_silver(spark, silver_root, "listen").select("date_id").distinct().collect()]
+    for day in sorted(d for d in days if d is not None):
+        run_gold(spark, silver_root, catalog, gold_root, date_ids=[day])
     return read_gold(spark, gold_root)
 
 

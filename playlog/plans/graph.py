@@ -71,8 +71,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, toler
                                   F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).first()
         ranks = new.drop("_old")
         if delta < tolerance:
-            break
-    return ranks.select("id", "rank")
+            return ranks.select("id", "rank")
+    raise RuntimeError(f"ranks still changed by {delta} after {max_rounds} rounds")
 
 
 def song_transition_rank(spark: SparkSession, root: str) -> DataFrame:

@@ -33,7 +33,8 @@ SESSION_BUCKETS = 64
 def fingerprint(df: DataFrame, columns=None) -> F.Column:
     """A content hash of whole rows: equal rows (NULLs included) give equal values."""
     cols = columns or df.columns
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    exact = [F.unix_micros(c).alias(c) if isinstance(df.schema[c].dataType, T.TimestampType) else F.col(c) for c in cols]
+    return F.sha2(F.to_json(F.struct(*exact)), 256)
 
 
 def _earlier_batches(spark: SparkSession, root: str, schema: T.StructType, days, batch_id: int) -> DataFrame:

@@ -119,3 +119,28 @@ def test_time_functions_agree_with_python_for_random_times(spark):
         landing_date("t").alias("d"), timestamp_millis_of("t").alias("ms"), F.col("t")).collect()
     for r, v in zip(stamps, values):
         assert r.ms == v and str(r.d) == (epoch + dt.timedelta(milliseconds=v)).date().isoformat()
+
+
+def test_only_strict_json_objects_count(spark):
+    """Compares with Python's parser; the damaged lines are made up."""
+    import json
+
+    from playlog.functions.jsonlines import is_json_object
+
+    lines = ['{"ts": 1}', '{"ts": 1}{"ts": 2}', '{"ts":1}}', "{'ts': 1}", '{"a": "x\ty"}', '{"a": "it\'s \\"q\\" \\u00e9"}', "[1]", "{}", '{\t"a": [1, {"b": null}]}', '{"a": 1', ""]
+
+    def strict(line):
+        try:
+            return isinstance(json.loads(line), dict)
+        except ValueError:
+            return False
+
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert {r.line: r.ok for r in df.select("line", is_json_object(df.line).alias("ok")).collect()} == {x: strict(x) for x in lines}
+
+
+def test_fingerprint_sees_microseconds(spark):
+    from playlog.streaming.stateful import fingerprint
+
+    df = spark.sql("SELECT timestamp'2026-03-02 00:00:00.000001' AS t UNION ALL SELECT timestamp'2026-03-02 00:00:00.000999'")
+    assert df.select(fingerprint(df)).distinct().count() == 2
