@@ -11,9 +11,9 @@ prefix join:
    shingle among the first tenth of that order, their prefixes.
 3. Documents with the same set are one from the start.  Those with the same size
    and prefix form a group, and groups are compared instead of documents.
-4. Each group is first compared with the most central document of the shingles it
-   holds, the one with the fewest rarer shingles.  That joins large families of
-   copies by one comparison a member.  Only groups that are still in different
+4. Each member of a group is first compared with the group's first document and
+   with the most central document of the shingles it holds, the one with the fewest
+   rarer shingles.  That joins large families of copies by two comparisons a member.  Only groups that are still in different
    components are then compared pair by pair, expanded to their members.
 
 Every comparison counts the whole sets of both texts, so the order of work and the
@@ -155,7 +155,8 @@ def _links(docs: DataFrame, sketches: DataFrame, classes: DataFrame) -> DataFram
     )
     heads = stored(prefixes.join(groups.where(F.col("id") == F.col("group")).select("id"), "id", "left_semi"), "group-prefixes")
 
-    # First round: every group against the most central group it shares a prefix shingle with.
+    # First round: every member against the most central group that its own shares a prefix shingle with.
+    # Members of a group can differ from each other by more than from the text they all come from.
     central = heads.groupBy("shingle").agg(
         F.min(F.struct("place", "id", "n_shingles")).alias("c"), F.count("*").alias("groups")
     )
@@ -163,8 +164,9 @@ def _links(docs: DataFrame, sketches: DataFrame, classes: DataFrame) -> DataFram
         heads.join(central.where("groups > 1"), "shingle")
         .where(F.col("id") != F.col("c.id"))
         .where(_may_link("n_shingles", "place", "c.n_shingles", "c.place"))
-        .groupBy("id")
+        .groupBy(F.col("id").alias("group"))
         .agg(F.min(F.struct("c.place", "c.id")).alias("c"))
+        .join(groups, "group")
         .select(F.col("id").alias("src"), F.col("c.id").alias("dst"))
     )
     own_head = groups.where(F.col("id") != F.col("group")).select(F.col("id").alias("src"), F.col("group").alias("dst"))
