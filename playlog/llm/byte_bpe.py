@@ -12,6 +12,7 @@ import base64
 import codecs
 import functools
 import os
+import re
 import struct
 
 import numpy as np
@@ -28,6 +29,9 @@ from playlog.llm.text_arrays import list_array
 # How texts are split before the merges of these vocabularies apply.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The same for ASCII texts, spelled for Python's own `re`, which is faster.
+ASCII_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
+
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # One character for each byte: U+0100 on, where no character is white space or combines with others.
@@ -92,6 +96,11 @@ class _Parts(dict):
         return ids
 
 
+def split(text: str) -> list[str]:
+    """The parts of a text that are encoded separately; together they are the text."""
+    return re.findall(ASCII_SPLIT, text) if text.isascii() else regex.findall(SPLIT, text)
+
+
 @functools.lru_cache(maxsize=2)
 def _parts(vocabulary: tuple[bytes, ...]) -> _Parts:
     return _Parts(vocabulary)
@@ -103,10 +112,8 @@ def encode(text: Column, vocabulary: list[bytes]) -> Column:
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
-        parts, split = _parts(_unpacked(packed)), regex.compile(SPLIT).findall
-        found = []
-        for text in texts:
-            found.append(b"".join(map(parts.__getitem__, split(text.as_py() or ""))))
+        parts = _parts(_unpacked(packed))
+        found = [b"".join(map(parts.__getitem__, split(text.as_py() or ""))) for text in texts]
         flat = np.frombuffer(b"".join(found), np.int32)
         return list_array(pa.array(flat), np.array([len(x) // 4 for x in found], np.int64))
 
