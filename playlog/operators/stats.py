@@ -61,9 +61,12 @@ def exact_median(values: DataFrame, group_cols, value_col: str, out_col: str = "
     inside = tagged.where((F.col(value_col) >= F.col("_lo")) & (F.col(value_col) <= F.col("_hi")))
     inside = inside.join(below, [F.col(b).eqNullSafe(F.col(f"_c{b}")) for b in bkeys], "left").select(
         *bkeys, value_col, "_n", F.coalesce("_below", F.lit(0)).alias("_below"))
+    # Equal values are counted before they are ranked, so ties never meet in one task.
+    counted = inside.groupBy(*bkeys, value_col, "_n", "_below").agg(F.count(F.lit(1)).alias("_equal"))
     w = Window.partitionBy(*bkeys).orderBy(value_col)
-    ranked = inside.withColumn("_r", F.row_number().over(w) - 1 + F.col("_below"))
+    ranked = counted.withColumn("_end", F.sum("_equal").over(w) + F.col("_below"))
     lo_rank = F.floor((F.col("_n") - 1) / 2)
     hi_rank = F.floor(F.col("_n") / 2)
-    mid = ranked.where((F.col("_r") == lo_rank) | (F.col("_r") == hi_rank))
+    holds = lambda rank: (F.col("_end") - F.col("_equal") <= rank) & (rank < F.col("_end"))
+    mid = ranked.where(holds(lo_rank) | holds(hi_rank))
     return mid.groupBy(*[F.col(b).alias(k) for b, k in zip(bkeys, keys)]).agg(F.avg(value_col).alias(out_col))

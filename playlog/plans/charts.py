@@ -216,11 +216,12 @@ def song_skip_rate_daily(spark: SparkSession, root: str) -> DataFrame:
 
     A play is skipped when the next play of the same session starts before
     the song's duration has elapsed.  The window is keyed by session, a group
-    bounded by one sitting.
+    bounded by one sitting; plays without a session have no next play and are
+    spread by their time.
     """
     plays = tables.listen_events(spark, root).where(
         F.col("artist").isNotNull() & F.col("song").isNotNull() & F.col("ts").isNotNull()).dropDuplicates()
-    w = Window.partitionBy("sessionId").orderBy(
+    w = Window.partitionBy("sessionId", F.when(F.col("sessionId").isNull(), F.col("ts"))).orderBy(
         *[F.col(c).asc_nulls_last() for c in ("ts", "itemInSession", "artist", "song", "duration")])
     nxt = F.lead("ts").over(w)
     marked = plays.select("artist", "song", "ts", "duration",
