@@ -84,9 +84,6 @@ def song_transition_rank(spark: SparkSession, root: str) -> DataFrame:
     return nodes.join(ranks, "id").select("artist", "song", "rank")
 
 
-COMMUNITY_ROUNDS = 10
-
-
 def listening_graph(plays: DataFrame) -> DataFrame:
     """Weighted user-song edges: log plays times the song's inverse listener frequency.
 
@@ -102,7 +99,7 @@ def listening_graph(plays: DataFrame) -> DataFrame:
         .where(F.col("w") > 0)
 
 
-def label_propagation(edges: DataFrame, rounds: int = COMMUNITY_ROUNDS) -> DataFrame:
+def label_propagation(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Communities by label propagation over the user-song bipartite graph.
 
     Each round, every song takes the label with the largest total vote among
@@ -112,12 +109,13 @@ def label_propagation(edges: DataFrame, rounds: int = COMMUNITY_ROUNDS) -> DataF
     among their songs (ties go to the smallest label).  Rounds
     are grouped aggregations keyed by (song, label) and (user, label), so a
     song with millions of listeners is combined before the shuffle; user
-    pairs are never formed.  Stops when no user changes label.
+    pairs are never formed.  Stops when no user changes label, and raises if
+    labels still change after `max_rounds`.
     """
     totals = edges.groupBy("userId").agg(F.sum("w").alias("_t"))
     edges = cut_lineage(edges.join(totals, "userId").withColumn("v", F.col("w") / F.col("_t")).drop("_t"))
     labels = cut_lineage(edges.select("userId").distinct().withColumn("label", F.col("userId")))
-    for _ in range(rounds):
+    for _ in range(max_rounds):
         song_votes = (edges.join(labels, "userId").groupBy("song_key", "label").agg(F.sum("v").alias("s")))
         song_label = song_votes.groupBy("song_key").agg(
             F.max_by("label", F.struct("s", -F.col("label"))).alias("label"))
@@ -128,8 +126,8 @@ def label_propagation(edges: DataFrame, rounds: int = COMMUNITY_ROUNDS) -> DataF
             .where(F.col("label") != F.col("_old")).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"labels still changed after {max_rounds} rounds")
 
 
 def listener_communities(spark: SparkSession, root: str) -> DataFrame:
