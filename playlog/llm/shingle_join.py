@@ -13,10 +13,13 @@ prefix join:
    and prefix form a group, and groups are compared instead of documents.
 4. Each member of a group is first compared with the group's first document and
    with the most central document of the shingles it holds, the one with the fewest
-   rarer shingles.  That joins large families of copies by two comparisons a member.  Only groups that are still in different
-   components are then compared pair by pair, expanded to their members.
+   rarer shingles.  That joins large families of copies by two comparisons a member.
+5. Only groups that are still in different components are then compared pair by
+   pair, expanded to their members.  Two members that were compared with the same
+   central document are told apart by the shingles in which each differs from it;
+   the others by their texts.
 
-Every comparison counts the whole sets of both texts, so the order of work and the
+Every comparison counts whole sets, so the order of work and the
 hash choices affect the cost but not the result.
 """
 
@@ -24,7 +27,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -114,6 +117,20 @@ def _linked(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _difference(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The shingles that only one of two texts has."""
+    sets = [[s for _, bounds, data in text_chunks(side) for s in _word_sets(data, bounds)] for side in (left, right)]
+    found = [np.setxor1d(a, b, assume_unique=True) for a, b in zip(*sets)]
+    flat = np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
+    return list_array(pa.array(flat), np.array([len(own) for own in found], np.int64))
+
+
+def _near(different: Column, sizes: Column) -> Column:
+    """The Jaccard bound of 0.9 in terms of the shingles that only one set has and the sum of both sets' sizes."""
+    return 19 * different <= sizes
+
+
 def shingle_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """`doc_id`, `n_shingles` and `component_id` for every row of `docs`.
 
@@ -150,7 +167,7 @@ def _links(docs: DataFrame, sketches: DataFrame, classes: DataFrame) -> DataFram
         .agg(F.sort_array(F.collect_list(F.struct("place", "shingle"))).alias("prefix"))
         .select("id", "n_shingles", F.xxhash64("prefix").alias("a"), F.xxhash64(F.lit(1), "prefix").alias("b"))
         .withColumn("group", F.min("id").over(Window.partitionBy("n_shingles", "a", "b")))
-        .select("id", "group"),
+        .select("id", "group", "n_shingles"),
         "shingle-groups",
     )
     heads = stored(prefixes.join(groups.where(F.col("id") == F.col("group")).select("id"), "id", "left_semi"), "group-prefixes")
@@ -165,16 +182,22 @@ def _links(docs: DataFrame, sketches: DataFrame, classes: DataFrame) -> DataFram
         .where(F.col("id") != F.col("c.id"))
         .where(_may_link("n_shingles", "place", "c.n_shingles", "c.place"))
         .groupBy(F.col("id").alias("group"))
-        .agg(F.min(F.struct("c.place", "c.id")).alias("c"))
+        .agg(F.min(F.struct("c.place", "c.id", "c.n_shingles")).alias("c"))
         .join(groups, "group")
-        .select(F.col("id").alias("src"), F.col("c.id").alias("dst"))
+        .select(F.col("id").alias("src"), F.col("c.id").alias("dst"), (F.col("n_shingles") + F.col("c.n_shingles")).alias("sizes"))
     )
+    compared = stored(
+        _with_texts(nearest, texts).select("src", "dst", "sizes", _difference("left", "right").alias("change")), "central-pairs"
+    )
+    near = compared.where(_near(F.size("change"), F.col("sizes"))).select("src", "dst")
     own_head = groups.where(F.col("id") != F.col("group")).select(F.col("id").alias("src"), F.col("group").alias("dst"))
-    found = stored(_verified(nearest.unionByName(own_head), texts), "central-links")
+    found = near.unionByName(stored(_verified(own_head, texts), "head-links"))
 
     # Second round: what is still apart, group pair by group pair and then member by member.
-    members = groups.join(connected_components(found).withColumnRenamed("node", "id"), "id", "left").select(
-        "id", "group", F.coalesce("component", "id").alias("component")
+    members = (
+        groups.join(connected_components(found).withColumnRenamed("node", "id"), "id", "left")
+        .join(compared.select(F.col("src").alias("id"), F.col("dst").alias("centre"), "change"), "id", "left")
+        .withColumn("component", F.coalesce("component", "id"))
     )
     members = stored(members, "group-members")
     spread = members.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -196,11 +219,25 @@ def _links(docs: DataFrame, sketches: DataFrame, classes: DataFrame) -> DataFram
         .join(side("left"), "left_group")
         .join(side("right"), "right_group")
         .where("left_component != right_component AND (left_group != right_group OR left_id < right_id)")
+        .where(_may_be_near())
         .select(F.col("left_id").alias("src"), F.col("right_id").alias("dst"))
     )
     return found.unionByName(stored(_verified(expanded, texts), "member-links"))
 
 
+def _may_be_near() -> Column:
+    """False where the changes of two members from the same central document show that they don't link.
+
+    What only one of two sets has is what only one of their changes has.
+    """
+    left, right = F.col("left_change"), F.col("right_change")
+    different = F.size(left) + F.size(right) - 2 * F.size(F.array_intersect(left, right))
+    sizes = F.col("left_n_shingles") + F.col("right_n_shingles")
+    # Their lengths alone settle most pairs, without a look at the shingles.
+    near = _near(F.abs(F.size(left) - F.size(right)), sizes) & _near(different, sizes)
+    return F.when(F.col("left_centre") == F.col("right_centre"), near).otherwise(True)
+
+
 def _may_link(size_a: str, place_a: str, size_b: str, place_b: str):
     """False where sizes or the shingles before a first common one already rule a link out."""
     a, b, i, j = (F.col(c) for c in (size_a, size_b, place_a, place_b))
@@ -240,14 +277,16 @@ def _prefixes(docs: DataFrame, sketches: DataFrame, classes: DataFrame) -> tuple
     return stored(prefixes, "shingle-prefixes"), texts
 
 
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of `pairs` (src, dst, ...) with both texts as `left` and `right`."""
+    return pairs.join(texts.select(F.col("id").alias("src"), F.col("text").alias("left")), "src").join(
+        texts.select(F.col("id").alias("dst"), F.col("text").alias("right")), "dst"
+    )
+
+
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (src, dst) that link."""
-    return (
-        pairs.join(texts.select(F.col("id").alias("src"), F.col("text").alias("left")), "src")
-        .join(texts.select(F.col("id").alias("dst"), F.col("text").alias("right")), "dst")
-        .where(_linked("left", "right"))
-        .select("src", "dst")
-    )
+    return _with_texts(pairs, texts).where(_linked("left", "right")).select("src", "dst")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

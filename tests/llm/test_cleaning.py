@@ -91,7 +91,7 @@ def test_components_equal_brute_force(spark):
         base = words(100 + family, 90)
         for k in range(25):  # chains of edits, so that some documents meet only through others
             copy = base[:]
-            for _ in range(r.randint(0, 3)):
+            for _ in range(r.randint(0, 3) if k < 20 else r.randint(4, 12)):  # the last ones are further off
                 copy[r.randrange(90)] = r.choice(WORDS)
             rows.append((1000 * (family + 1) + k, " ".join(copy).upper() if k % 7 == 0 else "\n".join(copy)))
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.shingle_components(table(spark, rows)).collect()}
