@@ -15,7 +15,7 @@ from playlog.functions.sqltext import GOLD_LISTEN
 from playlog.operators.enrich import join_songs
 from playlog.plans.silver import read_silver, read_silver_days, run_silver, silver_from_warehouse
 from playlog.session import new_work_dir
-from playlog.sinks.lake import APPEND, REPLACE, read_partitioned, read_partitions, write_partitioned
+from playlog.sinks.lake import REPLACE, list_dirs, partition_dir, read_partitioned, read_partitions, write_partitioned
 from playlog.sources import tables
 from playlog.sources.bronze import bronze_from_table
 from playlog.specs import CATALOG_SCHEMA, GOLD_COLUMNS, LISTEN
@@ -41,14 +41,17 @@ def run_gold(spark: SparkSession, silver_root: str, catalog: DataFrame, gold_roo
     """Rebuild gold for the given event days (all when None) from stored silver.
 
     The day filter is on the silver partition column, so only those days'
-    folders are read.  In ``replace`` mode each written day replaces the stored
-    one; a day whose plays all vanish in the join writes nothing.
+    folders are read.  In ``replace`` mode each day replaces the stored one, also
+    when none of its plays is left after the join.
     """
     if date_ids is None:
         silver = read_silver(spark, silver_root, "listen")
+        stored = list_dirs(spark, gold_root)
     else:
         silver = read_silver_days(spark, silver_root, "listen", date_ids)
-    return write_partitioned(gold_frame(silver, catalog), gold_root, ["date_id"], mode=mode)
+        stored = [partition_dir("date_id", d) for d in date_ids]
+    replaces = stored if mode == REPLACE else []
+    return write_partitioned(gold_frame(silver, catalog), gold_root, ["date_id"], mode=mode, replaces=replaces)
 
 
 def read_gold(spark: SparkSession, root: str, date_ids=None) -> DataFrame:

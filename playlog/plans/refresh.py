@@ -24,9 +24,9 @@ from playlog.functions.time import date_id
 from playlog.operators.rollup import hourly_rollup
 from playlog.plans.gold import read_gold, run_gold
 from playlog.plans.rollups import read_rollup, write_rollup
-from playlog.plans.silver import read_silver, read_silver_days, run_silver
+from playlog.plans.silver import landed_folders, read_silver, read_silver_days, run_silver
 from playlog.session import new_work_dir
-from playlog.sinks.lake import APPEND, REPLACE, read_partitioned, write_partitioned
+from playlog.sinks.lake import APPEND, NULL_PARTITION, REPLACE, partition_dir, read_partitioned, write_partitioned
 from playlog.sources import tables
 from playlog.sources.bronze import bronze_from_table
 from playlog.specs import KIND_TO_TABLE, KINDS, SPECS, spec_for
@@ -74,15 +74,19 @@ def refresh(spark: SparkSession, lake: Lake, bronze_by_kind: dict, codes: DataFr
     """Take the given landing days through silver, gold and the rollups.
 
     `bronze_by_kind` maps each kind to its bronze rows (with ``landing_date``).
-    Returns the event days rebuilt per kind.
+    Returns the event days rebuilt per kind.  They include days that an earlier run
+    of the same landing days had rows for, so a rerun leaves nothing stale behind.
     """
     days = [str(d) for d in landing_dates]
     batches = {k: bronze_by_kind[k].where(F.col("landing_date").isin(days)) for k in KINDS}
     present = touched_days(batches)
-    rebuilt = {k: present.get(k, []) for k in KINDS}
+    stored = {k: landed_folders(spark, lake.silver(k), days) for k in KINDS}
+    before = {k: {f.split("/")[0].removeprefix("date_id=") for f in stored[k]} - {NULL_PARTITION} for k in KINDS}
+    rebuilt = {k: sorted(before[k].union(present.get(k, []))) for k in KINDS}
 
     def silver_step(kind):
-        run_silver(spark, kind, batches[kind], codes, lake.silver(kind), mode=REPLACE, skip_empty=False)
+        run_silver(spark, kind, bronze_by_kind[kind], codes, lake.silver(kind), landing_dates=days, mode=REPLACE,
+                   skip_empty=kind not in present)
 
     def rollup_step(kind):
         if kind == "listen":
@@ -90,12 +94,13 @@ def refresh(spark: SparkSession, lake: Lake, bronze_by_kind: dict, codes: DataFr
             source = read_gold(spark, lake.gold(), rebuilt[kind])
         else:
             source = read_silver_days(spark, lake.silver(kind), kind, rebuilt[kind])
-        # Silver days that were just written are never empty; gold days can be.
+        # Silver days that were just written are never empty; gold days and rerun ones can be.
         write_rollup(hourly_rollup(source, SPECS[kind]), lake.rollup(kind), mode=REPLACE,
-                     skip_empty=(kind == "listen"))
+                     skip_empty=(kind == "listen" or not present.get(kind)),
+                     replaces=[partition_dir("day", d) for d in rebuilt[kind]])
 
     # The four kinds are independent branches: their jobs run side by side.
-    run_concurrently(silver_step, list(present))
+    run_concurrently(silver_step, [k for k in KINDS if k in present or stored[k]])
     run_concurrently(rollup_step, [k for k in KINDS if rebuilt[k]])
     return rebuilt
 

@@ -39,9 +39,9 @@ def rollup_schema(kind: str, with_day: bool = True) -> T.StructType:
     return T.StructType(fields)
 
 
-def write_rollup(rollup: DataFrame, root: str, mode: str = APPEND, skip_empty: bool = True) -> bool:
+def write_rollup(rollup: DataFrame, root: str, mode: str = APPEND, skip_empty: bool = True, replaces=()) -> bool:
     """Store rollup rows by the UTC day of their hour."""
-    return write_partitioned(with_storage_day(rollup), root, ["day"], mode=mode, skip_empty=skip_empty)
+    return write_partitioned(with_storage_day(rollup), root, ["day"], mode=mode, skip_empty=skip_empty, replaces=replaces)
 
 
 def read_rollup(spark: SparkSession, root: str, kind: str) -> DataFrame:

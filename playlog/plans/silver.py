@@ -7,8 +7,8 @@ deduplicates, so the output has exactly one row per bronze row.
 Storage.  ``append`` mode partitions by ``date_id`` and simply adds rows.
 ``replace`` (rerun-safe) mode partitions by ``date_id`` and then
 ``landing_date`` and uses dynamic partition overwrite: rerunning a landing day
-replaces only that landing day's folders, so late rows that landed on another
-day are never erased.  A backfill over many landing days is one Spark job.
+replaces all of that landing day's folders, also those of event days it no longer
+has, while late rows that landed on another day are never erased.  A backfill over many landing days is one Spark job.
 """
 
 from __future__ import annotations
@@ -20,7 +20,16 @@ from pyspark.sql import types as T
 from playlog.functions.sqltext import silver_sql
 from playlog.operators.enrich import add_date_id, add_state_name, drop_columns
 from playlog.session import new_work_dir
-from playlog.sinks.lake import APPEND, REPLACE, read_partitioned, read_partitions, write_partitioned
+from playlog.sinks.lake import (
+    APPEND,
+    REPLACE,
+    list_dirs,
+    partition_dir,
+    path_exists,
+    read_partitioned,
+    read_partitions,
+    write_partitioned,
+)
 from playlog.sources import tables
 from playlog.sources.bronze import bronze_from_table
 from playlog.specs import KIND_TO_TABLE, spec_for
@@ -46,11 +55,19 @@ def silver_schema(kind: str, with_landing_date: bool = True) -> T.StructType:
     return T.StructType(fields)
 
 
-def write_silver(df: DataFrame, root: str, mode: str = REPLACE, skip_empty: bool = True) -> bool:
+def landed_folders(spark: SparkSession, root: str, landing_dates) -> list[str]:
+    """The stored folders, relative to `root`, of rows that landed on the given days."""
+    landed = [partition_dir("landing_date", d) for d in landing_dates]
+    found = [f"{day}/{name}" for day in list_dirs(spark, root) for name in landed]
+    return [f for f in found if path_exists(spark, f"{root}/{f}")]
+
+
+def write_silver(df: DataFrame, root: str, mode: str = REPLACE, skip_empty: bool = True, replaces=()) -> bool:
     """Store silver rows; see the module notes for the two modes."""
     if mode == REPLACE:
         df = df.withColumn("landing_date", F.col("landing_date").cast("string"))
-        return write_partitioned(df, root, ["date_id", "landing_date"], mode=REPLACE, skip_empty=skip_empty)
+        return write_partitioned(df, root, ["date_id", "landing_date"], mode=REPLACE, skip_empty=skip_empty,
+                                 replaces=replaces)
     return write_partitioned(df.drop("landing_date"), root, ["date_id"], mode=APPEND, skip_empty=skip_empty)
 
 
@@ -69,11 +86,17 @@ def run_silver(spark: SparkSession, kind: str, bronze: DataFrame, codes: DataFra
     """Run the silver job for the given landing days (all of them when None).
 
     An empty landing day writes nothing; a caller that already knows the batch
-    has rows can pass ``skip_empty=False`` to save the check.
+    has rows can pass ``skip_empty=False`` to save the check.  In ``replace`` mode
+    nothing that an earlier run stored for these landing days stays visible.
     """
     if landing_dates is not None:
         bronze = bronze.where(F.col("landing_date").isin([str(d) for d in landing_dates]))
-    return write_silver(silver_frame(bronze, codes, kind), root, mode=mode, skip_empty=skip_empty)
+    replaces = []
+    if mode == REPLACE and path_exists(spark, root):
+        if landing_dates is None:
+            landing_dates = [r[0] for r in bronze.select(F.col("landing_date").cast("string")).distinct().collect()]
+        replaces = landed_folders(spark, root, landing_dates)
+    return write_silver(silver_frame(bronze, codes, kind), root, mode=mode, skip_empty=skip_empty, replaces=replaces)
 
 
 def silver_from_warehouse(spark: SparkSession, root: str, kind: str) -> DataFrame:

@@ -4,7 +4,9 @@ Two write modes:
 
 * ``append``: add the rows; running the same batch twice stores it twice.
 * ``replace``: dynamic partition overwrite; only the partitions present in the
-  batch are replaced, so rerunning a batch leaves the table unchanged.
+  batch are replaced, so rerunning a batch leaves the table unchanged.  A caller
+  that knows which stored partitions the batch stands for names them in
+  `replaces`; those that the batch has no rows for any more are hidden from readers.
 
 An empty batch writes nothing, not even a folder: an empty partitioned write
 would leave a folder without files, from which no reader can infer a schema.
@@ -20,9 +22,12 @@ from pyspark.sql import types as T
 APPEND = "append"
 REPLACE = "replace"
 
+# Folder value that Spark gives a NULL partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def write_partitioned(df: DataFrame, root: str, partition_cols, mode: str = APPEND,
-                      skip_empty: bool = True, rebalance: bool = True) -> bool:
+                      skip_empty: bool = True, rebalance: bool = True, replaces=()) -> bool:
     """Write `df` under `root` partitioned by `partition_cols`.
 
     Rows are rebalanced on the partition columns first so each output folder
@@ -32,8 +37,19 @@ def write_partitioned(df: DataFrame, root: str, partition_cols, mode: str = APPE
     """
     if mode not in (APPEND, REPLACE):
         raise ValueError(f"mode must be {APPEND!r} or {REPLACE!r}")
-    if skip_empty and df.isEmpty():
-        return False
+    spark = df.sparkSession
+    before = {d: file_names(spark, f"{root}/{d}") for d in replaces}
+    written = not (skip_empty and df.isEmpty())
+    if written:
+        _write(df, root, partition_cols, mode, rebalance)
+    for part_dir, names in before.items():
+        # The write gives every partition it replaces new files.
+        if names & file_names(spark, f"{root}/{part_dir}"):
+            hide_partition(spark, root, part_dir)
+    return written
+
+
+def _write(df: DataFrame, root: str, partition_cols, mode: str, rebalance: bool) -> None:
     out = df.hint("rebalance", *partition_cols) if rebalance and partition_cols else df
     writer = out.write.mode("append" if mode == APPEND else "overwrite")
     if mode == REPLACE:
@@ -41,7 +57,6 @@ def write_partitioned(df: DataFrame, root: str, partition_cols, mode: str = APPE
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(root)
-    return True
 
 
 def read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -94,6 +109,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(names)
 
 
+def file_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of the data files directly in `path`; none where it does not exist."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return set()
+    names = {st.getPath().getName() for st in fs.listStatus(p) if st.isFile()}
+    return {n for n in names if not n.startswith(("_", "."))}
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, p = _fs_path(spark, src)
     jvm = spark.sparkContext._jvm
@@ -107,6 +131,15 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def hide_partition(spark: SparkSession, root: str, part_dir: str) -> str:
+    """Rename ``root/part_dir`` so that readers skip it; its files stay for recovery."""
+    # Spark skips folders starting with "_" only when their name holds no "=".
+    flat = part_dir.replace("=", "-").replace("/", "-")
+    hidden = f"{root}/_replaced-{uuid.uuid4().hex[:8]}-{flat}"
+    rename(spark, f"{root}/{part_dir}", hidden)
+    return hidden
+
+
 def swap_partition(spark: SparkSession, root: str, part_dir: str, staged_dir: str) -> str | None:
     """Replace ``root/part_dir`` by a fully written ``staged_dir``.
 
@@ -118,19 +151,15 @@ def swap_partition(spark: SparkSession, root: str, part_dir: str, staged_dir: st
     table's owner to remove.
     """
     target = f"{root}/{part_dir}"
-    # Spark skips folders starting with "_" only when their name holds no "=".
-    hidden = f"{root}/_replaced-{uuid.uuid4().hex[:8]}-{part_dir.replace('=', '-')}"
-    had_old = path_exists(spark, target)
-    if had_old:
-        rename(spark, target, hidden)
+    hidden = hide_partition(spark, root, part_dir) if path_exists(spark, target) else None
     rename(spark, staged_dir, target)
-    return hidden if had_old else None
+    return hidden
 
 
 def partition_dir(col: str, value) -> str:
     """Hive-style folder name of one partition value (NULL as the default partition)."""
     if value is None:
-        return f"{col}=__HIVE_DEFAULT_PARTITION__"
+        return f"{col}={NULL_PARTITION}"
     return f"{col}={value}"
 
 

@@ -90,6 +90,38 @@ def test_silver_rerun_replaces_only_its_landing_day(spark):
     assert len(rows) == 2 and {r.date_id for r in rows} == {day1}
 
 
+def test_silver_rerun_drops_event_days_that_its_batch_no_longer_has(spark):
+    root = os.path.join(fresh("silver-corrected"), "auth")
+    day1, day2 = str(at(T0).date()), str(at(T0 + DAY).date())
+    other = (T0 + 9, "TX", "free", True, T0 + DAY + 10)  # same event day, landed a day later
+    first = auth_bronze(spark, [(T0 + 5, "CA", "free", True, T0 + 10), (T0 - DAY, "CA", "free", True, T0 + 10), other])
+    silver.run_silver(spark, "auth", first, codes(spark), root)
+    corrected = auth_bronze(spark, [(T0 + 5, "CA", "free", True, T0 + 10)])
+    silver.run_silver(spark, "auth", corrected, codes(spark), root)
+    stored = lambda: sorted((r.ts, r.landing_date) for r in silver.read_silver(spark, root, "auth").collect())
+    assert stored() == [(T0 + 5, day1), (T0 + 9, day2)]
+    silver.run_silver(spark, "auth", corrected.limit(0), codes(spark), root, landing_dates=[day1])
+    assert stored() == [(T0 + 9, day2)]
+
+
+def test_refresh_rerun_leaves_no_stale_gold_or_rollup(spark):
+    lake = refresh.Lake(fresh("lake-stale"))
+    day = str(at(T0).date())
+    schemas = {k: SPECS[k].schema.add("arrived_at", "timestamp").add("landing_date", "date") for k in SPECS}
+    bronze = {k: spark.createDataFrame([], s) for k, s in schemas.items()}
+    play = {"ts": T0 + 5, "artist": "A", "song": "S", "arrived_at": at(T0 + 9), "landing_date": at(T0).date()}
+    plays = dict(bronze, listen=spark.createDataFrame([play], schemas["listen"]))
+    songs = spark.createDataFrame([{"artist_name": "A", "title": "S"}], CATALOG_SCHEMA)
+    summary = lambda: [tuple(r) for r in refresh.refresh_summary(spark, lake).collect()]
+    refresh.refresh(spark, lake, plays, codes(spark), songs, [day])
+    assert summary() == [("listen", day, 1, 1, 1)]
+    refresh.refresh(spark, lake, plays, codes(spark), songs.limit(0), [day])  # the song left the catalog
+    assert summary() == [("listen", day, 1, 0, 0)]
+    refresh.refresh(spark, lake, plays, codes(spark), songs, [day])
+    refresh.refresh(spark, lake, bronze, codes(spark), songs, [day])  # the landing day turned out empty
+    assert summary() == []
+
+
 def test_refresh_rerun_changes_nothing_and_late_row_raises_its_day(spark):
     lake = refresh.Lake(fresh("lake"))
     d1, d2 = str(at(T0).date()), str(at(T0 + DAY).date())
