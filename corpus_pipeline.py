@@ -29,8 +29,8 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return first_of_each_component(spark, docs)
+    """One document of each group of near copies: four fifths of all five-word shingles in common."""
+    return first_of_each_component(spark, docs, shingle_words=5, similarity=0.8)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

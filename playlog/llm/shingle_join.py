@@ -1,14 +1,15 @@
 """Documents that share nearly all their word shingles, joined exactly and grouped into components.
 
-A document's set holds its distinct three-word shingles.  Two documents link
-when their sets' Jaccard similarity is at least 0.9.  The join is a grouped
+A document's set holds its distinct shingles, runs of a few words.  Two documents
+link when their sets' Jaccard similarity reaches a bound.  The join is a grouped
 prefix join:
 
 1. Each document keeps only the lowest-hashed part of its set, at least one
    shingle more than it may have alone in any link.  A document whose part holds
    too many shingles that no other document has cannot link and leaves here.
 2. All shingles of the rest are ordered rarest first.  Linked documents share a
-   shingle among the first tenth of that order, their prefixes.
+   shingle among the first of that order, their prefixes: as many as a document may
+   have alone in a link, and one more.
 3. Documents with the same set are one from the start.  Those with the same size
    and prefix form a group, and groups are compared instead of documents.
 4. Each member of a group is first compared with the group's first document and
@@ -25,6 +26,9 @@ hash choices affect the cost but not the result.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,14 +40,9 @@ from playlog.llm.components import connected_components
 from playlog.llm.tables import keep_ids, read_table, stored
 from playlog.llm.text_arrays import WORDS, list_array, mix, span_hashes, text_chunks, tokens
 
-SHINGLE_WORDS = 3
-
 # Size and two checksums of a set's hashes: equal sets have equal keys.
 SET_KEY = ["n_shingles", "sum_a", "sum_b"]
 
-# Hash bounds up to which a document keeps its shingles: the first that leaves enough of them.
-LEVELS = tuple(int(share * 2**63) for share in (0.18, 0.36, 0.7, 1.0))
-
 _SKETCH = (
     T.StructType()
     .add("n_shingles", T.LongType())
@@ -53,19 +52,63 @@ _SKETCH = (
 )
 
 
-def _word_sets(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each row, below 2**63."""
+@dataclass(frozen=True)
+class LinkRule:
+    """Sets of shingles of `words` words link from a Jaccard similarity of `part` / `whole` on.
+
+    All bounds are in whole numbers, so none is off by a rounding error.  They take
+    numbers as well as columns.
+    """
+
+    words: int
+    part: int
+    whole: int
+
+    @classmethod
+    def of(cls, words: int, similarity: float) -> LinkRule:
+        share = Fraction(str(similarity))
+        if words < 1 or not 0 < share <= 1:
+            raise ValueError(f"no rule for shingles of {words} words and a similarity of {similarity}")
+        return cls(words, share.numerator, share.denominator)
+
+    def levels(self) -> np.ndarray:
+        """Hash bounds up to which a document keeps its shingles: the first that leaves enough of them."""
+        alone = 1 - self.part / self.whole
+        return np.array([int(min(1.0, times * alone) * 2**63) for times in (1.8, 3.6, 7)] + [2**63], np.uint64)
+
+    def may_lack(self, count, size):
+        """Whether a set that links to one of `size` shingles may lack `count` of them."""
+        return self.whole * count <= (self.whole - self.part) * size
+
+    def links(self, both, size_a, size_b):
+        """Whether sets with `both` common shingles link."""
+        return self.whole * both >= self.part * (size_a + size_b - both)
+
+    def near(self, different, sizes):
+        """The same in terms of the shingles that only one set has and the sum of both sets' sizes."""
+        return (self.whole + self.part) * different <= (self.whole - self.part) * sizes
+
+    def may_link(self, size_a: str, place_a: str, size_b: str, place_b: str) -> Column:
+        """False where sizes or the shingles before a first common one already rule a link out."""
+        a, b, i, j = (F.col(c) for c in (size_a, size_b, place_a, place_b))
+        return (self.whole * F.least(a, b) >= self.part * F.greatest(a, b)) & (
+            self.part * (i + j) <= (self.whole - self.part) * F.least(a - i, b - j)
+        )
+
+
+def _word_sets(data: np.ndarray, bounds: np.ndarray, length: int) -> list[np.ndarray]:
+    """The sorted distinct hashes of each row's shingles of `length` words, below 2**63."""
     starts, ends, rows = tokens(data, bounds, WORDS)
     words = span_hashes(data, starts, ends)
-    factors = [np.uint64(2 * k + 0x51ED270B7A4F3C01) for k in range(SHINGLE_WORDS)]
-    size = max(0, len(words) - SHINGLE_WORDS + 1)
+    factors = [np.uint64(2 * k + 0x51ED270B7A4F3C01) for k in range(length)]
+    size = max(0, len(words) - length + 1)
     shingles = mix(sum((words[k : k + size] * f for k, f in enumerate(factors)), np.zeros(size, np.uint64)))
     shingles >>= np.uint64(1)
     first = np.searchsorted(rows, np.arange(len(bounds)))
     sets = []
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-        if b - a >= SHINGLE_WORDS:
-            sets.append(np.unique(shingles[a : b - SHINGLE_WORDS + 1]))
+        if b - a >= length:
+            sets.append(np.unique(shingles[a : b - length + 1]))
         elif b > a:  # the whole short sequence is one shingle; its length keeps it apart from others
             whole = np.zeros(1, np.uint64) + np.uint64(b - a)
             for k in range(a, b):
@@ -76,64 +119,82 @@ def _word_sets(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     return sets
 
 
-@F.arrow_udf(_SKETCH)
-def _sketch(texts: pa.Array) -> pa.Array:
-    sizes, sums, others, kept, counts = [], [], [], [], []
-    for _, bounds, data in text_chunks(texts):
-        for own in _word_sets(data, bounds):
-            cuts = np.searchsorted(own, np.array(LEVELS, np.uint64))
-            alone = len(own) // 10
-            cut = next((int(c) for c in cuts if c > alone), len(own))
-            sizes.append(len(own))
-            sums.append(own.sum(dtype=np.uint64))
-            others.append(mix(own).sum(dtype=np.uint64))
-            kept.append(own[:cut])
-            counts.append(cut)
-    lowest = np.concatenate(kept).view(np.int64) if kept else np.empty(0, np.int64)
-    columns = [
-        pa.array(sizes, pa.int64()),
-        pa.array(np.array(sums, np.uint64).view(np.int64)),
-        pa.array(np.array(others, np.uint64).view(np.int64)),
-        list_array(pa.array(lowest), np.array(counts, np.int64)),
-    ]
-    return pa.StructArray.from_arrays(columns, names=["n_shingles", "sum_a", "sum_b", "lowest"])
-
-
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def _whole_set(texts: pa.Array) -> pa.Array:
-    sets = [own for _, bounds, data in text_chunks(texts) for own in _word_sets(data, bounds)]
+def _sets(texts: pa.Array, length: int) -> list[np.ndarray]:
+    return [own for _, bounds, data in text_chunks(texts) for own in _word_sets(data, bounds, length)]
+
+
+def _hash_lists(sets: list[np.ndarray]) -> pa.Array:
     flat = np.concatenate(sets).view(np.int64) if sets else np.empty(0, np.int64)
     return list_array(pa.array(flat), np.array([len(own) for own in sets], np.int64))
 
 
-@F.arrow_udf(T.BooleanType())
-def _linked(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Whether the whole sets of two texts reach a Jaccard similarity of 0.9."""
-    sets = [[s for _, bounds, data in text_chunks(side) for s in _word_sets(data, bounds)] for side in (left, right)]
-    found = []
-    for a, b in zip(*sets):
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        found.append(both > 0 and 100 * both >= 90 * (len(a) + len(b) - both))
-    return pa.array(found, pa.bool_())
+def _sketch(text: Column, rule: LinkRule) -> Column:
+    """Size, checksums and lowest hashes of a text's set."""
+    levels = rule.levels()
+
+    @F.arrow_udf(_SKETCH)
+    def sketch(texts: pa.Array) -> pa.Array:
+        sizes, sums, others, kept = [], [], [], []
+        for _, bounds, data in text_chunks(texts):
+            for own in _word_sets(data, bounds, rule.words):
+                cuts = np.searchsorted(own, levels).tolist()
+                cut = next((c for c in cuts if not rule.may_lack(c, len(own))), len(own))
+                sizes.append(len(own))
+                sums.append(own.sum(dtype=np.uint64))
+                others.append(mix(own).sum(dtype=np.uint64))
+                kept.append(own[:cut])
+        columns = [
+            pa.array(sizes, pa.int64()),
+            pa.array(np.array(sums, np.uint64).view(np.int64)),
+            pa.array(np.array(others, np.uint64).view(np.int64)),
+            _hash_lists(kept),
+        ]
+        return pa.StructArray.from_arrays(columns, names=_SKETCH.names)
+
+    return sketch(text)
+
+
+def _whole_set(text: Column, rule: LinkRule) -> Column:
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def whole_set(texts: pa.Array) -> pa.Array:
+        return _hash_lists(_sets(texts, rule.words))
+
+    return whole_set(text)
 
 
-@F.arrow_udf(T.ArrayType(T.LongType()))
-def _difference(left: pa.Array, right: pa.Array) -> pa.Array:
+def _linked(left: str, right: str, rule: LinkRule) -> Column:
+    """Whether the whole sets of two texts link."""
+
+    @F.arrow_udf(T.BooleanType())
+    def linked(left: pa.Array, right: pa.Array) -> pa.Array:
+        found = []
+        for a, b in zip(_sets(left, rule.words), _sets(right, rule.words)):
+            both = len(np.intersect1d(a, b, assume_unique=True))
+            found.append(both > 0 and rule.links(both, len(a), len(b)))
+        return pa.array(found, pa.bool_())
+
+    return linked(left, right)
+
+
+def _difference(left: str, right: str, rule: LinkRule) -> Column:
     """The shingles that only one of two texts has."""
-    sets = [[s for _, bounds, data in text_chunks(side) for s in _word_sets(data, bounds)] for side in (left, right)]
-    found = [np.setxor1d(a, b, assume_unique=True) for a, b in zip(*sets)]
-    flat = np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
-    return list_array(pa.array(flat), np.array([len(own) for own in found], np.int64))
 
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def difference(left: pa.Array, right: pa.Array) -> pa.Array:
+        pairs = zip(_sets(left, rule.words), _sets(right, rule.words))
+        return _hash_lists([np.setxor1d(a, b, assume_unique=True) for a, b in pairs])
 
-def _near(different: Column, sizes: Column) -> Column:
-    """The Jaccard bound of 0.9 in terms of the shingles that only one set has and the sum of both sets' sizes."""
-    return 19 * different <= sizes
+    return difference(left, right)
 
 
-def shingle_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def shingle_components(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3, similarity: float = 0.9
+) -> DataFrame:
     """`doc_id`, `n_shingles` and `component_id` for every row of `docs`.
 
+    Documents link whose sets of shingles of `shingle_words` words have a Jaccard
+    similarity of at least `similarity`.
+
     `component_id` is the smallest id that a chain of links reaches, the row's own
     included.  A null or wordless text has no shingles and no links.  Rows that
     repeat an id and text get the same result each; where an id repeats with other
@@ -141,13 +202,14 @@ def shingle_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     link to equal ones.  A row with a null id links to nothing.  Other columns are
     not read.
     """
+    rule = LinkRule.of(shingle_words, similarity)
     sketches = stored(
-        docs.select(F.col(doc_id).alias("id"), _sketch(F.col(text)).alias("s")).select("id", "s.*"), "shingle-sketches"
+        docs.select(F.col(doc_id).alias("id"), _sketch(F.col(text), rule).alias("s")).select("id", "s.*"), "shingle-sketches"
     )
     classes = (
         sketches.where("n_shingles > 0 AND id IS NOT NULL").groupBy(*SET_KEY).agg(F.min("id").alias("first_id"))
     )
-    links = _links(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), sketches, classes)
+    links = _links(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), sketches, classes, rule)
     components = connected_components(links)
     named = classes.join(components.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         *SET_KEY, F.coalesce("component", "first_id").alias("component")
@@ -159,9 +221,9 @@ def shingle_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     )
 
 
-def _links(docs: DataFrame, sketches: DataFrame, classes: DataFrame) -> DataFrame:
+def _links(docs: DataFrame, sketches: DataFrame, classes: DataFrame, rule: LinkRule) -> DataFrame:
     """Links (src, dst) whose components are those of all links between different sets."""
-    prefixes, texts = _prefixes(docs, sketches, classes)
+    prefixes, texts = _prefixes(docs, sketches, classes, rule)
     groups = stored(
         prefixes.groupBy("id", "n_shingles")
         .agg(F.sort_array(F.collect_list(F.struct("place", "shingle"))).alias("prefix"))
@@ -180,18 +242,18 @@ def _links(docs: DataFrame, sketches: DataFrame, classes: DataFrame) -> DataFram
     nearest = (
         heads.join(central.where("groups > 1"), "shingle")
         .where(F.col("id") != F.col("c.id"))
-        .where(_may_link("n_shingles", "place", "c.n_shingles", "c.place"))
+        .where(rule.may_link("n_shingles", "place", "c.n_shingles", "c.place"))
         .groupBy(F.col("id").alias("group"))
         .agg(F.min(F.struct("c.place", "c.id", "c.n_shingles")).alias("c"))
         .join(groups, "group")
         .select(F.col("id").alias("src"), F.col("c.id").alias("dst"), (F.col("n_shingles") + F.col("c.n_shingles")).alias("sizes"))
     )
     compared = stored(
-        _with_texts(nearest, texts).select("src", "dst", "sizes", _difference("left", "right").alias("change")), "central-pairs"
+        _with_texts(nearest, texts).select("src", "dst", "sizes", _difference("left", "right", rule).alias("change")), "central-pairs"
     )
-    near = compared.where(_near(F.size("change"), F.col("sizes"))).select("src", "dst")
+    near = compared.where(rule.near(F.size("change"), F.col("sizes"))).select("src", "dst")
     own_head = groups.where(F.col("id") != F.col("group")).select(F.col("id").alias("src"), F.col("group").alias("dst"))
-    found = near.unionByName(stored(_verified(own_head, texts), "head-links"))
+    found = near.unionByName(stored(_verified(own_head, texts, rule), "head-links"))
 
     # Second round: what is still apart, group pair by group pair and then member by member.
     members = (
@@ -208,7 +270,7 @@ def _links(docs: DataFrame, sketches: DataFrame, classes: DataFrame) -> DataFram
     pairs = (
         one.join(two, F.col("one.shingle") == F.col("two.shingle"))
         .where("one.id < two.id AND NOT (one.low = two.high AND one.high = two.low)")
-        .where(_may_link("one.n_shingles", "one.place", "two.n_shingles", "two.place"))
+        .where(rule.may_link("one.n_shingles", "one.place", "two.n_shingles", "two.place"))
         .select(F.col("one.id").alias("left_group"), F.col("two.id").alias("right_group"))
         .distinct()
     )
@@ -219,13 +281,13 @@ def _links(docs: DataFrame, sketches: DataFrame, classes: DataFrame) -> DataFram
         .join(side("left"), "left_group")
         .join(side("right"), "right_group")
         .where("left_component != right_component AND (left_group != right_group OR left_id < right_id)")
-        .where(_may_be_near())
+        .where(_may_be_near(rule))
         .select(F.col("left_id").alias("src"), F.col("right_id").alias("dst"))
     )
-    return found.unionByName(stored(_verified(expanded, texts), "member-links"))
+    return found.unionByName(stored(_verified(expanded, texts, rule), "member-links"))
 
 
-def _may_be_near() -> Column:
+def _may_be_near(rule: LinkRule) -> Column:
     """False where the changes of two members from the same central document show that they don't link.
 
     What only one of two sets has is what only one of their changes has.
@@ -234,17 +296,13 @@ def _may_be_near() -> Column:
     different = F.size(left) + F.size(right) - 2 * F.size(F.array_intersect(left, right))
     sizes = F.col("left_n_shingles") + F.col("right_n_shingles")
     # Their lengths alone settle most pairs, without a look at the shingles.
-    near = _near(F.abs(F.size(left) - F.size(right)), sizes) & _near(different, sizes)
+    near = rule.near(F.abs(F.size(left) - F.size(right)), sizes) & rule.near(different, sizes)
     return F.when(F.col("left_centre") == F.col("right_centre"), near).otherwise(True)
 
 
-def _may_link(size_a: str, place_a: str, size_b: str, place_b: str):
-    """False where sizes or the shingles before a first common one already rule a link out."""
-    a, b, i, j = (F.col(c) for c in (size_a, size_b, place_a, place_b))
-    return (10 * F.least(a, b) >= 9 * F.greatest(a, b)) & (9 * (i + j) <= F.least(a - i, b - j))
-
-
-def _prefixes(docs: DataFrame, sketches: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _prefixes(
+    docs: DataFrame, sketches: DataFrame, classes: DataFrame, rule: LinkRule
+) -> tuple[DataFrame, DataFrame]:
     """Prefix shingles (id, n_shingles, shingle, place) of the documents that may link, and their texts."""
     kept = sketches.where("n_shingles > 0 AND id IS NOT NULL")
     shingles = kept.select("id", F.explode("lowest").alias("shingle"))
@@ -253,7 +311,7 @@ def _prefixes(docs: DataFrame, sketches: DataFrame, classes: DataFrame) -> tuple
     sizes = kept.select("id", "n_shingles", "sum_a", "sum_b", F.size("lowest").alias("kept"))
     possible = (
         sizes.join(shared, "id")
-        .where("kept - shared <= n_shingles DIV 10")
+        .where(rule.may_lack(F.col("kept") - F.col("shared"), F.col("n_shingles")))
         .join(classes.withColumnRenamed("first_id", "id"), ["id", *SET_KEY], "left_semi")
         .select("id")
         .distinct()
@@ -263,7 +321,7 @@ def _prefixes(docs: DataFrame, sketches: DataFrame, classes: DataFrame) -> tuple
         keep_ids(docs, possible, "id").groupBy("id").agg(F.min("text").alias("text")), "candidate-texts"
     )
     # The few that are left are ordered by all their shingles, which tells them apart best.
-    rows = texts.select("id", _whole_set("text").alias("own")).select(
+    rows = texts.select("id", _whole_set(F.col("text"), rule).alias("own")).select(
         "id", F.size("own").cast("bigint").alias("n_shingles"), F.explode("own").alias("shingle")
     )
     rows = stored(rows, "candidate-shingles")
@@ -271,7 +329,7 @@ def _prefixes(docs: DataFrame, sketches: DataFrame, classes: DataFrame) -> tuple
     rarest_first = Window.partitionBy("id").orderBy("frequency", "shingle")
     prefixes = (
         rows.withColumn("place", F.row_number().over(rarest_first) - 1)
-        .where("place <= n_shingles DIV 10 AND frequency > 1")
+        .where(rule.may_lack(F.col("place"), F.col("n_shingles")) & (F.col("frequency") > 1))
         .select("id", "n_shingles", "shingle", "place")
     )
     return stored(prefixes, "shingle-prefixes"), texts
@@ -284,18 +342,19 @@ def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, rule: LinkRule) -> DataFrame:
     """The pairs (src, dst) that link."""
-    return _with_texts(pairs, texts).where(_linked("left", "right")).select("src", "dst")
+    return _with_texts(pairs, texts).where(_linked("left", "right", rule)).select("src", "dst")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Component of near-equal documents for every document of the corpus."""
-    return shingle_components(read_table(spark, folder, "documents"))
+    return shingle_components(read_table(spark, folder, "documents"), shingle_words=3, similarity=0.9)
 
 
-def first_of_each_component(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def first_of_each_component(spark: SparkSession, docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
     """The rows of `docs` without near copies: of each component the document with the smallest id stays."""
-    dropped = shingle_components(docs).where("doc_id != component_id").select("doc_id").distinct()
+    components = shingle_components(docs, shingle_words=shingle_words, similarity=similarity)
+    dropped = components.where("doc_id != component_id").select("doc_id").distinct()
     row = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
     return row.join(dropped.withColumnRenamed("doc_id", "id"), "id", "left_anti").select("row.*")

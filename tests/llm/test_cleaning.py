@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from playlog.llm import decontamination, line_dedup, order_minhash, shingle_join
 
 SCHEMA = "doc_id bigint, text string, row string, runs int"
@@ -64,11 +65,11 @@ def test_fingerprints_follow_edits_and_order(spark):
     assert near[4, 1] < 1
 
 
-def brute_components(texts):
+def brute_components(texts, length=3, percent=90):
     sets = {}
     for i, text in texts:
         w = (text or "").encode().lower().split()
-        sets[i] = {tuple(w[k : k + 3]) for k in range(max(1, len(w) - 2))} if w else set()
+        sets[i] = {tuple(w[k : k + length]) for k in range(max(1, len(w) - length + 1))} if w else set()
     root = {i: i for i in sets}
 
     def top(i):
@@ -78,7 +79,7 @@ def brute_components(texts):
 
     for a, b in itertools.combinations(sorted(sets), 2):
         both = len(sets[a] & sets[b])
-        if both and 100 * both >= 90 * len(sets[a] | sets[b]):
+        if both and 100 * both >= percent * len(sets[a] | sets[b]):
             low, high = sorted((top(a), top(b)))
             root[high] = low
     return {i: (len(sets[i]), top(i)) for i in sets}
@@ -96,9 +97,22 @@ def test_components_equal_brute_force(spark):
             rows.append((1000 * (family + 1) + k, " ".join(copy).upper() if k % 7 == 0 else "\n".join(copy)))
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.shingle_components(table(spark, rows)).collect()}
     assert got == brute_components(rows)
+    wider = shingle_join.shingle_components(table(spark, rows), shingle_words=5, similarity=0.8).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in wider} == brute_components(rows, 5, 80)
     assert shingle_join.shingle_components(table(spark, [])).count() == 0
 
 
+def test_pipeline_drops_copies_with_a_few_replaced_words(spark):
+    base = words(200, 150)
+    copy, far = base[:], base[:]
+    for at in (30, 70, 110):  # 131 of 161 five-word shingles stay common, but only 139 of 157 three-word ones
+        copy[at] = "replaced"
+    for at in range(10, 150, 20):
+        far[at] = "replaced"
+    docs = table(spark, [(1, " ".join(base)), (2, " ".join(copy)), (3, " ".join(far))])
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_copies(spark, docs, "").collect()) == [1, 3]
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     item = words(50, 40)
     changed = item[:]
