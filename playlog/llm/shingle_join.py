@@ -4,9 +4,10 @@ A document's set holds its distinct shingles, runs of a few words.  Two document
 link when their sets' Jaccard similarity reaches a bound.  The join is a grouped
 prefix join:
 
-1. Each document keeps only the lowest-hashed part of its set, at least one
-   shingle more than it may have alone in any link.  A document whose part holds
-   too many shingles that no other document has cannot link and leaves here.
+1. Each document keeps only its shingles below a hash bound.  The bound is the same
+   for all, so a shingle below it that no other document keeps is in no other
+   document.  A document with more of those than it may have alone in any link
+   leaves here; all others stay, short ones with few shingles below the bound too.
 2. All shingles of the rest are ordered rarest first.  Linked documents share a
    shingle among the first of that order, their prefixes: as many as a document may
    have alone in a link, and one more.
@@ -71,10 +72,14 @@ class LinkRule:
             raise ValueError(f"no rule for shingles of {words} words and a similarity of {similarity}")
         return cls(words, share.numerator, share.denominator)
 
-    def levels(self) -> np.ndarray:
-        """Hash bounds up to which a document keeps its shingles: the first that leaves enough of them."""
+    def bound(self) -> np.uint64:
+        """Hashes below it are enough of a set to tell most documents without links by.
+
+        That is the share a set may have alone, and some more because the number of
+        hashes below a bound scatters.
+        """
         alone = 1 - self.part / self.whole
-        return np.array([int(min(1.0, times * alone) * 2**63) for times in (1.8, 3.6, 7)] + [2**63], np.uint64)
+        return np.uint64(min(1.0, alone + alone**0.5 / 4) * 2**63)
 
     def may_lack(self, count, size):
         """Whether a set that links to one of `size` shingles may lack `count` of them."""
@@ -130,19 +135,17 @@ def _hash_lists(sets: list[np.ndarray]) -> pa.Array:
 
 def _sketch(text: Column, rule: LinkRule) -> Column:
     """Size, checksums and lowest hashes of a text's set."""
-    levels = rule.levels()
+    bound = rule.bound()
 
     @F.arrow_udf(_SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
         sizes, sums, others, kept = [], [], [], []
         for _, bounds, data in text_chunks(texts):
             for own in _word_sets(data, bounds, rule.words):
-                cuts = np.searchsorted(own, levels).tolist()
-                cut = next((c for c in cuts if not rule.may_lack(c, len(own))), len(own))
                 sizes.append(len(own))
                 sums.append(own.sum(dtype=np.uint64))
                 others.append(mix(own).sum(dtype=np.uint64))
-                kept.append(own[:cut])
+                kept.append(own[: np.searchsorted(own, bound)])
         columns = [
             pa.array(sizes, pa.int64()),
             pa.array(np.array(sums, np.uint64).view(np.int64)),
@@ -310,8 +313,8 @@ def _prefixes(
     shared = shingles.join(common, "shingle").groupBy("id").agg(F.count("*").alias("shared"))
     sizes = kept.select("id", "n_shingles", "sum_a", "sum_b", F.size("lowest").alias("kept"))
     possible = (
-        sizes.join(shared, "id")
-        .where(rule.may_lack(F.col("kept") - F.col("shared"), F.col("n_shingles")))
+        sizes.join(shared, "id", "left")
+        .where(rule.may_lack(F.col("kept") - F.coalesce("shared", F.lit(0)), F.col("n_shingles")))
         .join(classes.withColumnRenamed("first_id", "id"), ["id", *SET_KEY], "left_semi")
         .select("id")
         .distinct()

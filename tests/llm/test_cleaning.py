@@ -102,6 +102,21 @@ def test_components_equal_brute_force(spark):
     assert shingle_join.shingle_components(table(spark, [])).count() == 0
 
 
+def test_short_documents_find_their_only_copy(spark):
+    r = random.Random(8)
+    rows = []
+    for pair in range(1500):  # so many different words that only the two of a pair share shingles
+        text = [r.choice(WORDS) + r.choice(WORDS) for _ in range(r.randint(20, 100))]
+        copy = text[:]
+        copy[r.randrange(len(text)) if len(text) > 60 else -1] = "replaced"
+        rows += [(2 * pair, " ".join(text)), (2 * pair + 1, " ".join(copy))]
+    got = {r.doc_id: r.component_id for r in shingle_join.shingle_components(table(spark, rows)).collect()}
+    want = {}
+    for k in range(0, len(rows), 2):
+        want |= {i: top for i, (_, top) in brute_components(rows[k : k + 2]).items()}
+    assert got == want and len(set(want.values())) < 1600
+
+
 def test_pipeline_drops_copies_with_a_few_replaced_words(spark):
     base = words(200, 150)
     copy, far = base[:], base[:]
