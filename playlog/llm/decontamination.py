@@ -1,8 +1,8 @@
 """Finding benchmark passages in training documents although single words differ.
 
-Spaced-seed hashing: each mask covers a stretch of words and ignores some of its
-places, so a replaced word leaves the other masks and the next stretches intact.
-Seeds of benchmark items and documents are joined by hash.  Around each hit the two
+Spaced-seed hashing: a mask covers a stretch of words and ignores one of its places,
+so a word replaced there does not change the hash.  Seeds of benchmark items and
+documents, one at every word, are joined by hash.  Around each hit the two
 texts are laid over each other and the best overlap is kept, in which a differing
 word costs as much as `MISMATCH_COST` equal ones gain.
 """
@@ -14,17 +14,16 @@ from pyspark.sql import functions as F
 
 from playlog.llm.tables import read_table, stored
 
-# 1: the word counts, 0: it may differ.
-MASKS = ("1111011", "110101011", "1011001101")
-SPAN = max(len(mask) for mask in MASKS)
-
 # An overlap is contamination from this many equal words on.
 MIN_EQUAL_WORDS = 13
 MISMATCH_COST = 4
 
-# Items are seeded at every place and documents at every third one.  The shortest overlap
-# that counts still holds such a place.
-DOCUMENT_STEP = MIN_EQUAL_WORDS - SPAN
+# 1: the word counts, 0: it may differ.  Every overlap that counts holds such a stretch.
+# Before its first differing word stand more than MISMATCH_COST equal ones, or it would
+# begin later.  With seven or more of them the mask fits there.  With five or six, what
+# they gain over the differing word pays for no second one until two equal words follow,
+# and the mask fits around the first.
+MASK = "1111011"
 
 # Seeds of the benchmark are sent to every executor up to this many: 60 bytes each with their words' share.
 BROADCAST_SEEDS = 500_000
@@ -38,26 +37,18 @@ def _words(text: Column) -> Column:
     )
 
 
-def _seeds(words: Column, step: int) -> Column:
-    """The hashes under all masks at every `step`-th place; places where some mask doesn't fit have none."""
+def _seeds(words: Column) -> Column:
+    """The hash under the mask at every place where it fits."""
 
     def at_place(start: Column) -> Column:
-        return F.array(
-            *(
-                F.xxhash64(F.lit(number), *(F.get(words, start + k) for k, bit in enumerate(mask) if bit == "1"))
-                for number, mask in enumerate(MASKS)
-            )
-        )
+        return F.xxhash64(*(F.get(words, start + k) for k, bit in enumerate(MASK) if bit == "1"))
 
-    places = F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN, F.lit(step)))
-    return F.transform(places, lambda start: F.struct(start.alias("place"), at_place(start).alias("hashes")))
+    places = F.when(F.size(words) >= len(MASK), F.sequence(F.lit(0), F.size(words) - len(MASK)))
+    return F.transform(places, at_place)
 
 
-def _exploded(df: DataFrame, place: str, step: int = 1) -> DataFrame:
-    keep = [F.col(c) for c in df.columns]
-    return df.select(*keep, F.explode(_seeds(F.col("words"), step)).alias("at")).select(
-        *keep, F.col("at.place").alias(place), F.explode("at.hashes").alias("seed")
-    )
+def _exploded(df: DataFrame, place: str) -> DataFrame:
+    return df.select(*df.columns, F.posexplode(_seeds(F.col("words"))).alias(place, "seed"))
 
 
 def _overlap(start: Column) -> Column:
@@ -111,7 +102,7 @@ def benchmark_overlaps(
 
     `words` is the overlap's length from word `first_word` (from 0) of the document on,
     `equal_words` how many of them agree.  Of items with equal words only the smallest id
-    is reported.  Texts and items that are null or shorter than the masks overlap with
+    is reported.  Texts and items that are null or shorter than the mask overlap with
     nothing.  Documents that share an id are reported together; a null id is kept.
     """
     items = (
@@ -122,13 +113,13 @@ def benchmark_overlaps(
     )
     items = items.withColumnRenamed("item_words", "words")
     item_seeds = stored(
-        _exploded(items, "item_place").dropDuplicates(["item_id", "seed", "item_place"]).withColumnRenamed("words", "item_words"),
+        _exploded(items, "item_place").withColumnRenamed("words", "item_words"),
         "benchmark-seeds",
     )
     n, size = item_seeds.agg(F.count("*"), F.coalesce(F.sum(F.size("item_words") * 4 + 40), F.lit(0))).first()
     if n <= BROADCAST_SEEDS and size <= BROADCAST_BYTES:
         item_seeds = F.broadcast(item_seeds)
-    places = _exploded(docs.select(F.col(doc_id).alias("doc_id"), _words(F.col(text)).alias("words")), "place", DOCUMENT_STEP)
+    places = _exploded(docs.select(F.col(doc_id).alias("doc_id"), _words(F.col(text)).alias("words")), "place")
     hits = places.join(item_seeds, "seed")
     best = F.max(F.struct("o.equal_words", "o.words", (-F.col("o.first_word")).alias("place"))).alias("o")
     return (

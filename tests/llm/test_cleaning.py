@@ -146,3 +146,18 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert set(got) == {1, 2} and {r.item_id for r in got.values()} == {7}
     assert (got[1].first_word, got[1].words, got[1].equal_words) == (60, 40, 40)
     assert (got[2].words, got[2].equal_words) == (40, 39)
+
+
+def test_short_benchmark_passages_are_found_at_every_place(spark):
+    items, docs = [], []
+    # Replacements that leave 13 equal words and more in the best overlap.
+    for size, places in [(15, [p]) for p in (0, 1, 5, 6, 7, 8, 9, 13, 14)] + [(16, [5, 10])]:
+        item = words(300 + len(items), size)
+        changed = ["replaced" if k in places else w for k, w in enumerate(item)]
+        items.append((len(items), " ".join(item)))
+        for before in range(30, 36):
+            text = words(before, before) + changed + words(9, 30)
+            docs.append((100 * items[-1][0] + before, " ".join(text)))
+    bench = spark.createDataFrame(items, "item_id int, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(table(spark, docs), bench).collect()}
+    assert got == {(i, i // 100) for i, _ in docs}
