@@ -1,11 +1,10 @@
 """Removing passages that repeat across documents, whole lines at a time.
 
-Winnowing over line hashes: in every window of lines that holds at least
-`min_words` words, the line with the smallest hash is the window's fingerprint.  A
-passage that repeats and fills a window therefore repeats its fingerprint too, so
-only windows whose fingerprint occurs more than once are looked at further.  Their
-positions are joined by fingerprint and content, neighbouring matches extend to
-both sides into runs, and every run but the first of its kind is deleted.
+Every window of whole lines that holds just about `min_words` words is compared by a
+hash of its content.  The smallest line hash in a window sorts out beforehand those
+that cannot repeat; no window is left out otherwise.  Later windows with the content
+of an earlier one are joined into runs where they overlap or touch, and every run but
+the first of its kind is deleted.
 """
 
 from __future__ import annotations
