@@ -60,6 +60,25 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
+def text_pieces(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray, bool, bool]]:
+    """`text_chunks` with long texts cut at white space into pieces of about `size` bytes.
+
+    The two flags say whether the first row began in an earlier piece, and whether the
+    last row goes on in the next one.  Only a single longer word makes a larger piece.
+    """
+    for first, bounds, data in text_chunks(texts):
+        at = 0
+        while len(bounds) == 2 and len(data) - at > size:
+            end = at + size
+            while end < len(data) and data[end] not in SPACES:
+                end += 1
+            if end == len(data):
+                break
+            yield first, np.array([0, end - at]), data[at:end], at > 0, True
+            at = end
+        yield first, bounds - np.minimum(bounds, at), data[at:], at > 0, False
+
+
 def tokens(data: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and rows of the runs of equal non-zero class; no run crosses a row's bound."""
     if not len(data):
