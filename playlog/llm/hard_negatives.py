@@ -41,10 +41,6 @@ def _matrix(vectors: pa.Array, scale: float) -> np.ndarray:
     return out
 
 
-def _whole(score: float) -> int:
-    return int(min(max(score, -_LARGEST), _LARGEST))
-
-
 def spanning_tree(points: np.ndarray) -> list[tuple[int, int, bool, float]]:
     """A shortest tree that joins all points, as (point, place of its parent, whether it is the last child, edge length).
 
@@ -128,7 +124,7 @@ class _Block:
             slack = slack + edge * self.norms
             if not last:
                 middle = middle.copy()
-        rows = np.flatnonzero(wanted(middle - slack, middle + slack))
+        rows = np.flatnonzero(wanted(np.minimum(middle - slack, _LARGEST), np.minimum(middle + slack, _LARGEST)))
         if parent >= 0:
             if 4 * len(rows) > len(self.ids):  # cheaper than picking rows out
                 middle, slack = self.vectors[:, :width] @ vector[:width], np.zeros(len(self.ids))
@@ -136,7 +132,7 @@ class _Block:
                 middle[rows] = self.vectors[rows, :width] @ vector[:width]
                 slack[rows] = 0
         self.held[place] = middle, slack
-        return rows, middle[rows]
+        return rows, np.clip(middle[rows], -_LARGEST, _LARGEST)
 
 
 def _best_positives(block: _Block, anchor: dict, vector: np.ndarray, count: int) -> Iterator[tuple]:
@@ -150,7 +146,7 @@ def _best_positives(block: _Block, anchor: dict, vector: np.ndarray, count: int)
 
     rows, scores = block.scores(*(anchor[k] for k in ("place", "parent", "last", "edge")), vector, may_be_best)
     for k in np.argsort(-scores, kind="stable")[:count]:
-        yield anchor["id"], _whole(scores[k]), int(block.ids[rows[k]])
+        yield anchor["id"], int(scores[k]), int(block.ids[rows[k]])
 
 
 def _best_negatives(block: _Block, anchor: dict, vector: np.ndarray, count: int, least: int) -> Iterator[tuple]:
@@ -166,7 +162,7 @@ def _best_negatives(block: _Block, anchor: dict, vector: np.ndarray, count: int,
         for k in range(first, min(first + count, len(rows))):
             if 100 * scores[k] < least * positive:
                 break
-            yield anchor["id"], positive, positive_id, _whole(scores[k]), int(block.ids[rows[k]])
+            yield anchor["id"], positive, positive_id, int(scores[k]), int(block.ids[rows[k]])
 
 
 def _meet(
