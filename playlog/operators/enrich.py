@@ -8,7 +8,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playlog.functions.time import date_id, date_id_in_zone
 from playlog.session import DEFAULT_BROADCAST_MAX_ROWS, maybe_broadcast
@@ -66,3 +67,29 @@ def join_songs(plays: DataFrame, catalog: DataFrame,
     play_cols = [plays[c] for c in plays.columns if c not in ("artist", "song", "date_id")]
     tail = [plays["date_id"]] if "date_id" in plays.columns else []
     return plays.join(dims, cond, "inner").select(*play_cols, *[dims[c] for c in SONG_DIMENSION_COLUMNS], *tail)
+
+
+def loose_spelling(text: Column | str) -> Column:
+    """`text` in lower case and without surrounding spaces, tabs and line ends."""
+    return F.lower(F.btrim(text, F.lit(" \t\n\r")))
+
+
+def resolve_songs(plays: DataFrame, catalog: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+    """Add ``song_id`` and ``match`` to every play, each kept exactly once.
+
+    The smallest song id with the same artist and title counts (``exact``), else the
+    smallest one whose spelling agrees loosely (``loose``), else none (``none``).  The
+    catalog is reduced to one id per spelling first, so songs listed twice change nothing.
+    """
+    def lookup(name: str, spelling) -> DataFrame:
+        ids = (catalog.where(F.col("artist_name").isNotNull() & F.col("title").isNotNull())
+               .groupBy(spelling("artist_name").alias(f"_{name}_artist"), spelling("title").alias(f"_{name}_title"))
+               .agg(F.min("song_id").alias(f"_{name}_id")))
+        return maybe_broadcast(ids, broadcast_max_rows)
+
+    out = plays
+    for name, spelling in (("exact", F.col), ("loose", loose_spelling)):
+        same = (spelling("artist") == F.col(f"_{name}_artist")) & (spelling("song") == F.col(f"_{name}_title"))
+        out = out.join(lookup(name, spelling), same, "left")
+    match = F.when(F.col("_exact_id").isNotNull(), "exact").when(F.col("_loose_id").isNotNull(), "loose").otherwise("none")
+    return out.select(*plays.columns, F.coalesce("_exact_id", "_loose_id").alias("song_id"), match.alias("match"))

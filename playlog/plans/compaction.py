@@ -1,67 +1,53 @@
-"""Compaction: rewrite each partition of a table grown by small appends into few files.
+"""Compaction: rewrite partitions of a table grown by small appends into few files.
 
-All partitions are rewritten by one Spark job into a hidden staging folder of
-the table (readers skip folders starting with ``_``).  Each partition is then
-swapped in whole, so a reader always sees either the old or the new files of
-a day, never a mix and never half a day.  Rows are unchanged as a multiset.
-The replaced small files are kept in hidden ``_replaced-*`` folders; only the
-staging folder this run created is removed.
+All partitions are rewritten by one Spark job and published as one version, so a reader
+sees either the old or the new files, never a mix and never a day without rows.  Rows
+are unchanged as a multiset.  Earlier versions keep the small files.
 """
 
 from __future__ import annotations
 
 import math
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playlog.sinks.lake import _fs_path, delete_own, list_dirs, swap_partition
+from playlog.sinks.lake import NULL_PARTITION, _fs_path, file_names
+from playlog.sinks.versions import Version, Versions
 
 DEFAULT_TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def partition_sizes(spark: SparkSession, root: str) -> dict[str, int]:
-    """Bytes stored under each partition folder of `root` (metadata only)."""
+def partition_files(version: Version, table: str) -> dict[str, tuple[int, int]]:
+    """Files and bytes of each partition (metadata only)."""
     out = {}
-    for d in list_dirs(spark, root):
-        fs, p = _fs_path(spark, f"{root}/{d}")
-        out[d] = int(fs.getContentSummary(p).getLength())
+    for partition in version.partitions(table):
+        folders = version.folders(table, lambda p: p == partition)
+        sizes = []
+        for folder in folders:
+            fs, path = _fs_path(version.spark, folder)
+            sizes.append(int(fs.getContentSummary(path).getLength()))
+        out[partition] = sum(len(file_names(version.spark, f)) for f in folders), sum(sizes)
     return out
 
 
-def _partition_value(folder: str):
-    value = folder.split("=", 1)[1]
-    return None if value == "__HIVE_DEFAULT_PARTITION__" else value
-
-
-def compact_partitions(spark: SparkSession, root: str, schema: T.StructType, partition_col: str = "date_id",
+def compact_partitions(lake: Versions, table: str, schema: T.StructType, partition_col: str = "date_id",
                        target_file_bytes: int = DEFAULT_TARGET_FILE_BYTES) -> dict[str, int]:
-    """Rewrite every partition of `root` into files near `target_file_bytes`.
+    """Rewrite every partition that has more files than its size needs at `target_file_bytes` each.
 
-    Returns the number of output files planned per partition folder.  Rows of
-    a partition are spread over its planned files by a hash of the whole row,
-    which is deterministic, so a retried task writes the same rows.
+    Returns the number of files of each rewritten partition.  Rows are spread over them by
+    a hash of the whole row, which is deterministic, so a retried task writes the same rows.
     """
-    sizes = partition_sizes(spark, root)
-    if not sizes:
-        return {}
-    plan = {d: max(1, math.ceil(n / target_file_bytes)) for d, n in sizes.items()}
-    files = spark.createDataFrame([(_partition_value(d), n) for d, n in plan.items()],
-                                  "_p string, _files int")
-    rows = spark.read.schema(schema).parquet(root)
-    data_cols = [c for c in rows.columns]
-    keyed = rows.join(F.broadcast(files), rows[partition_col].eqNullSafe(files["_p"])).drop("_p")
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in data_cols]), F.col("_files"))
-    staged = f"{root}/_compacting-{uuid.uuid4().hex[:12]}"
-    (keyed.withColumn("_bucket", bucket).repartition(sum(plan.values()), partition_col, "_bucket")
-     .drop("_bucket", "_files").write.mode("overwrite").partitionBy(partition_col).parquet(staged))
-    for d in plan:
-        swap_partition(spark, root, d, f"{staged}/{d}")
-    delete_own(spark, staged)
+    with lake.change() as change:
+        found = partition_files(change, table)
+        needed = {p: max(1, math.ceil(size / target_file_bytes)) for p, (_, size) in found.items()}
+        plan = {p: n for p, n in needed.items() if found[p][0] > n}
+        if plan:
+            values = [(None if p.endswith(NULL_PARTITION) else p.split("=", 1)[1], n) for p, n in plan.items()]
+            files = change.spark.createDataFrame(values, "_p string, _files int")
+            rows = change.read(table, schema, plan.__contains__)
+            keyed = rows.join(F.broadcast(files), rows[partition_col].eqNullSafe(files["_p"]))
+            bucket = F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
+            spread = keyed.withColumn("_bucket", bucket).repartition(sum(plan.values()), partition_col, "_bucket")
+            change.write(table, spread.select(*rows.columns), [partition_col], rebalance=False)
     return plan
-
-
-def read_table_rows(spark: SparkSession, root: str, schema: T.StructType, columns) -> DataFrame:
-    return spark.read.schema(schema).parquet(root).select(*columns)

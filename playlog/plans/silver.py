@@ -31,8 +31,8 @@ from playlog.sinks.lake import (
     write_partitioned,
 )
 from playlog.sources import tables
-from playlog.sources.bronze import bronze_from_table
-from playlog.specs import KIND_TO_TABLE, spec_for
+from playlog.sources.bronze import bronze_from_table, read_bronze_envelopes
+from playlog.specs import KIND_TO_TABLE, KINDS, spec_for
 
 
 def silver_frame(bronze: DataFrame, codes: DataFrame, kind: str, zone: str | None = None) -> DataFrame:
@@ -99,6 +99,33 @@ def run_silver(spark: SparkSession, kind: str, bronze: DataFrame, codes: DataFra
     return write_silver(silver_frame(bronze, codes, kind), root, mode=mode, skip_empty=skip_empty, replaces=replaces)
 
 
+def run_silver_from_bronze(spark: SparkSession, bronze_root: str, kind: str, codes: DataFrame, root: str,
+                           landing_dates=None) -> bool:
+    """Take collected log lines of one kind to its silver table, one silver row per bronze line.
+
+    Only the folders of the given landing days are read (all when None).  A rerun replaces
+    what those landing days stored before and nothing else; an unknown kind is refused.
+    """
+    bronze = read_bronze_envelopes(spark, bronze_root, spec_for(kind).kind, landing_dates)
+    return run_silver(spark, kind, bronze, codes, root, landing_dates)
+
+
+# Columns of all kinds together, in the order in which the kinds first have them.
+ALL_KINDS_COLUMNS = (
+    "kind", "artist", "song", "duration", "ts", "page", "auth", "method", "status", "level", "city", "state",
+    "userAgent", "gender", "registration", "success", "stateName", "date_id",
+)
+
+
+def read_silver_kinds(spark: SparkSession, root_of) -> DataFrame:
+    """The stored silver rows of every kind in one table; `root_of(kind)` is a kind's folder."""
+    out = None
+    for kind in KINDS:
+        rows = read_silver(spark, root_of(kind), kind).drop("landing_date").withColumn("kind", F.lit(kind))
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+    return out.select(*ALL_KINDS_COLUMNS)
+
+
 def silver_from_warehouse(spark: SparkSession, root: str, kind: str) -> DataFrame:
     """Silver rows computed directly from a warehouse folder's typed event table."""
     bronze = bronze_from_table(tables.read_table(spark, root, KIND_TO_TABLE[spec_for(kind).kind]), kind)

@@ -125,12 +125,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created in the same run (staging, old copies)."""
-    fs, p = _fs_path(spark, path)
-    fs.delete(p, True)
-
-
 def hide_partition(spark: SparkSession, root: str, part_dir: str) -> str:
     """Rename ``root/part_dir`` so that readers skip it; its files stay for recovery."""
     # Spark skips folders starting with "_" only when their name holds no "=".
@@ -140,41 +134,8 @@ def hide_partition(spark: SparkSession, root: str, part_dir: str) -> str:
     return hidden
 
 
-def swap_partition(spark: SparkSession, root: str, part_dir: str, staged_dir: str) -> str | None:
-    """Replace ``root/part_dir`` by a fully written ``staged_dir``.
-
-    The old folder is renamed to a hidden name (readers skip folders starting
-    with ``_``), then the staged folder is renamed into place.  Readers never
-    see a half-written folder; on stores where folder renames are atomic
-    (HDFS) the only gap is between the two renames.  The replaced files are
-    kept in the hidden folder, whose path is returned, for recovery or for the
-    table's owner to remove.
-    """
-    target = f"{root}/{part_dir}"
-    hidden = hide_partition(spark, root, part_dir) if path_exists(spark, target) else None
-    rename(spark, staged_dir, target)
-    return hidden
-
-
 def partition_dir(col: str, value) -> str:
     """Hive-style folder name of one partition value (NULL as the default partition)."""
     if value is None:
         return f"{col}={NULL_PARTITION}"
     return f"{col}={value}"
-
-
-def count_files(spark: SparkSession, path: str) -> int:
-    """Number of Parquet data files readers see below `path` (hidden folders skipped)."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return 0
-    base = p.toUri().getPath().rstrip("/")
-    it = fs.listFiles(p, True)
-    n = 0
-    while it.hasNext():
-        full = it.next().getPath().toUri().getPath()
-        parts = full[len(base):].strip("/").split("/")
-        if parts[-1].endswith(".parquet") and not any(x.startswith(("_", ".")) for x in parts):
-            n += 1
-    return n
-

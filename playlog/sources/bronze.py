@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playlog.functions.jsonlines import INTEGER_VARIANT_TYPES, trimmed
 from playlog.functions.time import landing_date
 from playlog.specs import spec_for
 
@@ -36,15 +37,45 @@ def read_bronze_json(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return spark.read.schema(spec.schema).option("mode", "PERMISSIVE").json(path)
 
 
+# A number as a field's value, with all before it since the last one.  Strings are passed over whole.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER_FIELD = rf'\G((?:[^"]++|{_STRING}(?!\s*:\s*-?\d))*+{_STRING}\s*:\s*)(-?\d[0-9.eE+-]*)'
+
+
+def _decoded(value, text, data_type: T.DataType):
+    """One field's value under its declared type; NULL when the JSON value is of another type.
+
+    `value` is the field as a variant, which tells JSON types apart, and `text` as a
+    string, which keeps strings as they are and numbers and booleans as they were written.
+    """
+    if isinstance(data_type, T.StringType):
+        return text
+    json_type = F.schema_of_variant(value)
+    fits = {T.BooleanType(): json_type == "BOOLEAN", T.DoubleType(): json_type.rlike("^(DECIMAL|DOUBLE|FLOAT)")}
+    is_integer = json_type.isin(*INTEGER_VARIANT_TYPES)
+    accepted = fits.get(data_type, F.lit(False))
+    if not isinstance(data_type, T.BooleanType):
+        accepted = accepted | is_integer
+    return F.when(accepted, F.try_variant_get(value, "$", data_type.simpleString()))
+
+
 def parse_lines(lines: DataFrame, kind: str, line_col: str = "line") -> DataFrame:
-    """Parse raw JSON text into the kind's declared columns, keeping other columns.
+    """Read raw JSON text as the kind's declared columns, keeping other columns.
 
-    A line that is not a JSON object gives NULL in every declared field.
+    Every field is read on its own: whole-number fields take JSON integers that fit,
+    other numbers any JSON number, `success` true or false, and text fields strings
+    unchanged or numbers and booleans as written.  Names match by exact case.  Missing
+    fields and values of another type give NULL without losing the row.
     """
     spec = spec_for(kind)
-    parsed = F.from_json(F.col(line_col), spec.schema, {"mode": "PERMISSIVE"})
+    text = trimmed(line_col)
+    as_variant = ", ".join(f"`{n}`: variant" for n, t in spec.fields if not isinstance(t, T.StringType))
+    as_text = ", ".join(f"`{n}`: string" for n, t in spec.fields if isinstance(t, T.StringType))
+    values = F.from_json(text, f"struct<{as_variant}>")
+    # Numbers are put in quotes first, or the parser would write them anew.
+    texts = F.from_json(F.regexp_replace(text, _NUMBER_FIELD, '$1"$2"'), f"struct<{as_text}>")
     keep = [c for c in lines.columns if c != line_col]
-    return lines.select(*[parsed[n].alias(n) for n in spec.field_names], *keep)
+    return lines.select(*[_decoded(values[n], texts[n], t).alias(n) for n, t in spec.fields], *keep)
 
 
 def read_bronze_envelopes(spark: SparkSession, root: str, kind: str, landing_dates=None) -> DataFrame:

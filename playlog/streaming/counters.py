@@ -16,8 +16,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from playlog.functions.time import DAY_MS, MINUTE_MS, date_id, floor_to, hour_start, landing_date
+from playlog.operators.rollup import hourly_rollup, with_storage_day
+from playlog.plans.rollups import rollup_schema
+from playlog.plans.silver import silver_frame
 from playlog.sinks.batches import upsert_rows, write_batch
 from playlog.sinks.lake import read_partitioned
+from playlog.sources.bronze import bronze_from_table
+from playlog.specs import spec_for
 from playlog.streaming.runner import start
 
 MINUTE_SCHEMA = T.StructType([
@@ -71,6 +76,23 @@ def read_hourly_table(spark: SparkSession, table: str) -> DataFrame:
     return read_partitioned(spark, table, HOURLY_SCHEMA).drop("day")
 
 
+def start_rollup(events: DataFrame, kind: str, codes: DataFrame, table: str, checkpoint: str,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Keep the hourly rollup of a kind current from its event stream (not for plays, whose rollup counts joined ones).
+
+    Each micro-batch upserts the groups it changed, with their full counts, by hour and
+    all dimensions; NULL is a value like any other.  A replayed batch stores the same counts.
+    """
+    spec = spec_for(kind)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        upsert_rows(batch.sparkSession, with_storage_day(batch), table, rollup_schema(kind),
+                    ["hour", *spec.rollup_dimensions], "day")
+
+    counts = hourly_rollup(silver_frame(bronze_from_table(events, kind), codes, kind), spec)
+    return start(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, trigger=trigger)
+
+
 def is_late(ts="ts", arrived_at="arrived_at") -> F.Column:
     """A row is late when it arrives at or after its event day's close."""
     close_ms = floor_to(F.col(ts), DAY_MS) + F.lit(DAY_MS + DAY_CLOSE_GRACE_MS)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from row_checks import assert_same_rows
-from playlog.plans import gold, rollups, silver
+from playlog.plans import capacity, catalog, gold, rollups, silver
 from playlog.specs import GOLD_COLUMNS, SPECS
 
 CASES = [
@@ -20,6 +20,9 @@ CASES = [
     (rollups.rollup_merge_keys, rollups.ROLLUP_MERGE_KEYS_SQL, rollups.rollup_columns("auth")),
     (rollups.rollup_slice, rollups.ROLLUP_SLICE_SQL, ["day_start", "level", "plays"]),
     (rollups.plays_by_state_level, rollups.PLAYS_BY_STATE_LEVEL_SQL, ["stateName", "level", "plays"]),
+    (capacity.peak_concurrent_plays, capacity.PEAK_CONCURRENT_PLAYS_SQL, ["date_id", "peak_plays", "peak_at"]),
+    (catalog.resolve_plays_to_catalog, catalog.RESOLVE_PLAYS_TO_CATALOG_SQL,
+     ["ts", "userId", "sessionId", "itemInSession", "artist", "song", "song_id", "match"]),
     (rollups.hourly_plays, rollups.HOURLY_PLAYS_SQL, ["hour", "plays"]),
 ]
 

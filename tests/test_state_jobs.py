@@ -15,8 +15,9 @@ from row_checks import assert_same_rows, duck_for
 from playlog.operators.enrich import add_state_name, join_songs
 from playlog.operators.rollup import hourly_rollup, slice_rollup
 from playlog.plans import catalog, profiles, refresh, rollups, silver
-from playlog.plans.compaction import compact_partitions
-from playlog.sinks.lake import APPEND, count_files, path_exists
+from playlog.plans.compaction import compact_partitions, partition_files
+from playlog.sinks.lake import APPEND, path_exists
+from playlog.sinks.versions import Versions
 from playlog.specs import CATALOG_SCHEMA, SPECS
 
 UTC = dt.timezone.utc
@@ -170,19 +171,20 @@ def test_rollup_casts_success_and_counts_null_groups(spark):
 
 
 def test_catalog_upsert_rejects_conflicts_and_never_duplicates(spark):
-    root = os.path.join(fresh("catalog"), "songs")
+    lake = Versions(spark, fresh("catalog"))
+    titles = lambda: [r.title for r in lake.latest().read("songs", CATALOG_SCHEMA).collect()]
     base = [("S1", "T", "A", "AR", "R", 2000, 1.0, 1, 0.5, -3.0, 1, 100.0, 0.1, 0.2)]
     batch = spark.createDataFrame(base * 2, CATALOG_SCHEMA)
-    catalog.upsert_catalog(spark, batch, root)
-    catalog.upsert_catalog(spark, batch, root)
-    assert spark.read.parquet(root).count() == 1
+    catalog.upsert_catalog(lake, batch)
+    catalog.upsert_catalog(lake, batch)
+    assert titles() == ["T"]
     changed = [("S1", "T2") + base[0][2:]]
-    catalog.upsert_catalog(spark, spark.createDataFrame(changed, CATALOG_SCHEMA), root)
-    assert [r.title for r in spark.read.parquet(root).collect()] == ["T2"]
+    catalog.upsert_catalog(lake, spark.createDataFrame(changed, CATALOG_SCHEMA))
+    assert titles() == ["T2"]
     conflicting = spark.createDataFrame(base + changed, CATALOG_SCHEMA)
     with pytest.raises(catalog.ConflictingCatalogRows):
-        catalog.upsert_catalog(spark, conflicting, root)
-    assert [r.title for r in spark.read.parquet(root).collect()] == ["T2"]
+        catalog.upsert_catalog(lake, conflicting)
+    assert titles() == ["T2"]
 
 
 def test_catalog_csv_refuses_other_names(spark):
@@ -206,15 +208,19 @@ def test_catalog_csv_keeps_commas_quotes_and_non_ascii(spark):
 
 
 def test_compaction_keeps_rows_and_reduces_files(spark):
-    root = os.path.join(fresh("compact"), "auth")
+    lake = Versions(spark, fresh("compact"))
+    schema = silver.silver_schema("auth", with_landing_date=False)
     b = auth_bronze(spark, [(T0 + i, "CA", "free", True, T0 + i) for i in range(20)] + [(None, "CA", "free", True, T0)])
-    for i in range(5):
-        silver.run_silver(spark, "auth", b, codes(spark), root, mode=APPEND)
-    before = sorted(map(tuple, silver.read_silver(spark, root, "auth").drop("landing_date").collect()), key=str)
-    n_before = count_files(spark, root)
-    compact_partitions(spark, root, silver.silver_schema("auth", with_landing_date=False))
-    after = sorted(map(tuple, silver.read_silver(spark, root, "auth").drop("landing_date").collect()), key=str)
-    assert after == before and count_files(spark, root) < n_before
+    for _ in range(5):
+        with lake.change() as change:
+            change.write("auth", silver.silver_frame(b, codes(spark), "auth").drop("landing_date"), ["date_id"], append=True)
+    rows = lambda version: sorted(map(tuple, version.read("auth", schema).collect()), key=str)
+    before = lake.latest()
+    assert compact_partitions(lake, "auth", schema) == {"date_id=2026-03-02": 1, "date_id=__HIVE_DEFAULT_PARTITION__": 1}
+    after = lake.latest()
+    assert rows(after) == rows(before) and len(rows(after)) == 105
+    assert {n for n, _ in partition_files(after, "auth").values()} == {1}
+    assert compact_partitions(lake, "auth", schema) == {} and lake.latest().number == after.number
 
 
 def test_profile_upsert_order_does_not_matter(spark, sf01):

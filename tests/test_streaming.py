@@ -11,6 +11,8 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playlog.plans.rollups import read_rollup
+from playlog.sources.bronze import bronze_from_table
 from playlog.specs import LISTEN
 from playlog.streaming import continuous, counters, ingest, stateful
 from playlog.streaming.runner import drain, table_stream
@@ -151,6 +153,25 @@ def test_session_windows_merge_on_late_rows(spark):
     assert after == [(1, T0, T0 + 50 * MIN, 4), (2, T0, T0, 1)]
 
 
+def test_live_login_rollup_survives_restarts_and_replays(spark):
+    schema = bronze_from_table(spark.createDataFrame([], PLAY_SCHEMA), "auth").drop("landing_date").schema
+    row = lambda ts, level="free", state="CA", success=True: (
+        ts, 1, level, 0, "C", "01234", state, "ua", 0.0, 0.0, 7, "L", "F", None, 5, success, at(ts or T0))
+    feed = Feed(spark, schema)
+    run = lambda cp: drain(counters.start_rollup(feed.stream(), "auth", codes(spark), feed.path("r"), feed.path(cp)))
+    feed.add([row(T0), row(T0), row(T0 + 1, None), row(None), row(T0 + 60 * MIN, state=None, success=None)])
+    run("cp")
+    feed.add([row(T0 + 2), row(T0 - 24 * 60 * MIN)])  # a late row comes with a new one
+    run("cp")
+    got = lambda: sorted(((r.hour, r.level, r.stateName, r.success, r["count"])
+                          for r in read_rollup(spark, feed.path("r"), "auth").collect()), key=str)
+    want = [(T0 - 24 * 60 * MIN, "free", "California", "true", 1), (T0, "free", "California", "true", 3),
+            (T0, None, "California", "true", 1), (T0 + 60 * MIN, "free", None, None, 1)]
+    assert got() == sorted(want, key=str)
+    run("other")  # everything once more, into the same table
+    assert got() == sorted(want, key=str)
+
+
 def test_ingest_restart_keeps_objects_of_event_logs_only(spark):
     root = tempfile.mkdtemp(prefix="playlog-logs-")
     logs = os.path.join(root, "logs")
@@ -166,7 +187,7 @@ def test_ingest_restart_keeps_objects_of_event_logs_only(spark):
         os.utime(p, (t, t))
 
     # Made-up collector lines: good objects, a cut-off record, an array and a heartbeat.
-    write_log("h1", "listen_events", [(1, T0, '{"ts": 1}'), (2, T0, '{"ts": 2'), (3, T0 + 86_400_000, ' {"a": "b\tc"} ')])
+    write_log("h1", "listen_events", [(1, T0, '{"ts": 1}'), (2, T0, '{"ts": 2'), (3, T0 + 86_400_000, ' {"a":\t"bc"} ')])
     write_log("h1", "heartbeat_events", [(4, T0, '{"ok": true}')])
     glob = os.path.join(logs, "*", "*")
     drain(ingest.start_ingest(spark, glob, os.path.join(root, "bronze"), os.path.join(root, "cp"), 1))
@@ -174,7 +195,7 @@ def test_ingest_restart_keeps_objects_of_event_logs_only(spark):
     drain(ingest.start_ingest(spark, glob, os.path.join(root, "bronze"), os.path.join(root, "cp"), 1))
     got = sorted((r.line_id, r.kind, str(r.landing_date), r.line)
                  for r in ingest.read_bronze_lines(spark, os.path.join(root, "bronze")).collect())
-    assert got == [(1, "listen", "2026-03-02", '{"ts": 1}'), (3, "listen", "2026-03-03", ' {"a": "b\tc"} '),
+    assert got == [(1, "listen", "2026-03-02", '{"ts": 1}'), (3, "listen", "2026-03-03", ' {"a":\t"bc"} '),
                    (5, "status", "2026-03-02", '{"ts": 5}')]
 
 
