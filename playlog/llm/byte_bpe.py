@@ -14,17 +14,17 @@ import functools
 import os
 import re
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from playlog.llm.tables import read_table, sha256_of
-from playlog.llm.text_arrays import list_array
+from playlog.llm.text_arrays import list_array, text_chunks
 
 # How texts are split before the merges of these vocabularies apply.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,8 +37,8 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 # One character for each byte: U+0100 on, where no character is white space or combines with others.
 _CHARS = "".join(chr(0x100 + b) for b in range(256))
 
-# Encoded parts that a Python worker remembers: the first ones, among which are the frequent ones.
-_REMEMBERED = 400_000
+# Bytes of encoded parts that a Python worker remembers: the first ones, among which are the frequent ones.
+_REMEMBERED = 24 << 20
 
 
 def _varint(n: int) -> bytes:
@@ -84,6 +84,7 @@ class _Parts(dict):
 
     def __init__(self, vocabulary: tuple[bytes, ...]) -> None:
         self.whole = {token: struct.pack("<i", rank) for rank, token in enumerate(vocabulary)}
+        self.left = _REMEMBERED
         self.encoder = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(list(vocabulary)))
 
     def __missing__(self, part: str) -> bytes:
@@ -91,8 +92,9 @@ class _Parts(dict):
         ids = self.whole.get(raw)  # a part that is a token needs no merges
         if ids is None:
             ids = np.array(self.encoder.encode(codecs.charmap_decode(raw, "strict", _CHARS)[0]), np.int32).tobytes()
-        if len(part) <= 40 and len(self) < _REMEMBERED:
+        if len(part) <= 40 and self.left > 0:
             self[part] = ids
+            self.left -= 200 + len(ids)  # both objects and their place in the table
         return ids
 
 
@@ -106,18 +108,17 @@ def _parts(vocabulary: tuple[bytes, ...]) -> _Parts:
     return _Parts(vocabulary)
 
 
-def encode(text: Column, vocabulary: list[bytes]) -> Column:
-    """Token ids of a whole text as array<int>; a null or empty text has none."""
-    packed = b"".join(struct.pack("<H", len(t)) + t for t in vocabulary)
+def encode(texts: pa.Array, parts: _Parts) -> pa.Array:
+    """Token ids of whole texts as lists; a null or empty text has none."""
+    found = [b"".join(map(parts.__getitem__, split(text.as_py() or ""))) for text in texts]
+    flat = np.frombuffer(b"".join(found), np.int32)
+    return list_array(pa.array(flat), np.array([len(x) // 4 for x in found], np.int64))
 
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
-    def ids(texts: pa.Array) -> pa.Array:
-        parts = _parts(_unpacked(packed))
-        found = [b"".join(map(parts.__getitem__, split(text.as_py() or ""))) for text in texts]
-        flat = np.frombuffer(b"".join(found), np.int32)
-        return list_array(pa.array(flat), np.array([len(x) // 4 for x in found], np.int64))
 
-    return ids(text)
+def decode(ids: pa.Array, vocabulary: tuple[bytes, ...]) -> pa.Array:
+    """The bytes that lists of token ids stand for."""
+    token = vocabulary.__getitem__
+    return pa.array([b"".join(map(token, own.values.to_numpy().tolist())) for own in ids], pa.binary())
 
 
 @functools.lru_cache(maxsize=2)
@@ -130,24 +131,26 @@ def _unpacked(packed: bytes) -> tuple[bytes, ...]:
     return tuple(out)
 
 
-def decode(ids: Column, vocabulary: list[bytes]) -> Column:
-    """The bytes that token ids stand for, as binary."""
-    packed = b"".join(struct.pack("<H", len(t)) + t for t in vocabulary)
-
-    @F.arrow_udf(T.BinaryType())
-    def texts(lists: pa.Array) -> pa.Array:
-        token = _unpacked(packed).__getitem__
-        return pa.array([b"".join(map(token, own.values.to_numpy().tolist())) if own.is_valid else b"" for own in lists], pa.binary())
-
-    return texts(ids)
-
-
 def with_token_ids(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """`docs` (doc_id, text) with `ids` and `decoded`, the text that the ids decode to."""
+    """`docs` (doc_id, text) as doc_id, `ids` and `decoded`, the bytes that the ids decode to.
+
+    A null text is an empty one.  Repeated rows are encoded alike, and other columns are
+    left out.  A few megabytes of text are held at a time, or one longer text.
+    """
     folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
-    vocabulary = read_vocabulary(os.path.join(folder, VOCABULARY))
-    encoded = docs.select("doc_id", encode(F.col("text"), vocabulary).alias("ids"))
-    return encoded.withColumn("decoded", decode(F.col("ids"), vocabulary))
+    packed = b"".join(struct.pack("<H", len(t)) + t for t in read_vocabulary(os.path.join(folder, VOCABULARY)))
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = _unpacked(packed)
+        parts = _parts(vocabulary)
+        for batch in batches:
+            for first, bounds, _ in text_chunks(batch.column("text")):
+                rows = batch.slice(first, len(bounds) - 1)
+                ids = encode(rows.column("text"), parts)
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), ids, decode(ids, vocabulary)], ["doc_id", "ids", "decoded"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {kind}, ids array<int>, decoded binary")
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

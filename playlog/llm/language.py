@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from playlog.llm.ftrl import probabilities, train
 from playlog.llm.tables import crc_fold, read_table
-from playlog.llm.text_arrays import text_chunks
+from playlog.llm.text_arrays import text_pieces
 
 # The model is fitted on about this many documents of each language; frequencies are counted over all.
 TRAINING_DOCUMENTS = 1_500
@@ -33,7 +33,8 @@ _LOWER = np.array([ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in ma
 def _ngrams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers (2, characters) of the pair and the triple at each character, and the rows' bounds.
 
-    Where an n-gram would cross the end of its row stands `_NONE`.
+    Where an n-gram would cross the end of its row stands `_NONE`.  Texts of more than a
+    megabyte come in pieces that end at white space, each with rows of its own.
     """
     begins = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
     edges = begins[bounds]
@@ -53,11 +54,15 @@ def _ngrams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _rows(texts: pa.Array) -> Iterator[np.ndarray]:
     """The feature numbers of each text."""
-    for _, bounds, data in text_chunks(texts):
+    before = []
+    for _, bounds, data, _, goes_on in text_pieces(texts):
         found, edges = _ngrams(data, bounds)
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
             own = found[:, a:b].ravel()
-            yield own[own != _NONE]
+            before.append(own[own != _NONE])
+            if not goes_on:
+                yield np.concatenate(before)
+                before = []
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,27 +138,29 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf(T.StructType().add("lang", T.StringType()).add("score", T.DoubleType()))
     def predict(texts: pa.Array) -> pa.Array:
-        langs, best = [], []
-        for first, bounds, data in text_chunks(texts):
+        sums, used = np.zeros((len(texts), weights.shape[1])), np.zeros(len(texts))
+        letters = np.zeros(len(texts), bool)
+        for first, bounds, data, _, _ in text_pieces(texts):
             found, edges = _ngrams(data, bounds)
             n = len(bounds) - 1
+            here = slice(first, first + n)
             rows = np.repeat(np.arange(n), np.diff(edges))
-            used = np.bincount(rows, (found != _NONE).sum(axis=0), n)
-            scores = np.empty((n, weights.shape[1]))
+            used[here] += np.bincount(rows, (found != _NONE).sum(axis=0), n)
             for k in range(weights.shape[1]):
                 own = weights[:, k]
-                scores[:, k] = bias[k] + 10 * np.bincount(rows, own[found[0]] + own[found[1]], n) / np.maximum(1, used)
-            chances = probabilities(scores)
+                sums[here, k] += np.bincount(rows, own[found[0]] + own[found[1]], n)
             plain = ((data | 32) >= 97) & ((data | 32) <= 122)
-            letters = np.diff(np.r_[0, np.cumsum(plain)][bounds]) > 0
-            for k in range(n):
-                if names and (letters[k] or any(map(str.isalpha, texts[first + k].as_py() or ""))):
-                    top = int(chances[k, : len(names)].argmax())
-                    langs.append(names[top])
-                    best.append(float(chances[k, top]))
-                else:
-                    langs.append(UNDETERMINED)
-                    best.append(0.0)
+            letters[here] |= np.diff(np.r_[0, np.cumsum(plain)][bounds]) > 0
+        chances = probabilities(bias + 10 * sums / np.maximum(1, used)[:, None]) if len(texts) else sums
+        langs, best = [], []
+        for k in range(len(texts)):
+            if names and (letters[k] or any(map(str.isalpha, texts[k].as_py() or ""))):
+                top = int(chances[k, : len(names)].argmax())
+                langs.append(names[top])
+                best.append(float(chances[k, top]))
+            else:
+                langs.append(UNDETERMINED)
+                best.append(0.0)
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(best, pa.float64())], names=["lang", "score"])
 
     return predict(text)

@@ -1,10 +1,10 @@
 """Removing passages that repeat across documents, whole lines at a time.
 
-Every window of whole lines that holds just about `min_words` words is compared by a
-hash of its content.  The smallest line hash in a window sorts out beforehand those
-that cannot repeat; no window is left out otherwise.  Later windows with the content
-of an earlier one are joined into runs where they overlap or touch, and every run but
-the first of its kind is deleted.
+A window is a run of lines that holds just about `min_words` words; lines without a word
+are passed over.  Its fingerprint is its smallest line hash.  Windows are joined by
+fingerprint and verified by a hash of their content, so that a line which many texts
+share never pairs them up.  A match is extended both ways by the matches of the windows
+next to it, and the run of lines that they cover is deleted where it occurs again.
 """
 
 from __future__ import annotations
@@ -18,6 +18,10 @@ from playlog.llm.tables import read_table, stored
 # Repeated runs with fewer words stay: short lines recur by chance.
 MIN_WORDS = 20
 
+# A passage with so many windows is too much for one task, and at most `MOST_COMMON` passages are.
+COMMON_WINDOWS = 10_000
+MOST_COMMON = 50_000
+
 
 def _key(doc_id: Column, text: Column) -> Column:
     """Identifies a document; rows that repeat both id and text are one document."""
@@ -26,10 +30,10 @@ def _key(doc_id: Column, text: Column) -> Column:
 
 def _windows(docs: DataFrame, min_words: int) -> DataFrame:
     """Smallest runs of whole lines with `min_words` words, from each first line on and up to each last line."""
-    blanks = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
     lines = (
         docs.select("doc", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .select("doc", "at", F.xxhash64("line").alias("hash"), (blanks + 1).cast("bigint").alias("words"))
+        .select("doc", "at", F.xxhash64("line").alias("hash"), F.regexp_count("line", F.lit(r"\S+")).cast("bigint").alias("words"))
+        .where("words > 0")
         .repartition("doc")
         .dropDuplicates(["doc", "at"])
     )
@@ -61,16 +65,21 @@ def repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", m
         _key(F.col(doc_id), F.col(text)).alias("doc"), F.col(text).alias("text")
     )
     windows = stored(_windows(keyed, min_words), "line-windows")
-    repeated = windows.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint")
-    hits = windows.join(repeated, "fingerprint", "left_semi")
-    here = F.struct("doc", "first")
-    origin = (
-        hits.groupBy("fingerprint", "content")
-        .agg(F.min(here).alias("origin"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
+    place = ["fingerprint", "content"]
+    here = F.struct("doc", "first", "last")
+    # Counted as the table lies, so that a passage in very many texts is combined before the shuffle.
+    repeated = stored(
+        windows.groupBy(*place).agg(F.min(here).alias("origin"), F.count("*").alias("n")).where("n > 1"), "repeated-windows"
+    )
+    # Passages with this many windows go to all executors: there are no more than MOST_COMMON of them.
+    many = max(COMMON_WINDOWS, windows.count() // MOST_COMMON + 1)
+    common = windows.join(F.broadcast(repeated.where(F.col("n") >= many)), place, "left")
+    rare = common.where("origin IS NULL").drop("origin", "n").join(repeated.where(F.col("n") < many), place)
+    # The first occurrence stays whole: what overlaps it is no repeat.
+    begins_later = (F.col("doc") > F.col("origin.doc")) | (
+        (F.col("doc") == F.col("origin.doc")) & (F.col("first") > F.col("origin.last"))
     )
-    later = hits.join(origin, ["fingerprint", "content"]).where(here > F.col("origin")).select("doc", "first", "last")
+    later = common.where("origin IS NOT NULL").unionByName(rare).where(begins_later).select("doc", "first", "last")
     # Windows that overlap or touch grow into one run.
     in_order = Window.partitionBy("doc").orderBy("first", "last")
     reach = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -11,6 +11,8 @@ which decides about the loose candidates.
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -108,12 +110,20 @@ def _loose_spans(text: str) -> Iterator[tuple[str, int, int]]:
         yield from (("phone", *m.span()) for m in _LOCAL_PHONE.finditer(text))
 
 
+def _apart(spans: Iterator[tuple[str, int, int]], taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """The spans that overlap none of those taken."""
+    taken = sorted(taken, key=lambda s: s[1])
+    starts = [a for _, a, _ in taken]
+    reach = [0, *itertools.accumulate((b for *_, b in taken), max)]
+    return [s for s in spans if reach[bisect.bisect_left(starts, s[2])] <= s[1]]
+
+
 def _votes(text: str, kind: str, start: int, end: int, strict: bool) -> str:
     """The votes of pattern, gazetteer and context: + for personal data, - against, 0 for no opinion."""
     found, before = text[start:end], text[max(0, start - _BEFORE) : start]
     digits = _digits(found)
     known = {
-        "email": lambda: found.lower().endswith(_DOMAIN_ENDS),
+        "email": lambda: re.split("[^a-z0-9]", found.lower())[-1] in _DOMAIN_ENDS,
         "ip": lambda: int(found.split(".")[0]) not in _NO_HOST,
         "card": lambda: digits.startswith(_CARD_STARTS),
         "phone": lambda: digits.startswith(_COUNTRY_CODES) if strict else digits[0] not in "01" and digits[3] not in "01",
@@ -128,8 +138,7 @@ def _candidates(texts: pa.Array) -> pa.Array:
     for value in texts:
         text = value.as_py() or ""
         strict = list(strict_spans(text))
-        covered = [(a, b) for _, a, b in strict]
-        loose = [s for s in _loose_spans(text) if not any(a < s[2] and s[1] < b for a, b in covered)]
+        loose = _apart(_loose_spans(text), strict)
         rows.append(
             [
                 {"kind": k, "start": a, "end": b, "strict": sure, "votes": _votes(text, k, a, b, sure)}
@@ -170,7 +179,8 @@ def _accepted(candidates: DataFrame) -> list[str]:
     found.sort()
     counts = np.array([r["n"] for r in found], float)
     chance = label_probabilities([r["votes"] for r in found], counts)
-    # One feature for each vote of each labeler and one for each kind; a pattern weighs as its count, up to 20 examples.
+    # One feature for each vote of each labeler and one for each kind; a pattern weighs
+    # as the logarithm of its count, up to 20 examples.
     features = [
         np.array([3 * i + "-0+".index(v) for i, v in enumerate(r["votes"])] + [9 + KINDS.index(r["kind"]), 13]) for r in found
     ]

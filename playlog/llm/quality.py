@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from playlog.llm.ftrl import probabilities, train
 from playlog.llm.tables import crc_fold, read_table
-from playlog.llm.text_arrays import SPACES, byte_classes, mix, span_hashes, text_chunks, tokens
+from playlog.llm.text_arrays import SPACES, byte_classes, hashed_tokens, mix
 
 # The model is fitted on at most this many labelled documents, those with the smallest id hashes.
 TRAINING_DOCUMENTS = 10_000
@@ -32,24 +32,22 @@ _CLASSES = byte_classes({0: SPACES, 2: _SIGNS}, 1)
 _REPEAT = np.uint64(0x7265706561740001)
 
 
-def _features(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _features(words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers and their rows, one for each token and each pair of neighbours."""
-    starts, ends, rows = tokens(data, bounds, _CLASSES)
-    words = span_hashes(data, starts, ends)
     same = rows[1:] == rows[:-1]
     marked = words.copy()
     marked[1:][same & (words[1:] == words[:-1])] = _REPEAT
     pairs = mix(marked[:-1] * np.uint64(3) + marked[1:])[same]
     shift = np.uint64(64 - _BITS)
-    return np.r_[marked, pairs] >> shift, np.r_[rows, rows[1:][same]]
+    return (np.r_[marked, pairs] >> shift).astype(np.int32), np.r_[rows, rows[1:][same]]
 
 
 def _examples(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for _, bounds, data in text_chunks(texts):
-        features, rows = _features(data, bounds)
-        for row in range(len(bounds) - 1):
+    for n, words, own in hashed_tokens(texts, _CLASSES):
+        features, rows = _features(words, own)
+        for row in range(n):
             at, counts = np.unique(features[rows == row], return_counts=True)
-            yield np.r_[at.astype(np.int64), _BIAS], np.r_[_SCALE * counts / max(1, counts.sum()), 1.0]
+            yield np.r_[at, np.int32(_BIAS)], np.r_[_SCALE * counts / max(1, counts.sum()), 1.0]
 
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,9 +84,8 @@ def quality_score(text: Column, weights: np.ndarray) -> Column:
     @F.arrow_udf(T.DoubleType())
     def score(texts: pa.Array) -> pa.Array:
         sums = [np.empty(0)]
-        for _, bounds, data in text_chunks(texts):
-            features, rows = _features(data, bounds)
-            n = len(bounds) - 1
+        for n, words, own in hashed_tokens(texts, _CLASSES):
+            features, rows = _features(words, own)
             total = np.bincount(rows, weights[features], n)
             sums.append(weights[_BIAS] + _SCALE * total / np.maximum(1, np.bincount(rows, minlength=n)))
         return pa.array(probabilities(np.concatenate(sums)[:, None])[:, 0])

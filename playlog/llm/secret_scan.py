@@ -138,9 +138,12 @@ def _secrets(texts: pa.Array) -> pa.Array:
     for value in texts:
         data = value.as_buffer().to_pybytes() if value.is_valid else b""
         spans = []
-        for number, start, end in scan(data):
-            before = start if data.isascii() else len(data[:start].decode())
-            spans.append({"kind": RULES[number].kind, "start": before, "end": before + end - start})
+        at, chars = 0, 0
+        for number, start, end in sorted(scan(data), key=lambda s: s[1]):
+            # Characters are counted on from the span before.
+            chars += len(data[at:start].decode())
+            at = start
+            spans.append({"kind": RULES[number].kind, "start": chars, "end": chars + end - start})
         found.append(spans)
     return pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 

@@ -39,7 +39,7 @@ from pyspark.sql.window import Window
 
 from playlog.llm.components import connected_components
 from playlog.llm.tables import keep_ids, read_table, stored
-from playlog.llm.text_arrays import WORDS, list_array, mix, span_hashes, text_chunks, tokens
+from playlog.llm.text_arrays import WORDS, hashed_tokens, list_array, mix
 
 # Size and two checksums of a set's hashes: equal sets have equal keys.
 SET_KEY = ["n_shingles", "sum_a", "sum_b"]
@@ -101,15 +101,13 @@ class LinkRule:
         )
 
 
-def _word_sets(data: np.ndarray, bounds: np.ndarray, length: int) -> list[np.ndarray]:
-    """The sorted distinct hashes of each row's shingles of `length` words, below 2**63."""
-    starts, ends, rows = tokens(data, bounds, WORDS)
-    words = span_hashes(data, starts, ends)
+def _word_sets(n: int, words: np.ndarray, rows: np.ndarray, length: int) -> list[np.ndarray]:
+    """The sorted distinct hashes of the shingles of `length` words in each of `n` rows, below 2**63."""
     factors = [np.uint64(2 * k + 0x51ED270B7A4F3C01) for k in range(length)]
     size = max(0, len(words) - length + 1)
     shingles = mix(sum((words[k : k + size] * f for k, f in enumerate(factors)), np.zeros(size, np.uint64)))
     shingles >>= np.uint64(1)
-    first = np.searchsorted(rows, np.arange(len(bounds)))
+    first = np.searchsorted(rows, np.arange(n + 1))
     sets = []
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
         if b - a >= length:
@@ -125,7 +123,7 @@ def _word_sets(data: np.ndarray, bounds: np.ndarray, length: int) -> list[np.nda
 
 
 def _sets(texts: pa.Array, length: int) -> list[np.ndarray]:
-    return [own for _, bounds, data in text_chunks(texts) for own in _word_sets(data, bounds, length)]
+    return [own for found in hashed_tokens(texts, WORDS) for own in _word_sets(*found, length)]
 
 
 def _hash_lists(sets: list[np.ndarray]) -> pa.Array:
@@ -140,8 +138,8 @@ def _sketch(text: Column, rule: LinkRule) -> Column:
     @F.arrow_udf(_SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
         sizes, sums, others, kept = [], [], [], []
-        for _, bounds, data in text_chunks(texts):
-            for own in _word_sets(data, bounds, rule.words):
+        for found in hashed_tokens(texts, WORDS):
+            for own in _word_sets(*found, rule.words):
                 sizes.append(len(own))
                 sums.append(own.sum(dtype=np.uint64))
                 others.append(mix(own).sum(dtype=np.uint64))

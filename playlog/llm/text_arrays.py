@@ -13,6 +13,9 @@ import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
 
+# Powers that a worker keeps: enough for any chunk but one with a very long word.
+_KEPT_POWERS = CHUNK_BYTES + (1 << 16)
+
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[str, np.ndarray] = {}
@@ -96,10 +99,10 @@ def tokens(data: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> tuple[n
 def _power_table(name: str, base: int, size: int) -> np.ndarray:
     table = _powers.get(name)
     if table is None or len(table) < size:
-        table = np.full(max(size, CHUNK_BYTES + 1), base, np.uint64)
+        table = np.full(max(size, _KEPT_POWERS), base, np.uint64)
         table[0] = 1
         np.cumprod(table, out=table)
-        if size <= 8 * CHUNK_BYTES:
+        if size <= _KEPT_POWERS:
             _powers[name] = table
     return table[:size]
 
@@ -115,6 +118,25 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((prefix[ends] - prefix[starts]) * _power_table("inverse", _BASE_INVERSE, size)[starts])
 
 
+def hashed_tokens(texts: pa.Array, classes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(number of texts, token hashes, their texts counted from 0) for runs of whole texts.
+
+    Tokens are runs of one class of bytes, white space being class 0.  Long texts are
+    hashed in pieces, so memory follows the number of their tokens and not of their bytes.
+    """
+    waiting = []
+    for _, bounds, data, _, goes_on in text_pieces(texts):
+        starts, ends, rows = tokens(data, bounds, classes)
+        waiting.append(span_hashes(data, starts, ends))
+        if not goes_on:
+            if len(waiting) > 1:
+                hashes = np.concatenate(waiting)
+                yield 1, hashes, np.zeros(len(hashes), np.int64)
+            else:
+                yield len(bounds) - 1, waiting[0], rows
+            waiting = []
+
+
 def list_array(values: pa.Array, counts: np.ndarray) -> pa.Array:
     """A list column with `counts` of the given values in each row."""
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32)), values)

@@ -161,3 +161,42 @@ def test_short_benchmark_passages_are_found_at_every_place(spark):
     bench = spark.createDataFrame(items, "item_id int, text string")
     got = {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(table(spark, docs), bench).collect()}
     assert got == {(i, i // 100) for i, _ in docs}
+
+
+def brute_deletions(rows, min_words=20):
+    """Line numbers that go, by document: every window compared with all earlier ones."""
+    first_seen, gone = {}, {i: set() for i, _ in rows}
+    for doc_id, text in sorted(rows):
+        lines = [(at, line) for at, line in enumerate((text or "").split("\n")) if line.split()]
+        size = [len(line.split()) for _, line in lines]
+        windows = set()
+        for k in range(len(lines)):
+            for step in (1, -1):
+                end, n = k, size[k]
+                while n < min_words and 0 <= end + step < len(lines):
+                    end += step
+                    n += size[end]
+                if n >= min_words:
+                    windows.add((min(k, end), max(k, end)))
+        for a, b in sorted(windows):
+            content = tuple(line for _, line in lines[a : b + 1])
+            origin, last = first_seen.setdefault(content, (doc_id, lines[b][0]))
+            if origin < doc_id or lines[a][0] > last:
+                gone[doc_id].update(range(lines[a][0], lines[b][0] + 1))
+    return gone
+
+
+def test_deleted_lines_equal_brute_force(spark, monkeypatch):
+    r = random.Random(12)
+    lines = [" ".join(words(k, r.choice([0, 1, 4, 9, 12, 25]))) for k in range(12)]
+    rows = [(i, "\n".join(r.choice(lines[:k]) for _ in range(r.randint(1, 14)))) for i, k in enumerate([4, 8, 12] * 40)]
+    rows += [(500, "\n".join([" ".join(words(77, 12))] * 4)), (501, "a\n" + "\n" * 23 + "b"), (502, None), (503, "")]
+    gone = brute_deletions(rows)
+    assert gone[500] == {2, 3} and not gone[501] and sum(map(len, gone.values())) > 200
+    want = {
+        i: (t if not gone[i] else "\n".join(x for at, x in enumerate(t.split("\n")) if at not in gone[i]), len(gone[i])) for i, t in rows
+    }
+    for common in (10_000, 5):  # the same whether or not a passage counts as very common
+        monkeypatch.setattr(line_dedup, "COMMON_WINDOWS", common)
+        out = line_dedup.drop_repeated_lines(table(spark, rows)).select("row.doc_id", "text", "deleted_lines").collect()
+        assert {r.doc_id: (r.text, r.deleted_lines) for r in out} == want

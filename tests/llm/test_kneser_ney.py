@@ -71,7 +71,7 @@ def test_long_texts_give_the_same_pairs_in_pieces(monkeypatch):
     monkeypatch.setattr(text_arrays.text_pieces, "__defaults__", (16,))
     monkeypatch.setattr(text_arrays, "CHUNK_BYTES", 16)
     pieces = [np.concatenate(c) for c in zip(*kneser_ney._token_pairs(texts))]
-    assert len(whole[0]) == 200 + 1 + 1 + 4 + 81 + 2
+    assert len(whole[0]) == 201 + 1 + 1 + 4 + 81 + 2
     for a, b in zip(whole, pieces):
         assert (a == b).all()
 
