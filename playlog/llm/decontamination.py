@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.llm.tables import read_table, stored
+from playlog.llm.tables import BROADCAST_IDS, read_table, stored
 
 # An overlap is contamination from this many equal words on.
 MIN_EQUAL_WORDS = 13
@@ -25,9 +25,8 @@ MISMATCH_COST = 4
 # and the mask fits around the first.
 MASK = "1111011"
 
-# Seeds of the benchmark are sent to every executor up to this many: 60 bytes each with their words' share.
+# Seeds of the benchmark are sent to every executor up to this many, at 20 bytes each.
 BROADCAST_SEEDS = 500_000
-BROADCAST_BYTES = 32 << 20
 
 
 def _words(text: Column) -> Column:
@@ -47,8 +46,8 @@ def _seeds(words: Column) -> Column:
     return F.transform(places, at_place)
 
 
-def _exploded(df: DataFrame, place: str) -> DataFrame:
-    return df.select(*df.columns, F.posexplode(_seeds(F.col("words"))).alias(place, "seed"))
+def _exploded(df: DataFrame, key: str, place: str) -> DataFrame:
+    return df.select(key, F.posexplode(_seeds(F.col("words"))).alias(place, "seed"))
 
 
 def _overlap(start: Column) -> Column:
@@ -101,30 +100,39 @@ def benchmark_overlaps(
     """`doc_id`, `item_id`, `first_word`, `words`, `equal_words`: the longest overlap of each document with each item.
 
     `words` is the overlap's length from word `first_word` (from 0) of the document on,
-    `equal_words` how many of them agree.  Of items with equal words only the smallest id
-    is reported.  Texts and items that are null or shorter than the mask overlap with
-    nothing.  Documents that share an id are reported together; a null id is kept.
+    `equal_words` how many of them agree.  An overlap counts from `MIN_EQUAL_WORDS` equal
+    words on, or if it has all words of a shorter item.  Of items with equal words only the
+    smallest id is reported.  Texts and items that are null or shorter than the mask overlap
+    with nothing.  Documents that share an id are reported together; a null id is kept.
     """
     items = (
-        benchmark.select(F.col(item_id).alias("item_id"), _words(F.col(text)).alias("item_words"))
-        .where(F.size("item_words") >= MIN_EQUAL_WORDS)
-        .groupBy("item_words")
+        benchmark.select(F.col(item_id).alias("item_id"), _words(F.col(text)).alias("words"))
+        .where(F.size("words") >= len(MASK))
+        .groupBy("words")
         .agg(F.min("item_id").alias("item_id"))
     )
-    items = items.withColumnRenamed("item_words", "words")
-    item_seeds = stored(
-        _exploded(items, "item_place").withColumnRenamed("words", "item_words"),
-        "benchmark-seeds",
+    items = stored(items, "benchmark-items")
+    seeds = stored(_exploded(items, "item_id", "item_place"), "benchmark-seeds")
+    if seeds.count() <= BROADCAST_SEEDS:
+        seeds = F.broadcast(seeds)
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    places = _exploded(texts.select("doc_id", _words(F.col("text")).alias("words")), "doc_id", "place")
+    # Only places are joined.  Every way to lay an item over a document is then compared once.
+    laid = stored(
+        places.join(seeds, "seed").select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("start")).distinct(),
+        "benchmark-hits",
+    )
+    hit = laid.select(F.col("doc_id").alias("hit_id")).distinct()
+    few = hit.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    held = texts.join(F.broadcast(hit) if few else hit, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_semi")
+    held = held.select(F.col("doc_id").alias("held_id"), _words(F.col("text")).alias("words"))
+    pairs = laid.join(items.withColumnRenamed("words", "item_words"), "item_id").join(
+        held, F.col("doc_id").eqNullSafe(F.col("held_id"))
     )
-    n, size = item_seeds.agg(F.count("*"), F.coalesce(F.sum(F.size("item_words") * 4 + 40), F.lit(0))).first()
-    if n <= BROADCAST_SEEDS and size <= BROADCAST_BYTES:
-        item_seeds = F.broadcast(item_seeds)
-    places = _exploded(docs.select(F.col(doc_id).alias("doc_id"), _words(F.col(text)).alias("words")), "place")
-    hits = places.join(item_seeds, "seed")
     best = F.max(F.struct("o.equal_words", "o.words", (-F.col("o.first_word")).alias("place"))).alias("o")
     return (
-        hits.select("doc_id", "item_id", _overlap(F.col("place") - F.col("item_place")).alias("o"))
-        .where(F.col("o.equal_words") >= MIN_EQUAL_WORDS)
+        pairs.select("doc_id", "item_id", F.size("item_words").alias("size"), _overlap(F.col("start")).alias("o"))
+        .where(F.col("o.equal_words") >= F.least(F.lit(MIN_EQUAL_WORDS), F.col("size")))
         .groupBy("doc_id", "item_id")
         .agg(best)
         .select(

@@ -163,6 +163,18 @@ def test_short_benchmark_passages_are_found_at_every_place(spark):
     assert got == {(i, i // 100) for i, _ in docs}
 
 
+def test_short_items_count_when_all_words_match(spark, monkeypatch):
+    item = words(900, 12)
+    docs = [(1, " ".join(words(1, 9) + item + words(2, 9))), (2, " ".join(item[:11])), (3, " ".join(words(3, 5) + item[1:])),
+            (None, " ".join(item * 300))]
+    bench = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(item[:3]))], "item_id int, text string")
+    for broadcast in (500_000, 0):  # the same with and without a broadcast
+        monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", broadcast)
+        monkeypatch.setattr(decontamination, "BROADCAST_IDS", broadcast)
+        got = {tuple(r) for r in decontamination.benchmark_overlaps(table(spark, docs), bench).collect()}
+        assert got == {(1, 1, 9, 12, 12), (None, 1, 0, 12, 12)}
+
+
 def brute_deletions(rows, min_words=20):
     """Line numbers that go, by document: every window compared with all earlier ones."""
     first_seen, gone = {}, {i: set() for i, _ in rows}
