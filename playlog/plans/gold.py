@@ -14,8 +14,16 @@ from pyspark.sql import types as T
 from playlog.functions.sqltext import GOLD_LISTEN
 from playlog.operators.enrich import join_songs
 from playlog.plans.silver import read_silver, read_silver_days, run_silver, silver_from_warehouse
-from playlog.session import new_work_dir
-from playlog.sinks.lake import REPLACE, list_dirs, partition_dir, read_partitioned, read_partitions, write_partitioned
+from playlog.session import new_work_dir, run_concurrently
+from playlog.sinks.lake import (
+    NULL_PARTITION,
+    REPLACE,
+    list_dirs,
+    partition_dir,
+    read_partitioned,
+    read_partitions,
+    write_partitioned,
+)
 from playlog.sources import tables
 from playlog.sources.bronze import bronze_from_table
 from playlog.specs import CATALOG_SCHEMA, GOLD_COLUMNS, LISTEN
@@ -67,15 +75,14 @@ def gold_from_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_listen(spark: SparkSession, root: str) -> DataFrame:
-    """Silver plays stored by day, then joined day by day into the gold table."""
+    """Silver plays stored by day, then joined into the gold table by one job a day, several days side by side."""
     silver_root = new_work_dir(spark, "silver-listen")
     gold_root = new_work_dir(spark, "gold-listen")
     bronze = bronze_from_table(tables.listen_events(spark, root), "listen")
     run_silver(spark, "listen", bronze, tables.state_codes(spark, root), silver_root)
     catalog = tables.songs(spark, root)
-    days = [r["date_id"] for r in read_silver(spark, silver_root, "listen").select("date_id").distinct().collect()]
-    for day in sorted(d for d in days if d is not None):
-        run_gold(spark, silver_root, catalog, gold_root, date_ids=[day])
+    days = [d.removeprefix("date_id=") for d in list_dirs(spark, silver_root) if not d.endswith(NULL_PARTITION)]
+    run_concurrently(lambda day: run_gold(spark, silver_root, catalog, gold_root, date_ids=[day]), days)
     return read_gold(spark, gold_root)
 
 

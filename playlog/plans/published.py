@@ -18,10 +18,9 @@ from playlog.functions.sqltext import DATE_ID
 from playlog.functions.time import date_id
 from playlog.operators.rollup import hourly_rollup, with_storage_day
 from playlog.plans.gold import gold_frame, gold_schema
-from playlog.plans.refresh import run_concurrently
 from playlog.plans.rollups import rollup_schema
 from playlog.plans.silver import silver_frame, silver_schema
-from playlog.session import cut_lineage, maybe_broadcast, new_work_dir
+from playlog.session import cut_lineage, maybe_broadcast, new_work_dir, run_concurrently
 from playlog.sinks.lake import NULL_PARTITION, list_dirs, partition_dir, read_partitioned, write_partitioned
 from playlog.sinks.versions import Change, Version, Versions
 from playlog.sources import tables

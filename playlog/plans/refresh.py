@@ -12,7 +12,6 @@ is then one silver job per kind and one rebuild per table, not one per day.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ from playlog.operators.rollup import hourly_rollup
 from playlog.plans.gold import read_gold, run_gold
 from playlog.plans.rollups import read_rollup, write_rollup
 from playlog.plans.silver import landed_folders, read_silver, read_silver_days, run_silver
-from playlog.session import new_work_dir
+from playlog.session import new_work_dir, run_concurrently
 from playlog.sinks.lake import APPEND, NULL_PARTITION, REPLACE, partition_dir, read_partitioned, write_partitioned
 from playlog.sources import tables
 from playlog.sources.bronze import bronze_from_table
@@ -105,15 +104,6 @@ def refresh(spark: SparkSession, lake: Lake, bronze_by_kind: dict, codes: DataFr
     return rebuilt
 
 
-def run_concurrently(step, items) -> None:
-    """Run `step(item)` for every item in its own thread; Spark schedules the jobs side by side."""
-    if not items:
-        return
-    with ThreadPoolExecutor(max_workers=len(items)) as pool:
-        for f in [pool.submit(step, i) for i in items]:
-            f.result()
-
-
 def landing_days(bronze_by_kind: dict) -> list[str]:
     """All landing days of the bronze inputs, in order."""
     out = None

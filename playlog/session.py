@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def run_concurrently(step, items, at_once: int = 8) -> None:
+    """Run `step(item)` for every item, `at_once` side by side in threads; Spark schedules their jobs together."""
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
+        for done in [pool.submit(step, item) for item in items]:
+            done.result()
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when `df` has no more than `max_rows` rows (reads at most max_rows + 1)."""
     return df.limit(max_rows + 1).count() <= max_rows

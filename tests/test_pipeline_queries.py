@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from row_checks import assert_same_rows
-from playlog.plans import capacity, catalog, gold, rollups, silver
+from playlog.plans import audits, capacity, catalog, gold, rollups, silver
 from playlog.specs import GOLD_COLUMNS, SPECS
 
 CASES = [
@@ -23,6 +23,9 @@ CASES = [
     (capacity.peak_concurrent_plays, capacity.PEAK_CONCURRENT_PLAYS_SQL, ["date_id", "peak_plays", "peak_at"]),
     (catalog.resolve_plays_to_catalog, catalog.RESOLVE_PLAYS_TO_CATALOG_SQL,
      ["ts", "userId", "sessionId", "itemInSession", "artist", "song", "song_id", "match"]),
+    (audits.silver_anonymity_audit, audits.SILVER_ANONYMITY_AUDIT_SQL, ["trait", "users", "singled_out"]),
+    (audits.play_log_reconciliation, audits.PLAY_LOG_RECONCILIATION_SQL,
+     ["date_id", "plays", "in_both", "listen_only", "page_view_only", "song_differs"]),
     (rollups.hourly_plays, rollups.HOURLY_PLAYS_SQL, ["hour", "plays"]),
 ]
 
