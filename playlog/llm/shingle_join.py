@@ -143,7 +143,7 @@ def _sketch(text: Column, rule: LinkRule) -> Column:
                 sizes.append(len(own))
                 sums.append(own.sum(dtype=np.uint64))
                 others.append(mix(own).sum(dtype=np.uint64))
-                kept.append(own[: np.searchsorted(own, bound)])
+                kept.append(own[: np.searchsorted(own, bound)].copy())  # a view would keep the whole set
         columns = [
             pa.array(sizes, pa.int64()),
             pa.array(np.array(sums, np.uint64).view(np.int64)),

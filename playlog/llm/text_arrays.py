@@ -1,7 +1,7 @@
 """Vectorised tokenizing and hashing of Arrow string columns.
 
 Texts are read straight from Arrow's buffers as UTF-8 bytes, in chunks of a few
-megabytes, so that memory does not depend on how many rows a batch holds.
+hundred kilobytes, so that memory does not depend on how many rows a batch holds.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 # Powers that a worker keeps: enough for any chunk but one with a very long word.
 _KEPT_POWERS = CHUNK_BYTES + (1 << 16)
