@@ -135,7 +135,7 @@ def with_token_ids(docs: DataFrame, tokenizer_folder: str | None = None) -> Data
     """`docs` (doc_id, text) as doc_id, `ids` and `decoded`, the bytes that the ids decode to.
 
     A null text is an empty one.  Repeated rows are encoded alike, and other columns are
-    left out.  A few megabytes of text are held at a time, or one longer text.
+    left out.  One chunk of texts is held at a time, or one longer text.
     """
     folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
     packed = b"".join(struct.pack("<H", len(t)) + t for t in read_vocabulary(os.path.join(folder, VOCABULARY)))

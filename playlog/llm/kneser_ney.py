@@ -45,7 +45,7 @@ _PARTIAL = "part int, keys binary, counts binary"
 
 
 def _token_pairs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(rows, previous, token) hashes of every token, its end tokens included, a few megabytes of text at a time."""
+    """(rows, previous, token) hashes of every token, its end tokens included, one chunk of text at a time."""
     last = _START
     for first, bounds, data, begun, goes_on in text_pieces(texts):
         starts, ends, rows = tokens(data, bounds, WORDS)

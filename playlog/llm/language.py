@@ -33,8 +33,8 @@ _LOWER = np.array([ord(c.lower()) if len(c.lower()) == 1 else ord(c) for c in ma
 def _ngrams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers (2, characters) of the pair and the triple at each character, and the rows' bounds.
 
-    Where an n-gram would cross the end of its row stands `_NONE`.  Texts of more than a
-    megabyte come in pieces that end at white space, each with rows of its own.
+    Where an n-gram would cross the end of its row stands `_NONE`.  Long texts
+    come in pieces that end at white space, each with rows of its own.
     """
     begins = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
     edges = begins[bounds]
