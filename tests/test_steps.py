@@ -93,9 +93,10 @@ def test_typed_dimensions_coerce_and_fill_absent_columns(spark):
     assert listen.key is None and listen.year == 2000.0
 
 
-def test_reference_date_examples(spark):
-    df = spark.createDataFrame([(1630000000000,), (1631000000000,)], "ts long")
-    assert [r[0] for r in df.select(date_id(F.col("ts"))).collect()] == ["2021-08-26", "2021-09-07"]
+def test_event_days_change_at_midnight_utc(spark):
+    midnight = 1772409600000  # 2026-03-02 00:00 UTC
+    df = spark.createDataFrame([(midnight - 1,), (midnight,), (midnight + 86_399_999,), (-1,)], "ts long")
+    assert [r[0] for r in df.select(date_id(F.col("ts"))).collect()] == ["2026-03-01", "2026-03-02", "2026-03-02", "1969-12-31"]
 
 
 def test_time_functions_agree_with_python_for_random_times(spark):
