@@ -13,13 +13,13 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlog.functions.time import date_id
 from playlog.operators.stats import scalar
 from playlog.plans.sessions import session_table
+from playlog.session import cut_lineage
 from playlog.sources import tables
 
 # Relative standard deviation of the distinct-count sketch: 5% is five deviations away.
@@ -104,7 +104,8 @@ def heavy_hitters(pairs: DataFrame, k: int = HEAVY_HITTER_COUNTERS) -> DataFrame
     found with a bounded top-(k+1) selection.
     """
     partial = pairs.mapInPandas(_misra_gries_batches(k), "artist string, song string, count long")
-    summed = partial.groupBy("artist", "song").agg(F.sum("count").alias("count"))
+    # Kept, so that finding the cut and applying it don't read the data twice.
+    summed = cut_lineage(partial.groupBy("artist", "song").agg(F.sum("count").alias("count")))
     kth = summed.orderBy(F.col("count").desc()).limit(k + 1)
     cut = scalar(kth.agg(F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0))))
     return summed.select("artist", "song", (F.col("count") - F.lit(cut)).alias("est")).where(F.col("est") > 0)
@@ -123,12 +124,3 @@ def approx_top_songs(spark: SparkSession, root: str, top: int = 20) -> DataFrame
 TOP_SONGS_EXACT_SQL = """
 SELECT artist, song, count(*) AS plays FROM listen_events
 WHERE artist IS NOT NULL AND song IS NOT NULL GROUP BY ALL"""
-
-
-def merge_summaries(a: pd.Series, b: pd.Series, k: int) -> pd.Series:
-    """Merge two Misra-Gries summaries (used by tests to check the bound)."""
-    s = a.add(b, fill_value=0)
-    if len(s) > k:
-        cut = s.nlargest(k + 1).iloc[-1]
-        s = s[s > cut] - cut
-    return s

@@ -1,24 +1,24 @@
-"""Per-user state kept up to date by upserts: current profile and level history.
+"""The current profile of every user, kept up to date by upserts.
 
-Both tables are partitioned by a hash bucket of ``userId``.  An upsert reads
-and rewrites only the buckets its users fall in, so a daily update costs in
-proportion to the day's users, not to the whole table.
+An upsert appends one row for each user of its batch and reads nothing that is stored.
+Readers take each user's latest row, and after a number of upserts the rows are folded
+into one per user, so both stay in proportion to the users.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playlog.functions.time import epoch_day, landing_date
-from playlog.session import cut_lineage, new_work_dir
-from playlog.sinks.lake import REPLACE, read_partitions, write_partitioned
+from playlog.functions.time import landing_date
+from playlog.session import new_work_dir
+from playlog.sinks.versions import Versions
 from playlog.sources import tables
-from playlog.sources.lookups import strip_ws
-from playlog.sources.tables import EVENT_TABLES
 
-USER_BUCKETS = 64
+PROFILES = "profiles"
+# Upserts kept side by side before their rows are folded.
+FOLD_AFTER = 16
 PROFILE_FIELDS = ("level", "city", "state", "gender", "userAgent", "registration")
 PROFILE_COLUMNS = ("userId", "last_seen_ts") + PROFILE_FIELDS
 
@@ -28,20 +28,15 @@ PROFILE_SCHEMA = T.StructType([
     T.StructField("state", T.StringType()), T.StructField("gender", T.StringType()),
     T.StructField("userAgent", T.StringType()), T.StructField("registration", T.LongType()),
     T.StructField("item_in_session", T.IntegerType()), T.StructField("arrived_at", T.TimestampType()),
-    T.StructField("bucket", T.IntegerType()),
 ])
 
 
-def user_bucket(col="userId", buckets: int = USER_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
 def _latest(rows: DataFrame) -> DataFrame:
     """The latest row per user by (ts, itemInSession, arrived_at), as profile rows."""
     order = F.struct("last_seen_ts", "item_in_session", "arrived_at")
-    payload = F.struct(*[F.col(c) for c in PROFILE_SCHEMA.fieldNames() if c not in ("userId", "bucket")])
+    payload = F.struct(*[F.col(c) for c in PROFILE_SCHEMA.fieldNames() if c != "userId"])
     best = rows.groupBy("userId").agg(F.max_by(payload, order).alias("_p"))
-    return best.select("userId", "_p.*").withColumn("bucket", user_bucket())
+    return best.select("userId", "_p.*")
 
 
 def profile_rows(page_views: DataFrame) -> DataFrame:
@@ -54,23 +49,23 @@ def profile_rows(page_views: DataFrame) -> DataFrame:
 def upsert_profiles(spark: SparkSession, page_views: DataFrame, profile_root: str) -> None:
     """Upsert the latest page view of each user into the profile table.
 
-    Stored and new rows are ranked together by the same key, so an older row
-    never overwrites a newer one and batches can be applied in any order.
+    All rows of a user are ranked by the same key, so an older row never
+    overwrites a newer one and batches can be applied in any order.
     """
-    new = _latest(profile_rows(page_views)).cache()
-    buckets = [r[0] for r in new.select("bucket").distinct().collect()]
-    stored = read_partitions(spark, profile_root, PROFILE_SCHEMA, "bucket", buckets)
-    merged = cut_lineage(_latest(stored.drop("bucket").unionByName(new.drop("bucket"))))
-    write_partitioned(merged, profile_root, ["bucket"], mode=REPLACE, skip_empty=False)
-    new.unpersist()
+    with Versions(spark, profile_root).change() as change:
+        change.write(PROFILES, _latest(profile_rows(page_views)), append=True)
+        if len(change.folders(PROFILES)) > FOLD_AFTER:
+            change.write(PROFILES, _latest(change.read(PROFILES, PROFILE_SCHEMA)))
 
 
 def read_profiles(spark: SparkSession, profile_root: str) -> DataFrame:
-    return spark.read.schema(PROFILE_SCHEMA).parquet(profile_root).select(*PROFILE_COLUMNS)
+    rows = Versions(spark, profile_root).latest().read(PROFILES, PROFILE_SCHEMA)
+    return _latest(rows).select(*PROFILE_COLUMNS)
 
 
-def _landing_halves(page_views: DataFrame):
-    days = sorted(r[0] for r in page_views.select(landing_date("arrived_at").cast("string")).distinct().collect())
+def landing_halves(events: DataFrame) -> tuple[list[str], list[str]]:
+    """The earlier and the later landing days of `events`."""
+    days = sorted(r[0] for r in events.select(landing_date("arrived_at").cast("string")).distinct().collect())
     mid = len(days) // 2
     return days[:mid], days[mid:]
 
@@ -79,7 +74,7 @@ def latest_user_profile(spark: SparkSession, root: str) -> DataFrame:
     """Current profile per user, built by upserting the later landing days before the earlier ones."""
     profile_root = new_work_dir(spark, "profiles")
     pv = tables.page_view_events(spark, root)
-    early, late = _landing_halves(pv)
+    early, late = landing_halves(pv)
     day = landing_date("arrived_at").cast("string")
     for part in (late, early):
         if part:
@@ -93,98 +88,3 @@ SELECT userId, p.ts AS last_seen_ts, p.level, p.city, p.state, p.gender, p.userA
                           'userAgent': userAgent, 'registration': registration},
                          (ts, itemInSession, arrived_at)) AS p
   FROM page_view_events WHERE userId IS NOT NULL AND ts IS NOT NULL GROUP BY userId)"""
-
-
-# Level history ---------------------------------------------------------------
-
-OBSERVATION_SCHEMA = T.StructType([
-    T.StructField("userId", T.LongType()), T.StructField("ts", T.LongType()),
-    T.StructField("level", T.StringType()), T.StructField("bucket", T.IntegerType()),
-])
-HISTORY_SCHEMA = T.StructType([
-    T.StructField("userId", T.LongType()), T.StructField("level", T.StringType()),
-    T.StructField("valid_from", T.LongType()), T.StructField("valid_to", T.LongType()),
-    T.StructField("bucket", T.IntegerType()),
-])
-LEVELS = ("free", "paid")
-
-
-def level_observations(events: DataFrame) -> DataFrame:
-    """Distinct (userId, ts, level) with level normalized to free or paid."""
-    lvl = F.lower(strip_ws("level"))
-    rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull() & F.col("level").isNotNull())
-    return (rows.select("userId", "ts", lvl.alias("level")).where(F.col("level").isin(*LEVELS))
-            .distinct().withColumn("bucket", user_bucket()))
-
-
-def level_periods(obs: DataFrame) -> DataFrame:
-    """Validity periods from observations: maximal runs of one level per user.
-
-    Rows are ordered by (ts, level), which puts free before paid at equal ts.
-    The run boundaries are found per (user, day) first, so a very active user
-    is spread over many tasks; only one summary row per user and day is then
-    ordered per user to link days, and only the (few) change points are
-    ordered per user to close each period.
-    """
-    day = epoch_day("ts")
-    o = obs.withColumn("_day", day)
-    w_day = Window.partitionBy("userId", "_day").orderBy("ts", "level")
-    o = o.withColumn("_prev", F.lag("level").over(w_day))
-    order = F.struct("ts", "level")
-    days = o.groupBy("userId", "_day").agg(F.max_by("level", order).alias("_last"))
-    w_user = Window.partitionBy("userId").orderBy("_day")
-    days = days.withColumn("_prev_day_last", F.lag("_last").over(w_user)).drop("_last")
-    o = o.join(days, ["userId", "_day"])
-    prev = F.when(F.col("_prev").isNotNull(), F.col("_prev")).otherwise(F.col("_prev_day_last"))
-    starts = o.where(prev.isNull() | (prev != F.col("level"))).select("userId", "level", F.col("ts").alias("valid_from"))
-    w_next = Window.partitionBy("userId").orderBy("valid_from", "level")
-    return starts.withColumn("valid_to", F.lead("valid_from").over(w_next))
-
-
-def update_level_history(spark: SparkSession, events: DataFrame, root: str) -> None:
-    """Merge new event rows into the stored observations and periods of their users.
-
-    Periods of every touched user bucket are recomputed from all of the
-    bucket's observations, so late rows are placed correctly and an open
-    period is closed when the level changes.
-    """
-    new = level_observations(events).cache()
-    buckets = [r[0] for r in new.select("bucket").distinct().collect()]
-    stored = read_partitions(spark, f"{root}/observations", OBSERVATION_SCHEMA, "bucket", buckets)
-    obs = cut_lineage(stored.unionByName(new).distinct())
-    write_partitioned(obs, f"{root}/observations", ["bucket"], mode=REPLACE, skip_empty=False)
-    periods = level_periods(obs.drop("bucket")).withColumn("bucket", user_bucket())
-    write_partitioned(periods, f"{root}/periods", ["bucket"], mode=REPLACE, skip_empty=False)
-    new.unpersist()
-
-
-def _all_event_rows(spark: SparkSession, root: str) -> DataFrame:
-    out = None
-    for t in EVENT_TABLES:
-        df = tables.read_table(spark, root, t, ["userId", "ts", "level", "arrived_at"])
-        out = df if out is None else out.unionByName(df)
-    return out
-
-
-def user_level_history(spark: SparkSession, root: str) -> DataFrame:
-    """Free and paid validity periods per user, merged from all logs in two batches of landing days."""
-    hist = new_work_dir(spark, "level-history")
-    events = _all_event_rows(spark, root)
-    early, late = _landing_halves(events)
-    day = landing_date("arrived_at").cast("string")
-    for part in (early, late):
-        if part:
-            update_level_history(spark, events.where(day.isin(part)), hist)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{hist}/periods").drop("bucket")
-
-
-USER_LEVEL_HISTORY_SQL = """
-WITH e AS (SELECT userId, ts, level FROM auth_events UNION ALL SELECT userId, ts, level FROM listen_events
-           UNION ALL SELECT userId, ts, level FROM page_view_events
-           UNION ALL SELECT userId, ts, level FROM status_change_events),
-r AS (SELECT DISTINCT userId, ts, lower(regexp_replace(level, '^\\s+|\\s+$', '', 'g')) AS level FROM e
-      WHERE userId IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL),
-c AS (SELECT *, lag(level) OVER (PARTITION BY userId ORDER BY ts, level) AS prev FROM r
-      WHERE level IN ('free', 'paid')),
-p AS (SELECT userId, level, ts FROM c WHERE prev IS NULL OR prev <> level)
-SELECT userId, level, ts AS valid_from, lead(ts) OVER (PARTITION BY userId ORDER BY ts, level) AS valid_to FROM p"""

@@ -22,6 +22,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 # A broadcast side is checked against this many rows before it is shipped to
 # every executor; above it the join falls back to a shuffle join.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+# The values of a broadcast side may take this many bytes as text.
+BROADCAST_MAX_BYTES = 128 << 20
 
 
 def work_root(spark: SparkSession) -> str:
@@ -76,16 +78,23 @@ def planned_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when `df` has at most `max_rows` rows and `max_bytes` bytes (reads at most `max_rows` + 1 rows)."""
+    lengths = [F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns]
+    row_bytes = sum(lengths, F.lit(0)).cast("long")
+    rows, size = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(row_bytes)).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
+
+
 def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint for a dimension side, only after its size is checked.
 
     Lookup tables (region codes, the song catalog) do not grow with event
     volume, but a catalog can still be large.  A side whose planned size is
-    tiny is broadcast at once; otherwise its rows are counted (reading at
-    most `max_rows` + 1), and above `max_rows` the join is left to a shuffle
-    join, where adaptive execution splits skewed keys.  ``max_rows=0`` never
-    adds the hint.
+    tiny is broadcast at once; otherwise its rows and bytes are measured, and
+    above either bound the join is left to a shuffle join, where adaptive
+    execution splits skewed keys.  ``max_rows=0`` never adds the hint.
     """
-    if max_rows > 0 and (planned_bytes(df) <= PLANNED_SMALL_BYTES or has_at_most(df, max_rows)):
+    if max_rows > 0 and (planned_bytes(df) <= PLANNED_SMALL_BYTES or fits_broadcast(df, max_rows)):
         return F.broadcast(df)
     return df

@@ -1,7 +1,6 @@
 """Estimates, samples, PageRank and models against brute force, exact counts and held-out quality."""
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -59,13 +58,6 @@ def test_misra_gries_bound_holds_when_counters_overflow(spark, sf01, duck):
         assert c - n / (k + 1) - 1e-9 <= e <= c
 
 
-def test_misra_gries_merge_is_bounded():
-    a = pd.Series({"x": 10, "y": 4, "z": 1})
-    b = pd.Series({"x": 2, "w": 5})
-    m = approx.merge_summaries(a, b, 2)
-    assert len(m) <= 2 and m["x"] <= 12
-
-
 def test_sample_is_reproducible_and_within_bounds(spark, sf01):
     s1 = approx.sample_plays_by_level(spark, sf01, seed=3)
     s2 = approx.sample_plays_by_level(spark, sf01, seed=3)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from row_checks import assert_same_rows
-from playlog.plans import audits, capacity, catalog, gold, rollups, silver
+from playlog.plans import audits, capacity, catalog, gold, rollups, silver, subscriptions
 from playlog.specs import GOLD_COLUMNS, SPECS
 
 CASES = [
@@ -26,6 +26,8 @@ CASES = [
     (audits.silver_anonymity_audit, audits.SILVER_ANONYMITY_AUDIT_SQL, ["trait", "users", "singled_out"]),
     (audits.play_log_reconciliation, audits.PLAY_LOG_RECONCILIATION_SQL,
      ["date_id", "plays", "in_both", "listen_only", "page_view_only", "song_differs"]),
+    (subscriptions.subscriber_balance_daily, subscriptions.SUBSCRIBER_BALANCE_DAILY_SQL,
+     ["date_id", "free_users", "paid_users", "joined", "departed", "upgrades", "downgrades"]),
     (rollups.hourly_plays, rollups.HOURLY_PLAYS_SQL, ["hour", "plays"]),
 ]
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from row_checks import assert_same_rows, duck_for
 from playlog.operators.enrich import add_state_name, join_songs
 from playlog.operators.rollup import hourly_rollup, slice_rollup
-from playlog.plans import catalog, profiles, refresh, rollups, silver
+from playlog.plans import catalog, profiles, refresh, rollups, silver, subscriptions
 from playlog.plans.compaction import compact_partitions, partition_files
 from playlog.sinks.lake import APPEND, path_exists
 from playlog.sinks.versions import Versions
@@ -238,8 +238,43 @@ def test_profile_upsert_order_does_not_matter(spark, sf01):
 
 
 def test_level_history_alternates_and_merges(spark, sf01, duck):
-    out = profiles.user_level_history(spark, sf01)
-    assert_same_rows(out, duck, profiles.USER_LEVEL_HISTORY_SQL, ["userId", "level", "valid_from", "valid_to"])
+    out = subscriptions.user_level_history(spark, sf01)
+    assert_same_rows(out, duck, subscriptions.USER_LEVEL_HISTORY_SQL, ["userId", "level", "valid_from", "valid_to"])
+
+
+def test_profiles_are_folded_after_many_upserts(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "FOLD_AFTER", 2)
+    root = fresh("folded")
+    schema = SPECS["page_view"].schema.add("arrived_at", "timestamp")
+    for i, level in enumerate(["free", "paid", "free", "paid"]):
+        views = [{"userId": 1, "ts": T0 - i, "level": level}, {"userId": i, "ts": T0, "level": "free"}, {"ts": T0}]
+        profiles.upsert_profiles(spark, spark.createDataFrame(views, schema), root)
+    assert len(Versions(spark, root).latest().folders(profiles.PROFILES)) == 2
+    got = sorted((r.userId, r.last_seen_ts, r.level) for r in profiles.read_profiles(spark, root).collect())
+    assert got == [(u, T0, "free") for u in range(4)]
+
+
+def test_states_of_one_day_leave_the_files_of_other_days_alone(spark):
+    root = fresh("states")
+
+    def store(*rows):
+        events = spark.createDataFrame(rows, "userId long, ts long, state string")
+        subscriptions.store_states(spark, subscriptions.observed_states(events, F.col("state")), root)
+        return Versions(spark, root).latest()
+
+    first = store((1, T0, "free"), (1, T0 + 9, "free"), (1, T0 + DAY, "free"), (2, T0 + DAY, "paid"),
+                  (None, T0, "free"), (3, None, "free"), (3, T0, "trial"), (3, T0, None))
+    # A late row splits a run of equal states on the first day.
+    second = store((1, T0 + 5, "paid"), (1, T0 + 5, "paid"))
+    later = lambda version: version.folders("changes", lambda day: day != "date_id=2026-03-02")
+    assert later(second) == later(first) and len(later(first)) == 1
+    periods = lambda v: sorted(map(tuple, subscriptions.level_periods(subscriptions.read_changes(v)).collect()), key=str)
+    want = [(1, "free", T0, T0 + 5), (1, "free", T0 + 9, None), (1, "paid", T0 + 5, T0 + 9), (2, "paid", T0 + DAY, None)]
+    assert periods(second) == want
+    assert periods(store((1, T0 + 5, "paid"))) == want
+    balance = subscriptions.daily_balance(subscriptions.read_changes(store((1, T0 + 2 * DAY, "cancelled")))).collect()
+    assert sorted(map(tuple, balance)) == [
+        ("2026-03-02", 1, 0, 1, 0, 0, 0), ("2026-03-03", 1, 1, 1, 0, 0, 0), ("2026-03-04", 0, 1, 0, 1, 0, 0)]
 
 
 def test_latest_profile_matches_reference(spark, sf01, duck):
