@@ -3,7 +3,7 @@
 import pytest
 
 from row_checks import assert_same_rows
-from playlog.plans import anonymous, audience, charts, recap, sessions
+from playlog.plans import anonymous, audience, charts, recap, royalties, sessions
 
 CASES = [
     (audience.gender_level_plays, audience.GENDER_LEVEL_PLAYS_SQL, ["date_id", "gender", "level", "plays"]),
@@ -54,6 +54,8 @@ CASES = [
     (sessions.session_starts_hourly, sessions.SESSION_STARTS_HOURLY_SQL, ["hour", "level", "sessions", "avg_minutes"]),
     (charts.catalog_coverage_daily, charts.CATALOG_COVERAGE_DAILY_SQL,
      ["date_id", "plays", "matched", "loose_matched", "coverage"]),
+    (royalties.artist_royalty_shares, royalties.ARTIST_ROYALTY_SHARES_SQL,
+     ["artist_id", "plays", "listeners", "pooled_share", "listener_share"]),
     (recap.listener_recap, recap.LISTENER_RECAP_SQL,
      ["userId", "plays", "seconds", "songs", "top_artist", "top_artist_plays", "fan_rank", "longest_streak"]),
     (anonymous.anonymous_plays_release, anonymous.ANONYMOUS_PLAYS_RELEASE_SQL,
