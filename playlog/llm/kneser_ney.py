@@ -32,6 +32,9 @@ from playlog.session import new_work_dir
 PART_BYTES = 8 << 20
 # Tokens that a task counts before it hands the sums on.
 COUNTED_AT_ONCE = 1 << 22
+# Tokens that are looked up in the model together.  Every lookup visits all parts of the
+# model, and a large model has thousands.
+LOOKED_UP_AT_ONCE = 1 << 20
 
 _START, _END = np.uint64(1), np.uint64(2)
 # Spreads ids over all 64 bits; the inverse brings them back.
@@ -67,6 +70,19 @@ def _token_pairs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         yield first + np.searchsorted(opens, at, "right") - 1, line[at - 1], line[at]
 
 
+def _joined(pieces: Iterator[tuple[np.ndarray, ...]], size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The same tokens in fewer pieces, each of `size` tokens or more but the last one."""
+    waiting, n = [], 0
+    for piece in pieces:
+        waiting.append(piece)
+        n += len(piece[-1])
+        if n >= size:
+            yield tuple(map(np.concatenate, zip(*waiting)))
+            waiting, n = [], 0
+    if waiting:
+        yield tuple(map(np.concatenate, zip(*waiting)))
+
+
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, with the sums of their counts."""
     if not len(keys):
@@ -106,7 +122,7 @@ def _counter(keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray], bits: int)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, n = [], 0
         for batch in batches:
-            for _, before, token in _token_pairs(batch.column("text")):
+            for _, before, token in _joined(_token_pairs(batch.column("text")), LOOKED_UP_AT_ONCE):
                 waiting.append(keys_of(before, token))
                 n += len(token)
                 if n >= COUNTED_AT_ONCE:
@@ -118,18 +134,39 @@ def _counter(keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray], bits: int)
     return count
 
 
-def _save(folder: str, name: str, part: int, values: np.ndarray) -> None:
-    """Write one array; a repeated task writes the same file again, and readers never see half of it."""
-    path = f"{folder}/{name}-{part}.npy"
+# Each file holds columns of these types, one after another.
+_FILES = {
+    "words": (np.dtype(np.uint64), np.dtype(np.int64)),
+    "pairs": (np.dtype(np.uint64), np.dtype(np.float32)),
+    "neighbours": (np.dtype((np.uint32, _KINDS)),),
+}
+
+
+def _save(folder: str, name: str, part: int, *columns: np.ndarray) -> None:
+    """Write columns of one length; a repeated task writes the same file again, and readers never see half of it."""
+    path = f"{folder}/{name}-{part}"
     mine = f"{path}.{uuid.uuid4().hex}"
     with open(mine, "wb") as f:
-        np.save(f, values)
+        for values, kind in zip(columns, _FILES[name]):
+            f.write(np.ascontiguousarray(values, kind.base).data)
     os.replace(mine, path)
 
 
 @functools.lru_cache(maxsize=4096)
-def _mapped(folder: str, name: str, part: int) -> np.ndarray:
-    return np.load(f"{folder}/{name}-{part}.npy", mmap_mode="r")
+def _mapped(folder: str, name: str, part: int) -> tuple[np.ndarray, ...] | None:
+    """The columns of a part, or None if it has no rows; only finished parts are read, so that stays true."""
+    try:
+        data = np.memmap(f"{folder}/{name}-{part}", np.uint8, "r")
+    except FileNotFoundError:
+        return None
+    # Plain arrays are quicker to take pieces of than mapped ones.
+    data = np.asarray(data)
+    sizes = [kind.itemsize for kind in _FILES[name]]
+    rows = len(data) // sum(sizes)
+    cuts = np.cumsum([0, *sizes]) * rows
+    return tuple(
+        data[a:b].view(kind.base).reshape(rows, *kind.shape) for a, b, kind in zip(cuts, cuts[1:], _FILES[name])
+    )
 
 
 @dataclass(frozen=True)
@@ -153,23 +190,26 @@ class Model:
     def n_words(self) -> int:
         return self.first_ids[-1]
 
-    def _by_part(self, keys: np.ndarray, names: tuple[str, ...]):
-        """For sorted keys: each part's slice of them with where its keys are, and the named arrays."""
+    def _by_part(self, keys: np.ndarray, name: str):
+        """For sorted keys: each part's slice of them, where its keys are and whether they are there, and their counts."""
         parts = (keys >> np.uint64(64 - self.bits)).astype(np.int64)
-        for part in np.unique(parts):
-            own = slice(*np.searchsorted(parts, [part, part + 1]))
-            if os.path.exists(f"{self.folder}/{names[0]}-{part}.npy"):
-                stored = _mapped(self.folder, names[0], part)
+        cuts = np.r_[np.flatnonzero(np.r_[True, parts[1:] != parts[:-1]]), len(parts)] if len(parts) else [0]
+        for first, last in zip(cuts, cuts[1:]):
+            part = int(parts[first])
+            columns = _mapped(self.folder, name, part)
+            if columns:
+                stored, counts = columns
+                own = slice(first, last)
                 at = np.minimum(np.searchsorted(stored, keys[own]), len(stored) - 1)
-                yield part, own, at, stored[at] == keys[own], [_mapped(self.folder, n, part) for n in names[1:]]
+                yield part, own, at, stored[at] == keys[own], counts[at]
 
     def words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids and counts of sorted word hashes; an unknown word has the id `n_words` + 1 and count 0."""
         ids = np.full(len(hashes), self.n_words + 1, np.int64)
         counts = np.zeros(len(hashes), np.int64)
-        for part, own, at, found, (stored,) in self._by_part(hashes, ("words", "word-counts")):
+        for part, own, at, found, stored in self._by_part(hashes, "words"):
             ids[own] = np.where(found, self.first_ids[part] + at, self.n_words + 1)
-            counts[own] = np.where(found, stored[at], 0)
+            counts[own] = np.where(found, stored, 0)
         start = hashes == _START
         ids[start], counts[start] = self.n_words, self.n_texts
         return ids, counts
@@ -177,18 +217,22 @@ class Model:
     def pairs(self, keys: np.ndarray) -> np.ndarray:
         """Counts of sorted pair keys."""
         counts = np.zeros(len(keys))
-        for _, own, at, found, (stored,) in self._by_part(keys, ("pairs", "pair-counts")):
-            counts[own] = np.where(found, stored[at], 0)
+        for _, own, _, found, stored in self._by_part(keys, "pairs"):
+            counts[own] = np.where(found, stored, 0)
         return counts
 
     def neighbours(self, ids: np.ndarray) -> np.ndarray:
         """What was counted of the neighbours of the words with these ids, a row of `_KINDS` numbers each."""
         out = np.zeros((len(ids), _KINDS))
-        part = np.minimum(np.searchsorted(self.first_ids[1:], ids, "right"), len(self.first_ids) - 2)
-        for p in np.unique(part[ids <= self.n_words]):
-            own = np.flatnonzero((part == p) & (ids <= self.n_words))
-            if os.path.exists(f"{self.folder}/neighbours-{p}.npy"):
-                out[own] = _mapped(self.folder, "neighbours", p)[ids[own] - self.first_ids[p]]
+        order = np.argsort(ids)
+        # The start mark, whose id is the number of words, belongs to the last part.
+        ends = [*self.first_ids[1:-1], self.n_words + 1]
+        cuts = np.searchsorted(ids[order], [0, *ends])
+        for part in np.flatnonzero(cuts[1:] > cuts[:-1]):
+            columns = _mapped(self.folder, "neighbours", int(part))
+            if columns:
+                own = order[cuts[part] : cuts[part + 1]]
+                out[own] = columns[0][ids[own] - self.first_ids[part]]
         return out
 
 
@@ -227,8 +271,7 @@ def train(texts: DataFrame) -> Model:
     def save_words(key: tuple, rows: pa.Table) -> pa.Table:
         words, counts = _merged(rows)
         part = key[0].as_py()
-        _save(folder, "words", part, words)
-        _save(folder, "word-counts", part, counts)
+        _save(folder, "words", part, words, counts)
         return pa.table({"part": pa.array([part], pa.int32()), "words": [len(words)], "tokens": [int(counts.sum())]})
 
     counted = texts.mapInArrow(_counter(lambda before, token: token, bits), _PARTIAL)
@@ -249,8 +292,7 @@ def train(texts: DataFrame) -> Model:
     def save_pairs(key: tuple, rows: pa.Table) -> pa.Table:
         pairs, counts = _merged(rows)
         part = key[0].as_py()
-        _save(folder, "pairs", part, pairs)
-        _save(folder, "pair-counts", part, counts.astype(np.float32))
+        _save(folder, "pairs", part, pairs, counts)
         ids = pairs * np.uint64(_GATHER)
         before, token = (ids >> np.uint64(32)).astype(np.int64), (ids & np.uint64(0xFFFFFFFF)).astype(np.int64)
         events = np.concatenate([before * _KINDS + np.minimum(counts, 5) - 1, token * _KINDS + _FOLLOWS])
@@ -324,7 +366,7 @@ def with_scores(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             n = len(batch)
             sums = np.zeros((4, n))
-            for rows, before, token in _token_pairs(batch.column("text")):
+            for rows, before, token in _joined(_token_pairs(batch.column("text")), LOOKED_UP_AT_ONCE):
                 logs, counts = _log10_probabilities(model, before, token)
                 base = np.log10((counts + 0.5) / (model.n_tokens + 0.5 * (model.n_words + 1)))
                 for own, values in zip(sums, (None, counts > 0, base, logs)):

@@ -97,3 +97,16 @@ def test_nothing_to_learn_from(spark):
 def test_pairs_predict_held_out_texts(spark, sf01):
     rows = kneser_ney.scored_texts(spark, sf01).where("held_out").collect()
     assert rows and sum(r.score for r in rows) > sum(r.base_score for r in rows)
+
+
+def test_a_part_is_visited_once_for_many_chunks_of_text(spark, monkeypatch):
+    monkeypatch.setattr(text_arrays, "CHUNK_BYTES", 16)
+    model = kneser_ney.train(spark.createDataFrame([("a b c d e f g h",)], "text string"))
+    visits = []
+    mapped = kneser_ney._mapped
+    monkeypatch.setattr(kneser_ney, "_mapped", lambda *part: visits.append(part) or mapped(*part))
+    pieces = list(kneser_ney._joined(kneser_ney._token_pairs(pa.array(["a b c d e f g h"] * 50)), 1 << 20))
+    for _, before, token in pieces:
+        kneser_ney._log10_probabilities(model, before, token)
+    assert sum(len(rows) for rows, _, _ in pieces) == 50 * 9
+    assert visits and len(visits) == len(set(visits))
