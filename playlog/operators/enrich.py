@@ -18,6 +18,8 @@ from playlog.specs import SONG_DIMENSION_COLUMNS
 
 # The region lookup has a few dozen rows; anything beyond this is not a lookup.
 STATE_LOOKUP_MAX_ROWS = 100_000
+# Bytes of a song lookup, which holds every name twice, that are sent to every executor.
+RESOLVED_MAX_BYTES = 32 << 20
 
 
 def add_state_name(events: DataFrame, codes: DataFrame, state_col: str = "state") -> DataFrame:
@@ -74,22 +76,27 @@ def loose_spelling(text: Column | str) -> Column:
     return F.lower(F.btrim(text, F.lit(" \t\n\r")))
 
 
-def resolve_songs(plays: DataFrame, catalog: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+def resolve_songs(plays: DataFrame, catalog: DataFrame, broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+                  also=()) -> DataFrame:
     """Add ``song_id`` and ``match`` to every play, each kept exactly once.
 
     The smallest song id with the same artist and title counts (``exact``), else the
     smallest one whose spelling agrees loosely (``loose``), else none (``none``).  The
     catalog is reduced to one id per spelling first, so songs listed twice change nothing.
+    `also` names catalog columns to add; they have to be equal in all rows of a song id.
+
+    Equal spellings agree loosely too, so one lookup by the loose spelling, which lists the
+    exact ones under it, serves both: a single table is broadcast.
     """
-    def lookup(name: str, spelling) -> DataFrame:
-        ids = (catalog.where(F.col("artist_name").isNotNull() & F.col("title").isNotNull())
-               .groupBy(spelling("artist_name").alias(f"_{name}_artist"), spelling("title").alias(f"_{name}_title"))
-               .agg(F.min("song_id").alias(f"_{name}_id")))
-        return maybe_broadcast(ids, broadcast_max_rows)
-
-    out = plays
-    for name, spelling in (("exact", F.col), ("loose", loose_spelling)):
-        same = (spelling("artist") == F.col(f"_{name}_artist")) & (spelling("song") == F.col(f"_{name}_title"))
-        out = out.join(lookup(name, spelling), same, "left")
-    match = F.when(F.col("_exact_id").isNotNull(), "exact").when(F.col("_loose_id").isNotNull(), "loose").otherwise("none")
-    return out.select(*plays.columns, F.coalesce("_exact_id", "_loose_id").alias("song_id"), match.alias("match"))
+    exact = (catalog.where(F.col("song_id").isNotNull())
+             .groupBy("artist_name", "title").agg(F.min(F.struct("song_id", *also)).alias("_song")))
+    lookup = (exact.groupBy(loose_spelling("artist_name").alias("_artist"), loose_spelling("title").alias("_title"))
+              .agg(F.min("_song").alias("_loose"), F.collect_list(F.struct("artist_name", "title", "_song")).alias("_spelled"))
+              .where(F.col("_artist").isNotNull() & F.col("_title").isNotNull()))
+    same = (loose_spelling("artist") == F.col("_artist")) & (loose_spelling("song") == F.col("_title"))
+    out = plays.join(maybe_broadcast(lookup, broadcast_max_rows, RESOLVED_MAX_BYTES), same, "left")
+    equal = F.filter("_spelled", lambda s: (s["artist_name"] == F.col("artist")) & (s["title"] == F.col("song")))
+    out = out.withColumn("_exact", F.get(equal, F.lit(0))["_song"])
+    song = F.coalesce("_exact", "_loose")
+    match = F.when(F.col("_exact").isNotNull(), "exact").when(F.col("_loose").isNotNull(), "loose").otherwise("none")
+    return out.select(*plays.columns, *[song[c].alias(c) for c in ("song_id", *also)], match.alias("match"))

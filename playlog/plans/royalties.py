@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlog.operators.enrich import resolve_songs
-from playlog.session import cut_lineage, maybe_broadcast
+from playlog.session import cut_lineage
 from playlog.sources import tables
 
 
@@ -18,7 +18,9 @@ def royalty_shares(user_artists: DataFrame) -> DataFrame:
     """
     users = user_artists.groupBy("userId").agg(F.sum("plays").alias("_all"))
     listeners, plays = users.agg(F.count(F.lit(1)), F.sum("_all")).first()
-    parts = user_artists.join(users, "userId").groupBy("artist_id").agg(
+    # A listener has a row per artist at most, so no task holds many rows of one.
+    every = F.sum("plays").over(Window.partitionBy("userId"))
+    parts = user_artists.where(F.col("userId").isNotNull()).withColumn("_all", every).groupBy("artist_id").agg(
         F.sum("plays").alias("plays"), F.count(F.lit(1)).alias("listeners"),
         F.sum(F.col("plays") / F.col("_all")).alias("_parts"))
     return parts.select("artist_id", "plays", "listeners", (F.col("plays") / F.lit(plays)).alias("pooled_share"),
@@ -29,8 +31,9 @@ def artist_royalty_shares(spark: SparkSession, root: str) -> DataFrame:
     """Royalty shares of all artists whose songs were played; repeated log rows count once."""
     plays = tables.listen_events(spark, root).where(F.col("userId").isNotNull()).distinct()
     songs = tables.songs(spark, root)
-    artists = songs.where(F.col("song_id").isNotNull()).groupBy("song_id").agg(F.min("artist_id").alias("artist_id"))
-    credited = resolve_songs(plays.select("userId", "artist", "song"), songs).join(maybe_broadcast(artists), "song_id", "left")
+    artist = F.min("artist_id").over(Window.partitionBy("song_id"))
+    songs = songs.where(F.col("song_id").isNotNull()).withColumn("artist_id", artist)
+    credited = resolve_songs(plays.select("userId", "artist", "song"), songs, also=["artist_id"])
     return royalty_shares(cut_lineage(credited.groupBy("userId", "artist_id").agg(F.count(F.lit(1)).alias("plays"))))
 
 
