@@ -155,6 +155,11 @@ def test_segments_assign_every_listener(spark, sf01):
     assert seg.select("segment").distinct().count() > 1
 
 
+def test_features_are_computed_once_for_all_steps_of_a_fit(spark, sf01):
+    plan = str(models.user_segments(spark, sf01)._jdf.queryExecution().optimizedPlan())
+    assert "Aggregate" not in plan and "parquet" not in plan
+
+
 def test_label_propagation_separates_disjoint_tastes(spark):
     # Made-up listeners: users 1-3 share songs a, b; users 4-6 share c, d; user 9 plays everything.
     rows = [(u, s, 3.0) for u in (1, 2, 3) for s in (101, 102)] + [(u, s, 3.0) for u in (4, 5, 6) for s in (103, 104)]
