@@ -83,3 +83,8 @@ def test_songs_are_resolved_with_one_lookup(spark):
     rows = sorted((r.userId, r.song_id, r.artist_id, r.match) for r in found.collect())
     assert rows == [(1, "s2", "r3", "exact")] * 2 + [(2, "s1", "r2", "loose"), (3, None, None, "none"), (4, None, None, "none")]
     assert str(found._jdf.queryExecution().optimizedPlan()).count("Join") == 1
+
+
+def test_plays_of_other_users_are_not_shuffled_for_churn(spark, sf01):
+    plan = str(sessions.churned_users(spark, sf01)._jdf.queryExecution().optimizedPlan())
+    assert "strategy=broadcast" in plan
