@@ -19,10 +19,12 @@ from playlog.sinks.lake import REPLACE, read_partitions, write_partitioned
 BATCH_COL = "batch_id"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_cols=()) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_cols=(), skip_empty: bool = True,
+                rebalance: bool = True) -> None:
     """Store one micro-batch's rows under ``<partitions>/batch_id=<n>``, replacing a replayed attempt."""
     out = df.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
-    write_partitioned(out, root, list(partition_cols) + [BATCH_COL], mode=REPLACE, skip_empty=True)
+    write_partitioned(out, root, list(partition_cols) + [BATCH_COL], mode=REPLACE, skip_empty=skip_empty,
+                      rebalance=rebalance)
 
 
 def partition_values(df: DataFrame, col: str) -> list:

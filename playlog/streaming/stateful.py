@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from playlog.functions.time import date_id, floor_to
-from playlog.session import cut_lineage
-from playlog.sinks.batches import BATCH_COL, null_safe_anti_join, partition_values, write_batch
+from playlog.session import cut_lineage, maybe_broadcast
+from playlog.sinks.batches import BATCH_COL, partition_values, write_batch
 from playlog.sinks.lake import REPLACE, list_dirs, read_partitioned, read_partitions, write_partitioned
 from playlog.streaming.runner import start
 
@@ -52,20 +52,30 @@ def start_first_arrival_dedupe(page_views: DataFrame, table: str, checkpoint: st
     wins; across batches an identity already stored is dropped.  Stored rows
     are partitioned by event day, and a replay has the same ``ts`` as the
     original, so only the batch's event days are read.
+
+    Only identities are shuffled to find those that occur again.  All other rows
+    are written from where they were read.
     """
     keys = list(identity)
     schema = T.StructType(page_views.schema.fields + [
         T.StructField("date_id", T.StringType()), T.StructField(BATCH_COL, T.LongType())])
 
     def dedupe(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        rows = batch.withColumn("date_id", date_id("ts"))
+        days = partition_values(rows, "date_id")
+        if not days:
+            return
+        seen = _earlier_batches(batch.sparkSession, table, schema, days, batch_id)
+        met = rows.select(*keys, F.lit(0).alias("_seen")).unionByName(seen.select(*keys, F.lit(1).alias("_seen")))
+        again = met.groupBy(*[F.col(k).alias(f"_r_{k}") for k in keys]).agg(
+            F.max("_seen").alias("_seen"), F.count(F.lit(1)).alias("_n"))
+        again = maybe_broadcast(cut_lineage(again.where(F.col("_n") > 1).drop("_n")))
+        same = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
         w = Window.partitionBy(*keys).orderBy(F.col("arrived_at").asc())
-        first = batch.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-        first = first.withColumn("date_id", date_id("ts")).persist()
-        days = partition_values(first, "date_id")
-        seen = _earlier_batches(spark, table, schema, days, batch_id)
-        write_batch(null_safe_anti_join(first, seen, keys), table, batch_id, ["date_id"])
-        first.unpersist()
+        first = (rows.join(again.where(F.col("_seen") == 0), same, "left_semi")
+                 .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn"))
+        write_batch(rows.join(again, same, "left_anti").unionByName(first), table, batch_id, ["date_id"],
+                    skip_empty=False, rebalance=False)
 
     return start(page_views.writeStream.foreachBatch(dedupe), checkpoint, trigger=trigger)
 

@@ -126,6 +126,24 @@ def test_dedupe_keeps_first_arrival_across_batches_and_restarts(spark):
     assert got == ["first", "n1", "other"]
 
 
+def test_dedupe_shuffles_only_rows_that_occur_again(spark, monkeypatch):
+    schema = T.StructType([T.StructField("sessionId", T.IntegerType()), T.StructField("itemInSession", T.IntegerType()),
+                           T.StructField("page", T.StringType()), T.StructField("ts", T.LongType()),
+                           T.StructField("arrived_at", T.TimestampType())])
+    feed, written = Feed(spark, schema), []
+    write = stateful.write_batch
+
+    def record(df, *args, **options):
+        written.append((str(df._jdf.queryExecution().executedPlan()).count("Exchange hashpartitioning"), options))
+        write(df, *args, **options)
+
+    monkeypatch.setattr(stateful, "write_batch", record)
+    feed.add([(1, 0, "Home", T0, at(T0 + 1)), (1, 0, "Home", T0, at(T0 + 2)), (1, 1, "Home", T0, at(T0 + 2))])
+    drain(stateful.start_first_arrival_dedupe(feed.stream(), feed.path("t"), feed.path("cp")))
+    assert written == [(1, {"skip_empty": False, "rebalance": False})]
+    assert stateful.read_deduped(spark, feed.path("t"), schema).count() == 2
+
+
 def test_failed_login_alert_fires_once(spark):
     schema = T.StructType([T.StructField("userId", T.LongType()), T.StructField("ts", T.LongType()),
                            T.StructField("success", T.BooleanType()), T.StructField("arrived_at", T.TimestampType())])
