@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.time import DAY_MS, HOUR_MS, WEEK_MS, date_id, floor_to, hour_start
+from playlog.session import cut_lineage, maybe_broadcast
 from playlog.specs import KindSpec
 
 # 1970-01-05 was a Monday: weeks start on Mondays at this offset from the epoch.
@@ -50,6 +51,38 @@ def hourly_rollup(df: DataFrame, spec: KindSpec, extra_keys=()) -> DataFrame:
     return keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
 
+# Tasks that share the rows of one day when whole days are rolled up.
+DAY_PARTS = 16
+
+
+def daily_rollup(df: DataFrame, spec: KindSpec) -> DataFrame:
+    """The hourly rollup with its storage day, dealt out so that each day can be written as a few files.
+
+    A listener's rows of an hour stay together on their way, where they compress well.
+    """
+    keys = ("registration", "city", "userAgent")
+    rows = df.where(F.col("ts").isNotNull()).withColumn("day", date_id("ts"))
+    part = F.pmod(F.xxhash64(hour_start("ts"), *keys), F.lit(DAY_PARTS))
+    rows = rows.withColumn("_part", part).repartition("day", "_part")
+    rollup = hourly_rollup(rows, spec, extra_keys=["day", "_part"])
+    return rollup.select("hour", *spec.rollup_dimensions, "count", "day")
+
+
+def add_to_rollup(stored: DataFrame, added: DataFrame, spec: KindSpec) -> DataFrame:
+    """A stored rollup (with ``day``) after the rows of the rollup `added` came on top; no key repeats.
+
+    Only stored rows whose key is also in `added` are grouped again.  All others pass
+    through, so a few late events do not shuffle the whole day.
+    """
+    keys = ["day", "hour", *spec.rollup_dimensions]
+    added = cut_lineage(added)
+    again = maybe_broadcast(added.select(*[F.col(k).alias(f"_r_{k}") for k in keys]))
+    same = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
+    met = stored.join(again, same, "left_semi").unionByName(added)
+    summed = met.groupBy(*keys).agg(F.sum("count").cast("long").alias("count"))
+    return stored.join(again, same, "left_anti").unionByName(summed)
+
+
 def with_storage_day(rollup: DataFrame) -> DataFrame:
     """Add ``day``, the storage partition: the UTC day of ``hour``."""
     return rollup.withColumn("day", date_id("hour"))

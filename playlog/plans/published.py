@@ -3,12 +3,14 @@
 Each function here is one change of a ``Versions`` store: readers see either none or all
 of what it does.  Tables are named ``events/<kind>``, ``silver/<kind>``, ``gold/listen``
 and ``rollup/<kind>``.  Events and silver are split by event day and landing day, gold
-and rollups by event day.
+by event day and catalog, rollups by event day.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,8 @@ from pyspark.sql import types as T
 
 from playlog.functions.sqltext import DATE_ID
 from playlog.functions.time import date_id
-from playlog.operators.rollup import hourly_rollup, with_storage_day
+from playlog.operators.enrich import select_song_dimensions
+from playlog.operators.rollup import add_to_rollup, daily_rollup
 from playlog.plans.gold import gold_frame, gold_schema
 from playlog.plans.rollups import rollup_schema
 from playlog.plans.silver import silver_frame, silver_schema
@@ -28,6 +31,8 @@ from playlog.sources.bronze import bronze_from_table
 from playlog.specs import KIND_TO_TABLE, KINDS, PAGE_CANCELLATION_CONFIRMATION, SPECS, spec_for
 
 LANDED = ["date_id", "landing_date"]
+# Gold rows of a day also say which catalog they were joined to.
+GOLD_PARTITION = ["date_id", "catalog"]
 
 
 def event_schema(kind: str) -> T.StructType:
@@ -44,38 +49,98 @@ def _event_day(partition: str) -> str:
     return partition.split("/")[0].split("=", 1)[1]
 
 
-def _write_silver(change: Change, kind: str, events: DataFrame, codes: DataFrame, replaces: Iterable[str]) -> list[str]:
-    return change.write(f"silver/{kind}", silver_frame(events, codes, kind), LANDED, replaces)
+def land_events(spark: SparkSession, root: str, folder: str, kinds: Iterable[str] = KINDS) -> dict[str, DataFrame]:
+    """Store the typed event tables below `folder` by landing day, as the collector does, and return them by kind.
 
+    A daily run then reads only its own landing day.  The events of a listener lie
+    together: what they repeat takes little room, here and in every later shuffle.
+    """
+    landed = {}
+    for kind in kinds:
+        events = bronze_from_table(tables.read_table(spark, root, KIND_TO_TABLE[kind]), kind)
+        events = events.withColumn("landing_date", F.col("landing_date").cast("string"))
+        write_partitioned(events, f"{folder}/{kind}", ["landing_date"], rebalance=False, order_by=["userId", "ts"])
+        landed[kind] = read_partitioned(spark, f"{folder}/{kind}", events.schema)
+    return landed
 
-def _rebuild_days(change: Change, kind: str, days: set[str], catalog: DataFrame) -> None:
-    """Gold and rollup of the given event days, from the change's silver rows."""
-    days = days - {NULL_PARTITION}
-    if not days:
-        return
-    counted = change.read(f"silver/{kind}", silver_schema(kind), lambda p: _event_day(p) in days)
-    if kind == "listen":
-        change.write("gold/listen", gold_frame(counted, catalog), ["date_id"], [partition_dir("date_id", d) for d in days])
-        counted = change.read("gold/listen", gold_schema(), lambda p: _event_day(p) in days)
-    rollup = with_storage_day(hourly_rollup(counted, SPECS[kind]))
-    change.write(f"rollup/{kind}", rollup, ["day"], [partition_dir("day", d) for d in days])
 
+def catalog_mark(catalog: DataFrame) -> str:
+    """A short text that is equal for catalogs with the same songs and differs for others."""
+    songs = select_song_dimensions(catalog)
+    row = F.xxhash64(F.to_json(F.struct(*songs.columns))).cast("decimal(38,0)")
+    content = songs.agg(F.count(F.lit(1)), F.sum(row)).first()
+    return "c" + hashlib.sha256(str(tuple(content)).encode()).hexdigest()[:12]
+
+
+def _write_silver(change: Change, kind: str, events: DataFrame, codes: DataFrame, replaces: Iterable[str],
+                  rebalance: bool = False) -> list[str]:
+    return change.write(f"silver/{kind}", silver_frame(events, codes, kind), LANDED, replaces, rebalance=rebalance)
 
-def publish_landing_day(lake: Versions, bronze_by_kind: dict[str, DataFrame], codes: DataFrame, catalog: DataFrame,
-                        landing_date: str) -> int:
-    """Take one landing day of the given kinds through silver, gold and rollups as one version; returns its number.
 
-    Event days that late rows touch are rebuilt from all their silver rows.  Publishing a
-    landing day again replaces what it had stored.
+def _refresh_days(change: Change, kind: str, written: Iterable[str], changed: set[str], catalog: DataFrame) -> None:
+    """Bring gold and rollup of event days in line with the change's silver rows.
+
+    `written` names the silver partitions with new rows, and `changed` the event days of which
+    stored rows were replaced or removed.  Those days are built from all their silver rows, and
+    so are days whose gold rows come from another catalog.  To any other day the new
+    rows are added: the result is the same, and its stored rows are not joined again.
+    """
+    written = set(written)
+    changed = changed - {NULL_PARTITION}
+    days = changed | {_event_day(p) for p in written} - {NULL_PARTITION}
+    if not days:
+        return
+    stored = {_event_day(p) for p in change.partitions(f"rollup/{kind}")}
+    if kind == "listen":
+        mark = catalog_mark(catalog)
+        gold = change.partitions("gold/listen")
+        stored &= {_event_day(p) for p in gold if p.endswith(f"={mark}")}
+    added = (days - changed) & stored
+    whole = days - added
+    new = lambda p: _event_day(p) in whole or (_event_day(p) in added and p in written)
+    source, schema, newest = f"silver/{kind}", silver_schema(kind), False
+    if kind == "listen":
+        rows = gold_frame(change.read(source, schema, new), catalog).withColumn("catalog", F.lit(mark))
+        joined = set(change.write("gold/listen", rows, GOLD_PARTITION, [p for p in gold if _event_day(p) in whole],
+                                  append=True, rebalance=False))
+        source, schema, newest, new = "gold/listen", gold_schema(), True, joined.__contains__
+    rollups = []
+    if whole:
+        rollups.append(daily_rollup(change.read(source, schema, lambda p: _event_day(p) in whole and new(p), newest), SPECS[kind]))
+    if added:
+        late = daily_rollup(change.read(source, schema, lambda p: _event_day(p) in added and new(p), newest), SPECS[kind])
+        before = change.read(f"rollup/{kind}", rollup_schema(kind), lambda p: _event_day(p) in added)
+        rollups.append(add_to_rollup(before, late, SPECS[kind]))
+    change.write(f"rollup/{kind}", reduce(DataFrame.unionByName, rollups), ["day"], [partition_dir("day", d) for d in days],
+                 rebalance=False)
+
+
+def publish_landing_days(lake: Versions, bronze_by_kind: dict[str, DataFrame], codes: DataFrame, catalog: DataFrame,
+                         landing_dates: Iterable[str]) -> dict[str, list[str]]:
+    """Take landing days of the given kinds through silver, gold and rollups as one version.
+
+    Every event day that they touch is brought in line with all its silver rows, also when
+    rows are late.  Publishing landing days again replaces what they had stored.  Returns
+    the refreshed event days by kind.
     """
+    landings = [str(d) for d in landing_dates]
+    refreshed: dict[str, list[str]] = {}
     with lake.change() as change:
         def step(kind: str) -> None:
-            landed = bronze_by_kind[kind].where(F.col("landing_date") == landing_date)
-            before = [p for p in change.partitions(f"silver/{kind}") if p.endswith(f"/landing_date={landing_date}")]
-            written = _write_silver(change, kind, landed, codes, before)
-            _rebuild_days(change, kind, {_event_day(p) for p in [*before, *written]}, catalog)
+            landed = bronze_by_kind[kind].where(F.col("landing_date").isin(landings))
+            before = [p for p in change.partitions(f"silver/{kind}") if p.split("/landing_date=")[1] in landings]
+            written = _write_silver(change, kind, landed, codes, before, rebalance=True)
+            _refresh_days(change, kind, written, {_event_day(p) for p in before}, catalog)
+            refreshed[kind] = sorted({_event_day(p) for p in [*before, *written]} - {NULL_PARTITION})
 
         run_concurrently(step, list(bronze_by_kind))
+    return refreshed
+
+
+def publish_landing_day(lake: Versions, bronze_by_kind: dict[str, DataFrame], codes: DataFrame, catalog: DataFrame,
+                        landing_date: str) -> int:
+    """Publish one landing day, see ``publish_landing_days``; returns the number of the latest version."""
+    publish_landing_days(lake, bronze_by_kind, codes, catalog, [landing_date])
     return lake.latest().number
 
 
@@ -85,8 +150,9 @@ def publish_events(lake: Versions, bronze_by_kind: dict[str, DataFrame], codes:
         def step(kind: str) -> None:
             change.write(f"events/{kind}", stored_events(bronze_by_kind[kind]), LANDED, change.partitions(f"events/{kind}"))
             events = change.read(f"events/{kind}", event_schema(kind))
-            written = _write_silver(change, kind, events, codes, change.partitions(f"silver/{kind}"))
-            _rebuild_days(change, kind, {_event_day(p) for p in written}, catalog)
+            before = change.partitions(f"silver/{kind}")
+            written = _write_silver(change, kind, events, codes, before)
+            _refresh_days(change, kind, written, {_event_day(p) for p in [*before, *written]}, catalog)
 
         run_concurrently(step, list(bronze_by_kind))
     return lake.latest().number
@@ -113,9 +179,10 @@ def erase_users(lake: Versions, users: DataFrame, codes: DataFrame, catalog: Dat
             of_days = lambda p: _event_day(p) in days
             old = {table: [p for p in change.partitions(table) if of_days(p)] for table in (name, f"silver/{kind}")}
             kept = change.read(name, event_schema(kind), of_days).join(users, "userId", "left_anti")
-            change.write(name, kept.select(*event_schema(kind).fieldNames()), LANDED, old[name])
-            _write_silver(change, kind, change.read(name, event_schema(kind), of_days), codes, old[f"silver/{kind}"])
-            _rebuild_days(change, kind, days, catalog)
+            # Stored files hold one partition each, so what is kept of them is written from where it was read.
+            change.write(name, kept.select(*event_schema(kind).fieldNames()), LANDED, old[name], rebalance=False)
+            written = _write_silver(change, kind, change.read(name, event_schema(kind), of_days), codes, old[f"silver/{kind}"])
+            _refresh_days(change, kind, written, days, catalog)
 
         run_concurrently(step, [k for k in KINDS if change.partitions(f"events/{k}")])
     return affected
@@ -133,10 +200,10 @@ def _rows_by_day(version: Version, kind: str) -> DataFrame:
 
 def erase_cancelled_users(spark: SparkSession, root: str) -> DataFrame:
     """Erase users who cancelled from a lake of all events: rows erased and kept, and what the rollups count afterwards."""
-    lake = Versions(spark, new_work_dir(spark, "lake"))
+    work = new_work_dir(spark, "lake")
+    lake = Versions(spark, f"{work}/published")
     codes, catalog = tables.state_codes(spark, root), tables.songs(spark, root)
-    bronze = {k: bronze_from_table(tables.read_table(spark, root, KIND_TO_TABLE[k]), k) for k in KINDS}
-    publish_events(lake, bronze, codes, catalog)
+    publish_events(lake, land_events(spark, root, f"{work}/landed"), codes, catalog)
     before = lake.latest()
     erase_users(lake, cancelled_users(before), codes, catalog)
     after = lake.latest()
@@ -183,7 +250,7 @@ def version_counts(lake: Versions) -> DataFrame:
 
     rows = F.count(F.lit(1))
     silver = counts("silver/listen", silver_schema("listen"), LANDED, rows, "silver_rows")
-    gold = counts("gold/listen", gold_schema(), ["date_id"], rows, "gold_rows")
+    gold = counts("gold/listen", gold_schema().add("catalog", "string"), GOLD_PARTITION, rows, "gold_rows")
     rollup = counts("rollup/listen", rollup_schema("listen"), ["day"], F.sum("count"), "rollup_count")
     keys = ["version", "date_id"]
     return silver.join(gold, keys, "left").join(rollup, keys, "left").na.fill(0, ["gold_rows", "rollup_count"])
@@ -192,13 +259,11 @@ def version_counts(lake: Versions) -> DataFrame:
 def lake_versions(spark: SparkSession, root: str) -> DataFrame:
     """Publish every landing day of plays as a version, then count what each version holds per event day."""
     work = new_work_dir(spark, "lake")
-    plays = stored_events(bronze_from_table(tables.listen_events(spark, root), "listen")).drop("date_id")
-    write_partitioned(plays, f"{work}/landed", ["landing_date"])
-    landed = read_partitioned(spark, f"{work}/landed", plays.schema)
+    landed = land_events(spark, root, f"{work}/landed", ["listen"])
     lake = Versions(spark, f"{work}/published")
     codes, catalog = tables.state_codes(spark, root), tables.songs(spark, root)
-    days = [d.split("=", 1)[1] for d in list_dirs(spark, f"{work}/landed")]
-    published = [(publish_landing_day(lake, {"listen": landed}, codes, catalog, day), day) for day in days]
+    days = [d.split("=", 1)[1] for d in list_dirs(spark, f"{work}/landed/listen")]
+    published = [(publish_landing_day(lake, landed, codes, catalog, day), day) for day in days]
     by_version = spark.createDataFrame(published, "version int, landing_date string")
     return version_counts(lake).join(F.broadcast(by_version), "version").select(
         "version", F.col("landing_date").cast("date").alias("landing_date"), "date_id", "silver_rows", "gold_rows", "rollup_count")

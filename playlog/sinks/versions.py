@@ -40,18 +40,22 @@ class Version:
         """Partition folders of a table, such as ``date_id=2026-03-02``."""
         return sorted(self.tables.get(table, {}))
 
-    def folders(self, table: str, wanted: Callable[[str], bool] = lambda partition: True) -> list[str]:
+    def folders(self, table: str, wanted: Callable[[str], bool] = lambda partition: True, newest: bool = False) -> list[str]:
         held = self.tables.get(table, {})
         return [
             "/".join(filter(None, [self.root, table, partition, f"{WRITE_COLUMN}={write}"]))
             for partition in sorted(held)
             if wanted(partition)
-            for write in held[partition]
+            for write in held[partition][-1 if newest else 0 :]
         ]
 
-    def read(self, table: str, schema: T.StructType, wanted: Callable[[str], bool] = lambda partition: True) -> DataFrame:
-        """Rows of a table, or only of the partitions that `wanted` picks; a table never written is empty."""
-        folders = self.folders(table, wanted)
+    def read(self, table: str, schema: T.StructType, wanted: Callable[[str], bool] = lambda partition: True,
+             newest: bool = False) -> DataFrame:
+        """Rows of a table, or only of the partitions that `wanted` picks; a table never written is empty.
+
+        With `newest`, only the rows that the last write to each partition brought.
+        """
+        folders = self.folders(table, wanted, newest)
         if not folders:
             return self.spark.createDataFrame([], schema)
         rows = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}").parquet(*folders)

@@ -113,6 +113,22 @@ def test_readers_see_whole_tables_wherever_a_job_stops(spark, lake, monkeypatch,
         assert after["rollup/listen"][0][-2] == 2
 
 
+def test_late_plays_are_added_to_their_day(spark, lake):
+    song = ("S1", "x", "A", "AR", "R", 2000, 1.0, 1, 0.5, -3.0, 1, 100.0, 0.1, 0.2)
+    catalog = spark.createDataFrame([song], CATALOG_SCHEMA)
+    days = ["2026-03-02", "2026-03-03", "2026-03-04"]
+    rows = [(T0, 1, days[0], None), (T0 + 3_600_000, 1, days[0], None), (T0 + 5, 1, days[1], None), (T0 + 6, 1, days[2], None)]
+    plays = {"listen": events(spark, "listen", rows)}
+    gold = lambda **how: lake.latest().read("gold/listen", gold_schema(), **how).count()
+    counts = lambda: sorted(r[-2] for r in contents(lake)["rollup/listen"])
+    for day in days[:2]:
+        published.publish_landing_day(lake, plays, codes(spark), catalog, day)
+    assert (gold(), gold(newest=True), counts()) == (3, 1, [1, 2])  # only the late play was joined
+    twice = spark.createDataFrame([song, song], CATALOG_SCHEMA)
+    published.publish_landing_day(lake, plays, codes(spark), twice, days[2])
+    assert (gold(), gold(newest=True), counts()) == (8, 8, [2, 6])  # another catalog: the whole day is joined again
+
+
 def test_erasure_and_versions_match_reference_sql(spark, duck, sf01):
     assert_same_rows(published.erase_cancelled_users(spark, sf01), duck, published.ERASE_CANCELLED_USERS_SQL)
     assert_same_rows(published.lake_versions(spark, sf01), duck, published.LAKE_VERSIONS_SQL)
