@@ -1,13 +1,16 @@
 """The daily refresh: landing days through silver, gold and the four rollups.
 
 Each landing day is written to silver in rerun-safe mode.  Every event day
-(``date_id``) that the landing day touches is then rebuilt from all of its
-silver rows so far: gold for listen, and the hourly rollup for each kind,
-replacing the stored day.  Late rows therefore raise their own day's counts,
-and running a landing day again leaves every table unchanged.
+(``date_id``) that the landing day touches is then brought in line with all of its
+silver rows so far: gold for listen, and the hourly rollup for each kind.  Late rows
+therefore raise their own day's counts, and running a landing day again leaves every
+table unchanged.
+
+A refresh publishes all tables together as the next version of the lake, so a run
+that stops halfway changes nothing that readers see.
 
 ``refresh`` accepts several landing days at once: a catch-up after an outage
-is then one silver job per kind and one rebuild per table, not one per day.
+is then one silver job per kind and one refresh per table, not one per day.
 """
 
 from __future__ import annotations
@@ -16,19 +19,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from playlog.functions.sqltext import DATE_ID, GOLD_LISTEN
-from playlog.functions.time import date_id
-from playlog.operators.rollup import hourly_rollup
-from playlog.plans.gold import read_gold, run_gold
-from playlog.plans.rollups import read_rollup, write_rollup
-from playlog.plans.silver import landed_folders, read_silver, read_silver_days, run_silver
-from playlog.session import new_work_dir, run_concurrently
-from playlog.sinks.lake import APPEND, NULL_PARTITION, REPLACE, partition_dir, read_partitioned, write_partitioned
+from playlog.plans.published import land_events, publish_landing_days
+from playlog.plans.rollups import rollup_schema
+from playlog.plans.silver import silver_schema
+from playlog.session import new_work_dir
+from playlog.sinks.versions import Versions
 from playlog.sources import tables
-from playlog.sources.bronze import bronze_from_table
-from playlog.specs import KIND_TO_TABLE, KINDS, SPECS, spec_for
+from playlog.specs import KINDS, SPECS
 
 
 @dataclass(frozen=True)
@@ -37,35 +36,12 @@ class Lake:
 
     root: str
 
-    def bronze(self, kind: str) -> str:
-        return f"{self.root}/bronze/{kind}"
-
-    def silver(self, kind: str) -> str:
-        return f"{self.root}/silver/{kind}"
-
-    def gold(self) -> str:
-        return f"{self.root}/gold/listen"
-
-    def rollup(self, kind: str) -> str:
-        return f"{self.root}/rollup/{kind}"
+    def landed(self) -> str:
+        return f"{self.root}/bronze"
 
-
-def touched_days(batches: dict) -> dict:
-    """Per kind, the event days present in its batch; a kind whose batch is empty is absent.
-
-    One small job over all kinds: a landing day touches a handful of event days.
-    NULL stands for rows without an event time, which reach silver but nothing else.
-    """
-    out = None
-    for kind, df in batches.items():
-        d = df.select(F.lit(kind).alias("kind"), date_id("ts").alias("d"))
-        out = d if out is None else out.unionByName(d)
-    found: dict = {}
-    for kind, d in out.distinct().collect():
-        found.setdefault(kind, [])
-        if d is not None:
-            found[kind].append(d)
-    return found
+    def published(self, spark: SparkSession) -> Versions:
+        """The silver, gold and rollup tables; ``latest()`` reads them."""
+        return Versions(spark, f"{self.root}/published")
 
 
 def refresh(spark: SparkSession, lake: Lake, bronze_by_kind: dict, codes: DataFrame, catalog: DataFrame,
@@ -73,35 +49,10 @@ def refresh(spark: SparkSession, lake: Lake, bronze_by_kind: dict, codes: DataFr
     """Take the given landing days through silver, gold and the rollups.
 
     `bronze_by_kind` maps each kind to its bronze rows (with ``landing_date``).
-    Returns the event days rebuilt per kind.  They include days that an earlier run
+    Returns the event days refreshed per kind.  They include days that an earlier run
     of the same landing days had rows for, so a rerun leaves nothing stale behind.
     """
-    days = [str(d) for d in landing_dates]
-    batches = {k: bronze_by_kind[k].where(F.col("landing_date").isin(days)) for k in KINDS}
-    present = touched_days(batches)
-    stored = {k: landed_folders(spark, lake.silver(k), days) for k in KINDS}
-    before = {k: {f.split("/")[0].removeprefix("date_id=") for f in stored[k]} - {NULL_PARTITION} for k in KINDS}
-    rebuilt = {k: sorted(before[k].union(present.get(k, []))) for k in KINDS}
-
-    def silver_step(kind):
-        run_silver(spark, kind, bronze_by_kind[kind], codes, lake.silver(kind), landing_dates=days, mode=REPLACE,
-                   skip_empty=kind not in present)
-
-    def rollup_step(kind):
-        if kind == "listen":
-            run_gold(spark, lake.silver("listen"), catalog, lake.gold(), date_ids=rebuilt[kind], mode=REPLACE)
-            source = read_gold(spark, lake.gold(), rebuilt[kind])
-        else:
-            source = read_silver_days(spark, lake.silver(kind), kind, rebuilt[kind])
-        # Silver days that were just written are never empty; gold days and rerun ones can be.
-        write_rollup(hourly_rollup(source, SPECS[kind]), lake.rollup(kind), mode=REPLACE,
-                     skip_empty=(kind == "listen" or not present.get(kind)),
-                     replaces=[partition_dir("day", d) for d in rebuilt[kind]])
-
-    # The four kinds are independent branches: their jobs run side by side.
-    run_concurrently(silver_step, [k for k in KINDS if k in present or stored[k]])
-    run_concurrently(rollup_step, [k for k in KINDS if rebuilt[k]])
-    return rebuilt
+    return publish_landing_days(lake.published(spark), bronze_by_kind, codes, catalog, landing_dates)
 
 
 def landing_days(bronze_by_kind: dict) -> list[str]:
@@ -115,11 +66,11 @@ def landing_days(bronze_by_kind: dict) -> list[str]:
 
 def refresh_summary(spark: SparkSession, lake: Lake) -> DataFrame:
     """Per kind and event day: silver rows, stored rollup rows and their summed count."""
-    parts = []
+    parts, tables_now = [], lake.published(spark).latest()
     for kind in KINDS:
-        s = (read_silver(spark, lake.silver(kind), kind).where(F.col("date_id").isNotNull())
+        s = (tables_now.read(f"silver/{kind}", silver_schema(kind)).where(F.col("date_id").isNotNull())
              .groupBy("date_id").agg(F.count(F.lit(1)).alias("silver_rows")))
-        r = (read_rollup(spark, lake.rollup(kind), kind).groupBy(F.col("day").alias("date_id"))
+        r = (tables_now.read(f"rollup/{kind}", rollup_schema(kind)).groupBy(F.col("day").alias("date_id"))
              .agg(F.count(F.lit(1)).alias("rollup_rows"), F.sum("count").alias("rollup_count")))
         parts.append(s.join(r, "date_id", "full").withColumn("kind", F.lit(kind)))
     out = parts[0]
@@ -131,27 +82,10 @@ def refresh_summary(spark: SparkSession, lake: Lake) -> DataFrame:
                       F.coalesce("rollup_count", F.lit(0)).cast("long").alias("rollup_count"))
 
 
-def land_bronze(spark: SparkSession, root: str, lake: Lake) -> dict:
-    """Land the typed event tables as bronze, partitioned by landing day.
-
-    This is the layout the collector's output has: each daily run then reads
-    only its own landing day's folder instead of scanning the whole log.
-    """
-    out = {}
-    for k in KINDS:
-        bronze = bronze_from_table(tables.read_table(spark, root, KIND_TO_TABLE[k]), k)
-        bronze = bronze.withColumn("landing_date", F.col("landing_date").cast("string"))
-        write_partitioned(bronze, lake.bronze(k), ["landing_date"], mode=APPEND)
-        schema = T.StructType(spec_for(k).schema.fields + [
-            T.StructField("arrived_at", T.TimestampType()), T.StructField("landing_date", T.StringType())])
-        out[k] = read_partitioned(spark, lake.bronze(k), schema)
-    return out
-
-
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Process every landing day in order, then report silver rows and rollup totals per event day."""
     lake = Lake(new_work_dir(spark, "lake"))
-    bronze = land_bronze(spark, root, lake)
+    bronze = land_events(spark, root, lake.landed())
     codes = tables.state_codes(spark, root)
     catalog = tables.songs(spark, root)
     for day in landing_days(bronze):
