@@ -53,6 +53,8 @@ def hourly_rollup(df: DataFrame, spec: KindSpec, extra_keys=()) -> DataFrame:
 
 # Tasks that share the rows of one day when whole days are rolled up.
 DAY_PARTS = 16
+# Rollup dimensions that tell listeners apart in most cases.
+LISTENER_KEYS = ("registration", "city", "userAgent")
 
 
 def daily_rollup(df: DataFrame, spec: KindSpec) -> DataFrame:
@@ -60,14 +62,20 @@ def daily_rollup(df: DataFrame, spec: KindSpec) -> DataFrame:
 
     A listener's rows of an hour stay together on their way, where they compress well.
     """
-    keys = ("registration", "city", "userAgent")
     rows = df.where(F.col("ts").isNotNull()).withColumn("day", date_id("ts"))
-    part = F.pmod(F.xxhash64(hour_start("ts"), *keys), F.lit(DAY_PARTS))
+    part = F.pmod(F.xxhash64(hour_start("ts"), *LISTENER_KEYS), F.lit(DAY_PARTS))
     rows = rows.withColumn("_part", part).repartition("day", "_part")
     rollup = hourly_rollup(rows, spec, extra_keys=["day", "_part"])
     return rollup.select("hour", *spec.rollup_dimensions, "count", "day")
 
 
+def of_listeners(rows: DataFrame, listeners: DataFrame, others: bool = False) -> DataFrame:
+    """Rows (of a rollup, or of what it counts) whose ``LISTENER_KEYS`` are in `listeners`; with `others`, all other rows."""
+    wanted = listeners.select(*[F.col(k).alias(f"_r_{k}") for k in LISTENER_KEYS])
+    same = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in LISTENER_KEYS]
+    return rows.join(wanted, same, "left_anti" if others else "left_semi")
+
+
 def add_to_rollup(stored: DataFrame, added: DataFrame, spec: KindSpec) -> DataFrame:
     """A stored rollup (with ``day``) after the rows of the rollup `added` came on top; no key repeats.
 

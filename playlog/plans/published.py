@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from playlog.functions.sqltext import DATE_ID
 from playlog.functions.time import date_id
-from playlog.operators.enrich import select_song_dimensions
-from playlog.operators.rollup import add_to_rollup, daily_rollup
+from playlog.operators.enrich import add_state_name, select_song_dimensions
+from playlog.operators.rollup import LISTENER_KEYS, add_to_rollup, daily_rollup, of_listeners
 from playlog.plans.gold import gold_frame, gold_schema
 from playlog.plans.rollups import rollup_schema
 from playlog.plans.silver import silver_frame, silver_schema
@@ -77,13 +77,23 @@ def _write_silver(change: Change, kind: str, events: DataFrame, codes: DataFrame
     return change.write(f"silver/{kind}", silver_frame(events, codes, kind), LANDED, replaces, rebalance=rebalance)
 
 
-def _refresh_days(change: Change, kind: str, written: Iterable[str], changed: set[str], catalog: DataFrame) -> None:
+def _names_are(rollup: DataFrame, codes: DataFrame) -> bool:
+    """True when the region names of a stored rollup are those that `codes` gives."""
+    stored = rollup.select("state", F.col("stateName").alias("_stored")).distinct()
+    return add_state_name(stored, codes).where(~F.col("stateName").eqNullSafe(F.col("_stored"))).isEmpty()
+
+
+def _refresh_days(change: Change, kind: str, written: Iterable[str], changed: set[str], catalog: DataFrame,
+                  listeners: DataFrame | None = None) -> None:
     """Bring gold and rollup of event days in line with the change's silver rows.
 
     `written` names the silver partitions with new rows, and `changed` the event days of which
     stored rows were replaced or removed.  Those days are built from all their silver rows, and
     so are days whose gold rows come from another catalog.  To any other day the new
     rows are added: the result is the same, and its stored rows are not joined again.
+
+    With `listeners`, only rows of these (``LISTENER_KEYS``) differ from before.  The rollup rows
+    of all others are then kept as they are.
     """
     written = set(written)
     changed = changed - {NULL_PARTITION}
@@ -105,8 +115,14 @@ def _refresh_days(change: Change, kind: str, written: Iterable[str], changed: se
                                   append=True, rebalance=False))
         source, schema, newest, new = "gold/listen", gold_schema(), True, joined.__contains__
     rollups = []
-    if whole:
-        rollups.append(daily_rollup(change.read(source, schema, lambda p: _event_day(p) in whole and new(p), newest), SPECS[kind]))
+    partly = whole & stored if listeners is not None else set()
+    if whole - partly:
+        rows = change.read(source, schema, lambda p: _event_day(p) in whole - partly and new(p), newest)
+        rollups.append(daily_rollup(rows, SPECS[kind]))
+    if partly:
+        rows = change.read(source, schema, lambda p: _event_day(p) in partly and new(p), newest)
+        before = change.read(f"rollup/{kind}", rollup_schema(kind), lambda p: _event_day(p) in partly)
+        rollups += [of_listeners(before, listeners, others=True), daily_rollup(of_listeners(rows, listeners), SPECS[kind])]
     if added:
         late = daily_rollup(change.read(source, schema, lambda p: _event_day(p) in added and new(p), newest), SPECS[kind])
         before = change.read(f"rollup/{kind}", rollup_schema(kind), lambda p: _event_day(p) in added)
@@ -148,7 +164,9 @@ def publish_events(lake: Versions, bronze_by_kind: dict[str, DataFrame], codes:
     """Store whole event logs and all tables derived from them as one version; returns its number."""
     with lake.change() as change:
         def step(kind: str) -> None:
-            change.write(f"events/{kind}", stored_events(bronze_by_kind[kind]), LANDED, change.partitions(f"events/{kind}"))
+            # Logs are collected by landing day, so their rows are written from where they were read.
+            change.write(f"events/{kind}", stored_events(bronze_by_kind[kind]), LANDED, change.partitions(f"events/{kind}"),
+                         rebalance=False)
             events = change.read(f"events/{kind}", event_schema(kind))
             before = change.partitions(f"silver/{kind}")
             written = _write_silver(change, kind, events, codes, before)
@@ -172,6 +190,7 @@ def erase_users(lake: Versions, users: DataFrame, codes: DataFrame, catalog: Dat
         def step(kind: str) -> None:
             name = f"events/{kind}"
             touched = change.read(name, event_schema(kind)).join(users, "userId", "left_semi")
+            touched = cut_lineage(touched.select("date_id", *LISTENER_KEYS).distinct())
             days = {NULL_PARTITION if d is None else d for (d,) in touched.select("date_id").distinct().collect()}
             if not days:
                 return
@@ -182,7 +201,9 @@ def erase_users(lake: Versions, users: DataFrame, codes: DataFrame, catalog: Dat
             # Stored files hold one partition each, so what is kept of them is written from where it was read.
             change.write(name, kept.select(*event_schema(kind).fieldNames()), LANDED, old[name], rebalance=False)
             written = _write_silver(change, kind, change.read(name, event_schema(kind), of_days), codes, old[f"silver/{kind}"])
-            _refresh_days(change, kind, written, days, catalog)
+            rollup = change.read(f"rollup/{kind}", rollup_schema(kind), of_days)
+            listeners = maybe_broadcast(touched.select(*LISTENER_KEYS).distinct()) if _names_are(rollup, codes) else None
+            _refresh_days(change, kind, written, days, catalog, listeners)
 
         run_concurrently(step, [k for k in KINDS if change.partitions(f"events/{k}")])
     return affected

@@ -87,6 +87,22 @@ def test_erased_users_leave_every_table(spark, lake):
     assert published.erase_users(lake, gone, codes(spark), catalog) == {} and lake.latest().number == 2
 
 
+def test_erasure_counts_only_erased_listeners_again(spark, lake, monkeypatch):
+    counted, rollup = [], published.daily_rollup
+    views = events(spark, "page_view", [(T0, user, "2026-03-02", "Home") for user in (1, 2, 3)])
+    catalog = spark.createDataFrame([], CATALOG_SCHEMA)
+    published.publish_events(lake, {"page_view": views.withColumn("registration", F.col("userId"))}, codes(spark), catalog)
+    monkeypatch.setattr(published, "daily_rollup", lambda rows, spec: counted.append(rows.count()) or rollup(rows, spec))
+    left = lambda: sorted((r.registration, r.stateName, r["count"])
+                          for r in lake.latest().read("rollup/page_view", rollup_schema("page_view")).collect())
+    user = lambda number: spark.createDataFrame([(number,)], "userId long")
+    published.erase_users(lake, user(1), codes(spark), catalog)
+    assert counted == [0] and left() == [(2, "California", 1), (3, "California", 1)]
+    renamed = spark.createDataFrame([("CA", "Golden State")], "stateCode string, stateName string")
+    published.erase_users(lake, user(2), renamed, catalog)  # other region names: the whole day is counted again
+    assert counted == [0, 1] and left() == [(3, "Golden State", 1)]
+
+
 @pytest.mark.parametrize("stopped_at", [1, 2, 3])
 def test_readers_see_whole_tables_wherever_a_job_stops(spark, lake, monkeypatch, stopped_at):
     catalog = spark.createDataFrame([("S1", "x", "A", "AR", "R", 2000, 1.0, 1, 0.5, -3.0, 1, 100.0, 0.1, 0.2)], CATALOG_SCHEMA)
