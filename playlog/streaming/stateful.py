@@ -152,8 +152,8 @@ def alert_log(spark: SparkSession, root: str) -> DataFrame:
 # Listening sessions -----------------------------------------------------------
 
 PLAY_POINT_SCHEMA = T.StructType([
-    T.StructField("fp", T.StringType()), T.StructField("userId", T.LongType()), T.StructField("ts", T.LongType()),
-    T.StructField("date_id", T.StringType()), T.StructField(BATCH_COL, T.LongType()),
+    T.StructField("userId", T.LongType()), T.StructField("ts", T.LongType()), T.StructField("arrived", T.LongType()),
+    T.StructField("content", T.LongType()), T.StructField("date_id", T.StringType()), T.StructField(BATCH_COL, T.LongType()),
 ])
 SESSION_SCHEMA = T.StructType([
     T.StructField("userId", T.LongType()), T.StructField("session_start", T.LongType()),
@@ -180,6 +180,18 @@ def merge_intervals(intervals: DataFrame, gap_ms: int = SESSION_GAP_MS, keys=("u
         F.sum("plays").cast("long").alias("plays")).drop("_g")
 
 
+def _play_points(plays: DataFrame) -> DataFrame:
+    """What sessions need of each play: user, time and event day, with what tells repeated rows.
+
+    Rows of one user and time are equal when their arrival and the hash of all their values
+    are.  The hash passes over NULLs, so it also takes in where they are.
+    """
+    values = [F.col(c) for c in plays.columns]
+    return plays.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()).select(
+        "userId", "ts", F.coalesce(F.unix_micros("arrived_at"), F.lit(0)).alias("arrived"),
+        F.xxhash64(*values, *[v.isNull() for v in values]).alias("content"), date_id("ts").alias("date_id"))
+
+
 def _session_bucket(col="userId") -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(SESSION_BUCKETS)).cast("int")
 
@@ -202,40 +214,40 @@ def start_session_windows(plays: DataFrame, root: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Keep each user's listening sessions (30-minute gap) up to date as plays arrive.
 
-    New distinct plays are merged with the stored sessions of their users
-    that lie near them; sessions are stored per user bucket as versions keyed
-    by batch id, so a replayed batch rebuilds its version from the previous
-    one and never counts a play twice.
+    New distinct plays are merged with the stored sessions of their users;
+    sessions are stored per user bucket as versions keyed by batch id, so a
+    replayed batch rebuilds its version from the previous one and never counts
+    a play twice.
+
+    Equal rows have the same ``arrived_at``, so a batch is compared only with
+    stored plays that arrived when its own did.
     """
     points_root, sessions_root = f"{root}/plays", f"{root}/sessions"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
-        pts = rows.select(fingerprint(rows).alias("fp"), "userId", "ts", date_id("ts").alias("date_id")).distinct()
-        pts = pts.persist()
-        days = partition_values(pts, "date_id")
-        earlier = _earlier_batches(spark, points_root, PLAY_POINT_SCHEMA, days, batch_id)
-        new = pts.join(earlier.select("fp"), "fp", "left_anti").persist()
+        points = _play_points(batch)
+        days = points.groupBy("date_id").agg(F.min("arrived").alias("first"), F.max("arrived").alias("last")).collect()
+        if not days:
+            return
+        same = ["userId", "date_id", "ts", "arrived", "content"]
+        earlier = _earlier_batches(spark, points_root, PLAY_POINT_SCHEMA, [d["date_id"] for d in days], batch_id)
+        earlier = earlier.where(F.col("arrived").between(min(d["first"] for d in days), max(d["last"] for d in days)))
+        # Plays are shuffled once: repeated rows and sessions of a day both lie within a user's day.
+        distinct = points.repartition("userId", "date_id").distinct()
+        new = distinct.join(maybe_broadcast(earlier.select(*same)), same, "left_anti").persist()
         write_batch(new, points_root, batch_id, ["date_id"])
         buckets = partition_values(new.select(_session_bucket().alias("b")), "b")
         if buckets:
-            stored = _current_sessions(spark, sessions_root, buckets, batch_id).drop("version")
-            span = new.groupBy("userId").agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
-            near_cond = ((stored["userId"] == span["userId"])
-                         & (stored["session_end"] > span["_lo"] - SESSION_GAP_MS)
-                         & (stored["session_start"] < span["_hi"] + SESSION_GAP_MS))
-            near = stored.join(span, near_cond, "left_semi")
-            far = stored.join(span, near_cond, "left_anti")
-            points = new.select("userId", "date_id", F.col("ts").alias("session_start"),
+            stored = _current_sessions(spark, sessions_root, buckets, batch_id).drop("bucket", "version")
+            played = new.select("userId", "date_id", F.col("ts").alias("session_start"),
                                 F.col("ts").alias("session_end"), F.lit(1).cast("long").alias("plays"))
             # A very active user's plays are first merged per day, so no task holds all of them.
-            daily = merge_intervals(points, keys=("userId", "date_id")).drop("date_id")
-            merged = merge_intervals(near.drop("bucket").unionByName(daily))
-            out = far.drop("bucket").unionByName(merged).withColumn("bucket", _session_bucket())
-            out = cut_lineage(out.withColumn("version", F.lit(int(batch_id)).cast("long")))
-            write_partitioned(out, sessions_root, ["bucket", "version"], mode=REPLACE, skip_empty=False)
-        pts.unpersist()
+            daily = merge_intervals(played, keys=("userId", "date_id")).drop("date_id")
+            out = merge_intervals(stored.unionByName(daily)).withColumn("bucket", _session_bucket())
+            # The versions that are read stay; this batch writes its own.
+            write_partitioned(out.withColumn("version", F.lit(int(batch_id)).cast("long")), sessions_root,
+                              ["bucket", "version"], mode=REPLACE, skip_empty=False)
         new.unpersist()
 
     return start(plays.writeStream.foreachBatch(process), checkpoint, trigger=trigger)

@@ -171,6 +171,21 @@ def test_session_windows_merge_on_late_rows(spark):
     assert after == [(1, T0, T0 + 50 * MIN, 4), (2, T0, T0, 1)]
 
 
+def test_session_windows_compare_only_plays_that_arrived_together(spark, monkeypatch):
+    feed, compared, broadcast = Feed(spark, PLAY_SCHEMA), [], stateful.maybe_broadcast
+    monkeypatch.setattr(stateful, "maybe_broadcast", lambda df: compared.append(df.count()) or broadcast(df))
+    first, tagged = play(T0), list(play(T0))
+    tagged[-5:-1] = None, "F", 5, "grp-a"  # the values of `first`, except for one that is missing
+    other = list(play(T0))
+    other[-5:-1] = "F", None, 5, "grp-a"
+    feed.add([first, first, tuple(tagged), tuple(other)])
+    feed.add([play(T0 + MIN, arrived=T0 + MIN)])
+    feed.add([first, play(T0 + 2 * MIN, arrived=T0)])
+    drain(stateful.start_session_windows(feed.stream(), feed.path("s"), feed.path("cp")))
+    assert compared == [0, 0, 3]
+    assert [tuple(r) for r in stateful.read_sessions(spark, feed.path("s")).collect()] == [(1, T0, T0 + 2 * MIN, 5)]
+
+
 def test_live_login_rollup_survives_restarts_and_replays(spark):
     schema = bronze_from_table(spark.createDataFrame([], PLAY_SCHEMA), "auth").drop("landing_date").schema
     row = lambda ts, level="free", state="CA", success=True: (
